@@ -89,7 +89,7 @@ WHERE fiscal_year NOT IN (1999, 2015, 2016, 2017, 2018)
 """
 
 # Labelled bars: every usable bar with its ticker's next release (on or after the bar).
-LABELLED_BARS_SQL = f"""
+_LABELLED_BARS_TEMPLATE = f"""
 WITH bars AS ({BARS_SQL}), labelled AS ({LABELLED_RELEASES_SQL}),
 first_per_date AS (
     SELECT * FROM (
@@ -104,11 +104,15 @@ first_per_date AS (
 )
 SELECT b.ticker, b.date, b.open, b.high, b.low, b.close, b.volume,
        r.fiscal_year, r.fiscal_quarter, r.beat
-FROM usable b ASOF JOIN first_per_date r ON b.ticker = r.ticker AND b.date <= r.date
+FROM usable b ASOF JOIN first_per_date r ON b.ticker = r.ticker AND b.date {{op}} r.date
 """
+LABELLED_BARS_SQL = _LABELLED_BARS_TEMPLATE.replace("{op}", "<=")
+# Strict variant: a bar dated on a release day goes to the next release.
+LABELLED_BARS_STRICT_SQL = _LABELLED_BARS_TEMPLATE.replace("{op}", "<")
 
-_SERIES = f"""
-labelled_bars AS ({LABELLED_BARS_SQL}),
+def _series(labelled_bars_sql: str) -> str:
+    return f"""
+labelled_bars AS ({labelled_bars_sql}),
 series AS (
     SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date) AS n
     FROM labelled_bars
@@ -134,6 +138,9 @@ signals AS (
 )
 """
 
+
+_SERIES = _series(LABELLED_BARS_SQL)
+
 # Daily indicators per labelled bar.
 DAILY_INDICATORS_SQL = f"""
 WITH {_SERIES}
@@ -145,9 +152,9 @@ SELECT ticker, date,
 FROM signals
 """
 
-# Quarterly features: five majority flags and the target per ticker and fiscal quarter.
-FEATURES_SQL = f"""
-WITH {_SERIES},
+def _features(series: str) -> str:
+    return f"""
+WITH {series},
 flags AS (
     SELECT ticker, fiscal_year, fiscal_quarter, beat,
            CASE WHEN close > open THEN 1 ELSE 0 END AS up,
@@ -169,3 +176,450 @@ SELECT ticker,
 FROM flags
 GROUP BY ticker, fiscal_year, fiscal_quarter
 """
+
+
+# Quarterly features: five majority flags and the target per ticker and fiscal quarter.
+FEATURES_SQL = _features(_SERIES)
+# The same with the strict as-of step.
+FEATURES_STRICT_SQL = _features(_series(LABELLED_BARS_STRICT_SQL))
+
+
+# Legacy labelled releases from whole-file CSV text, both layouts.
+LEGACY_RELEASES_SQL = r"""
+WITH files AS (
+    SELECT upper(regexp_replace(regexp_extract(file_name, '[^/]*$'), '_estimize\.csv$', '')) AS ticker,
+           list_filter(regexp_split_to_array(content, '\r\n|\r|\n'),
+                       lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g') <> '') AS lines
+    FROM legacy_release_files
+    WHERE suffix(file_name, '_estimize.csv')
+), data_lines AS (
+    SELECT ticker, lines[1] AS header, unnest(lines[2:]) AS line FROM files
+), fields AS (
+    SELECT ticker, header, string_split(line, ',') AS f FROM data_lines
+), typed AS (
+    SELECT ticker, header, f,
+           regexp_replace(f[1], '^\s+|\s+$', '', 'g') AS d1,
+           list_transform(f, lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS t
+    FROM fields WHERE len(f) = 9
+), short_dates AS (
+    SELECT *,
+           CAST(try_strptime('20' || split_part(d1, '/', 3) || '-' || split_part(d1, '/', 1)
+                             || '-' || split_part(d1, '/', 2), '%Y-%m-%d') AS DATE) AS short_date,
+           CAST(try_strptime(d1, '%Y-%m-%d') AS DATE) AS iso_date
+    FROM typed
+)
+SELECT ticker,
+       CASE WHEN header LIKE 'date,date,%' THEN short_date ELSE coalesce(iso_date, short_date) END AS date,
+       CASE WHEN t[4] = 'None' THEN NULL ELSE TRY_CAST(t[4] AS DOUBLE) END AS eps,
+       CASE WHEN t[5] = 'None' THEN NULL ELSE TRY_CAST(t[5] AS DOUBLE) END AS wallstreet_estimates,
+       CASE WHEN t[6] = 'None' THEN NULL ELSE TRY_CAST(t[6] AS DOUBLE) END AS estimize_estimates,
+       CASE WHEN t[7] = 'None' THEN NULL ELSE TRY_CAST(t[7] AS INTEGER) END AS fiscal_year,
+       CASE WHEN t[8] = 'None' THEN NULL ELSE TRY_CAST(t[8] AS INTEGER) END AS fiscal_quarter,
+       CASE WHEN t[9] = 'None' THEN NULL ELSE TRY_CAST(t[9] AS INTEGER) END AS beat
+FROM short_dates
+"""
+
+# Distinct normalized watch-list symbols with their screens.
+UNIVERSE_SQL = r"""
+SELECT symbol, list_sort(list_distinct(list(screen))) AS screens, count(*) AS lines,
+       min(added_at) AS first_added_at
+FROM (SELECT upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g')) AS symbol, screen, added_at FROM watchlist)
+WHERE symbol <> ''
+GROUP BY symbol
+"""
+
+# Typed training examples: exactly eight integer fields after trimming.
+EXAMPLES_SQL = r"""
+WITH t AS (
+    SELECT file_name, line_no, string_split(regexp_replace(line, '^\s+|\s+$', '', 'g'), ',') AS f
+    FROM training_lines
+)
+SELECT file_name, line_no,
+       CAST(f[1] AS INTEGER) AS yr, CAST(f[2] AS INTEGER) AS qtr,
+       CAST(f[3] AS INTEGER) AS up_day, CAST(f[4] AS INTEGER) AS p_over_20,
+       CAST(f[5] AS INTEGER) AS p_over_10_ema, CAST(f[6] AS INTEGER) AS p_mom_1,
+       CAST(f[7] AS INTEGER) AS v_mom_1, CAST(f[8] AS INTEGER) AS target
+FROM t
+WHERE len(f) = 8 AND list_bool_and(list_transform(f, lambda x: regexp_full_match(x, '[+-]?[0-9]+')))
+"""
+
+_STAND_IN = f"""
+examples AS ({EXAMPLES_SQL}),
+cells AS (
+    SELECT count(*) FILTER (WHERE target = 1 AND p_mom_1 = 1) AS tp,
+           count(*) FILTER (WHERE target = 0 AND p_mom_1 = 0) AS tn,
+           count(*) FILTER (WHERE target = 0 AND p_mom_1 = 1) AS fp,
+           count(*) FILTER (WHERE target = 1 AND p_mom_1 = 0) AS fn
+    FROM examples
+)
+"""
+
+
+def _ratio(num: str, den: str) -> str:
+    return f"coalesce(CAST({num} AS DOUBLE) / nullif(CAST({den} AS DOUBLE), 0), 0.0)"
+
+
+# Accuracy of the stand-in prediction (p_mom_1 as the prediction of target).
+ACCURACY_SQL = f"""
+WITH {_STAND_IN}
+SELECT CAST(tp + tn + fp + fn AS BIGINT) AS examples, CAST(tp + tn AS BIGINT) AS correct,
+       {_ratio("tp + tn", "tp + tn + fp + fn")} AS accuracy
+FROM cells
+"""
+
+# Confusion counts of the stand-in prediction, always four cells.
+CONFUSION_SQL = f"""
+WITH {_STAND_IN}
+SELECT 0 AS label, 0 AS prediction, CAST(tn AS BIGINT) AS examples FROM cells
+UNION ALL SELECT 0, 1, CAST(fp AS BIGINT) FROM cells
+UNION ALL SELECT 1, 0, CAST(fn AS BIGINT) FROM cells
+UNION ALL SELECT 1, 1, CAST(tp AS BIGINT) FROM cells
+"""
+
+# Per-class report of the stand-in prediction.
+CLASSIFICATION_REPORT_SQL = f"""
+WITH {_STAND_IN},
+classes AS (
+    SELECT 'not-beat:0' AS class_name, {_ratio("tn", "tn + fn")} AS precision,
+           {_ratio("tn", "tn + fp")} AS recall, tn + fp AS support FROM cells
+    UNION ALL
+    SELECT 'beat:1', {_ratio("tp", "tp + fp")}, {_ratio("tp", "tp + fn")}, tp + fn FROM cells
+), with_f1 AS (
+    SELECT *, {_ratio("2 * precision * recall", "precision + recall")} AS f1 FROM classes
+)
+SELECT class_name, precision, recall, f1, CAST(support AS BIGINT) AS support FROM with_f1
+UNION ALL
+SELECT 'weighted',
+       {_ratio("sum(precision * support)", "sum(support)")},
+       {_ratio("sum(recall * support)", "sum(support)")},
+       {_ratio("sum(f1 * support)", "sum(support)")},
+       CAST(sum(support) AS BIGINT)
+FROM with_f1
+"""
+
+# ROC area of hard predictions: (TPR + TNR) / 2.
+ROC_AREA_SQL = f"""
+WITH {_STAND_IN}
+SELECT ({_ratio("tp", "tp + fn")} + {_ratio("tn", "tn + fp")}) / 2 AS roc_area FROM cells
+"""
+
+# Precision-recall area of hard predictions.
+PR_AREA_SQL = f"""
+WITH {_STAND_IN},
+rates AS (
+    SELECT {_ratio("tp", "tp + fn")} AS r, {_ratio("tp", "tp + fp")} AS p,
+           {_ratio("tp + fn", "tp + tn + fp + fn")} AS s
+    FROM cells
+)
+SELECT r * p + (1 - r) * (p + s) / 2 AS pr_area FROM rates
+"""
+
+
+def _flag_power_row(flag: str) -> str:
+    return f"""
+    SELECT '{flag}' AS flag,
+           {_ratio(f"count(*) FILTER (WHERE {flag} = target)", "count(*)")} AS accuracy,
+           ({_ratio(f"count(*) FILTER (WHERE {flag} = 1 AND target = 1)", "count(*) FILTER (WHERE target = 1)")}
+            + {_ratio(f"count(*) FILTER (WHERE {flag} = 0 AND target = 0)", "count(*) FILTER (WHERE target = 0)")}) / 2
+           AS roc_area,
+           {_ratio(f"count(*) FILTER (WHERE {flag} = 1 AND target = 1)", f"count(*) FILTER (WHERE {flag} = 1)")}
+           AS beat_rate_when_set
+    FROM examples"""
+
+
+# Each flag alone as the prediction of the beat.
+FLAG_POWER_SQL = f"""
+WITH examples AS ({EXAMPLES_SQL})
+{" UNION ALL ".join(_flag_power_row(f) for f in ("up_day", "p_over_20", "p_over_10_ema", "p_mom_1", "v_mom_1"))}
+"""
+
+# Accuracy of always predicting a beat, per year and overall (yr null).
+MAJORITY_BASELINE_SQL = f"""
+WITH examples AS ({EXAMPLES_SQL})
+SELECT yr, count(*) AS examples, count(*) FILTER (WHERE target = 1) AS beats,
+       {_ratio("count(*) FILTER (WHERE target = 1)", "count(*)")} AS baseline_accuracy
+FROM examples GROUP BY ROLLUP (yr)
+"""
+
+# Beats and misses per distinct input vector.
+LABEL_CEILING_SQL = f"""
+WITH examples AS ({EXAMPLES_SQL})
+SELECT qtr, up_day, p_over_20, p_over_10_ema, p_mom_1, v_mom_1,
+       count(*) AS examples,
+       count(*) FILTER (WHERE target = 1) AS beats,
+       count(*) FILTER (WHERE target = 0) AS misses,
+       greatest(count(*) FILTER (WHERE target = 1), count(*) FILTER (WHERE target = 0)) AS best_correct
+FROM examples GROUP BY ALL
+"""
+
+# Lines, examples, set-aside and distinct example lines per archive file.
+TRAINING_LINE_COUNTS_SQL = r"""
+WITH t AS (
+    SELECT file_name, regexp_replace(line, '^\s+|\s+$', '', 'g') AS txt FROM training_lines
+), k AS (
+    SELECT file_name, txt,
+           len(string_split(txt, ',')) = 8
+           AND list_bool_and(list_transform(string_split(txt, ','), lambda x: regexp_full_match(x, '[+-]?[0-9]+')))
+           AS is_example
+    FROM t
+)
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE is_example) AS examples,
+       count(*) - count(*) FILTER (WHERE is_example) AS set_aside,
+       count(DISTINCT CASE WHEN is_example THEN txt END) AS distinct_examples
+FROM k GROUP BY file_name
+"""
+
+# Beats, ties and misses per ticker over labelled releases.
+BEAT_RATE_BY_TICKER_SQL = f"""
+WITH labelled AS ({LABELLED_RELEASES_SQL})
+SELECT ticker, count(*) AS releases,
+       count(*) FILTER (WHERE eps > wallstreet_estimates) AS beats,
+       count(*) FILTER (WHERE eps = wallstreet_estimates) AS ties,
+       count(*) FILTER (WHERE eps < wallstreet_estimates) AS misses,
+       count(*) FILTER (WHERE wallstreet_estimates = 0) AS zero_estimates,
+       {_ratio("count(*) FILTER (WHERE eps > wallstreet_estimates)", "count(*)")} AS beat_rate
+FROM labelled GROUP BY ticker
+"""
+
+# Beat share per fiscal period.
+BEAT_RATE_BY_PERIOD_SQL = f"""
+WITH labelled AS ({LABELLED_RELEASES_SQL})
+SELECT fiscal_year, fiscal_quarter, count(*) AS releases,
+       count(*) FILTER (WHERE beat = 1) AS beats,
+       {_ratio("count(*) FILTER (WHERE beat = 1)", "count(*)")} AS beat_rate,
+       count(DISTINCT ticker) AS tickers
+FROM labelled GROUP BY fiscal_year, fiscal_quarter
+"""
+
+# Releases ranked newest fiscal period first per ticker.
+RELEASE_RECENCY_SQL = f"""
+WITH releases AS ({RELEASES_SQL})
+SELECT ticker, fiscal_year, fiscal_quarter, date,
+       CAST(row_number() OVER (PARTITION BY ticker ORDER BY fiscal_year DESC, fiscal_quarter DESC) AS INTEGER)
+       AS recency
+FROM releases
+"""
+
+# Missing fiscal quarters between a ticker's first and last release.
+RELEASE_GAPS_SQL = f"""
+WITH releases AS ({RELEASES_SQL}),
+periods AS (
+    SELECT ticker, date, fiscal_year * 4 + fiscal_quarter - 1 AS p
+    FROM releases WHERE fiscal_quarter BETWEEN 1 AND 4
+),
+spans AS (
+    SELECT ticker, min(p) AS lo, max(p) AS hi FROM periods GROUP BY ticker
+),
+candidates AS (
+    SELECT ticker, unnest(range(lo + 1, hi)) AS q FROM spans
+)
+SELECT c.ticker, CAST(c.q // 4 AS INTEGER) AS fiscal_year, CAST(c.q % 4 + 1 AS INTEGER) AS fiscal_quarter,
+       (SELECT p2.date FROM periods p2 WHERE p2.ticker = c.ticker AND p2.p > c.q ORDER BY p2.p LIMIT 1)
+       AS next_release_date
+FROM candidates c
+WHERE NOT EXISTS (SELECT 1 FROM periods x WHERE x.ticker = c.ticker AND x.p = c.q)
+"""
+
+# Release dates that look like placeholders or fall on days without trading.
+RELEASE_DATE_QUALITY_SQL = f"""
+WITH releases AS ({RELEASES_SQL}), bars AS ({BARS_SQL}),
+spans AS (SELECT ticker, min(date) AS first_bar, max(date) AS last_bar FROM bars GROUP BY ticker)
+SELECT r.ticker, count(*) AS releases,
+       count(*) FILTER (WHERE day(r.date) = 1) AS first_of_month,
+       count(*) FILTER (WHERE dayofweek(r.date) IN (0, 6)) AS weekend,
+       count(*) FILTER (WHERE r.date BETWEEN s.first_bar AND s.last_bar
+                        AND NOT EXISTS (SELECT 1 FROM bars b WHERE b.ticker = r.ticker AND b.date = r.date))
+       AS no_bar_that_day,
+       count(*) FILTER (WHERE s.last_bar IS NULL OR r.date > s.last_bar) AS after_last_bar
+FROM releases r LEFT JOIN spans s USING (ticker)
+GROUP BY r.ticker
+"""
+
+# Bars attached to each labelled release.
+ASOF_COVERAGE_SQL = f"""
+WITH labelled AS ({LABELLED_RELEASES_SQL}), lb AS ({LABELLED_BARS_SQL})
+SELECT r.ticker, r.fiscal_year, r.fiscal_quarter, r.date AS release_date,
+       count(lb.date) AS bars, min(lb.date) AS first_bar_date, max(lb.date) AS last_bar_date
+FROM labelled r LEFT JOIN lb
+  ON lb.ticker = r.ticker AND lb.fiscal_year = r.fiscal_year AND lb.fiscal_quarter = r.fiscal_quarter
+GROUP BY r.ticker, r.fiscal_year, r.fiscal_quarter, r.date
+"""
+
+# Releases and bars removed by the fiscal-year exclusion, per ticker with releases.
+EXCLUDED_IMPACT_SQL = f"""
+WITH releases AS ({RELEASES_SQL}), bars AS ({BARS_SQL}), lb AS ({LABELLED_BARS_SQL}),
+r AS (SELECT ticker, count(*) FILTER (WHERE fiscal_year IN (1999, 2015, 2016, 2017, 2018)) AS excluded_releases
+      FROM releases GROUP BY ticker),
+u AS (SELECT ticker, count(*) AS usable FROM bars
+      WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+        AND volume IS NOT NULL GROUP BY ticker),
+m AS (SELECT ticker, count(*) AS matched FROM lb GROUP BY ticker)
+SELECT r.ticker, r.excluded_releases,
+       CAST(coalesce(u.usable, 0) - coalesce(m.matched, 0) AS BIGINT) AS unmatched_bars,
+       CAST(coalesce(m.matched, 0) AS BIGINT) AS matched_bars
+FROM r LEFT JOIN u USING (ticker) LEFT JOIN m USING (ticker)
+"""
+
+# Row counts per ticker at every stage.
+INGEST_ROW_COUNTS_SQL = rf"""
+WITH releases AS ({RELEASES_SQL}), bars AS ({BARS_SQL}), labelled AS ({LABELLED_RELEASES_SQL}),
+lb AS ({LABELLED_BARS_SQL}), features AS ({FEATURES_SQL}),
+counts AS (
+    SELECT upper(regexp_replace(ticker, '^\s+|\s+$', '', 'g')) AS ticker, 'raw_rows' AS stage
+    FROM price_rows
+    UNION ALL SELECT ticker, 'bars' FROM bars
+    UNION ALL SELECT ticker, 'releases' FROM releases
+    UNION ALL SELECT ticker, 'labelled_releases' FROM labelled
+    UNION ALL SELECT ticker, 'labelled_bars' FROM lb
+    UNION ALL SELECT ticker, 'feature_rows' FROM features
+)
+SELECT ticker,
+       count(*) FILTER (WHERE stage = 'raw_rows') AS raw_rows,
+       count(*) FILTER (WHERE stage = 'bars') AS bars,
+       count(*) FILTER (WHERE stage = 'releases') AS releases,
+       count(*) FILTER (WHERE stage = 'labelled_releases') AS labelled_releases,
+       count(*) FILTER (WHERE stage = 'labelled_bars') AS labelled_bars,
+       count(*) FILTER (WHERE stage = 'feature_rows') AS feature_rows
+FROM counts GROUP BY ticker
+"""
+
+# Watch-listed symbols with their bar, release and feature counts.
+UNIVERSE_COVERAGE_SQL = f"""
+WITH symbols AS ({UNIVERSE_SQL}), releases AS ({RELEASES_SQL}), bars AS ({BARS_SQL}),
+features AS ({FEATURES_SQL})
+SELECT s.symbol,
+       (SELECT count(*) FROM bars b WHERE b.ticker = s.symbol) AS bars,
+       (SELECT count(*) FROM releases r WHERE r.ticker = s.symbol) AS releases,
+       (SELECT count(*) FROM features f WHERE f.ticker = s.symbol) AS feature_rows
+FROM symbols s
+"""
+
+# Ticker-days delivered by several downloads.
+DOWNLOAD_OVERLAP_SQL = r"""
+WITH keyed AS (
+    SELECT *, upper(regexp_replace(ticker, '^\s+|\s+$', '', 'g')) AS t,
+           CAST(try_strptime(trade_date, '%Y-%m-%d') AS DATE) AS d,
+           CASE WHEN CAST(close AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE close END AS c,
+           CASE WHEN CAST(adj_close AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE adj_close END AS a
+    FROM price_rows
+), dated AS (
+    SELECT * FROM keyed WHERE d BETWEEN DATE '2000-01-01' AND DATE '2014-12-31'
+)
+SELECT t AS ticker, d AS date, count(DISTINCT fetch_id) AS downloads,
+       count(DISTINCT c) AS close_values, count(DISTINCT a) AS adj_close_values,
+       arg_max(fetch_id, (fetched_at, fetch_id)) AS latest_fetch_id
+FROM dated GROUP BY t, d HAVING count(DISTINCT fetch_id) >= 2
+"""
+
+# Every raw price row by what became of it.
+QUARANTINE_SQL = r"""
+WITH keyed AS (
+    SELECT *, upper(regexp_replace(ticker, '^\s+|\s+$', '', 'g')) AS t,
+           CAST(try_strptime(trade_date, '%Y-%m-%d') AS DATE) AS d
+    FROM price_rows
+), dated AS (
+    SELECT *, row_number() OVER (PARTITION BY fetch_id, ticker, trade_date, open, high, low, close, volume,
+                                              adj_close, fetched_at) AS copy_no
+    FROM keyed WHERE d BETWEEN DATE '2000-01-01' AND DATE '2014-12-31'
+), firsts AS (
+    SELECT *, row_number() OVER (PARTITION BY t, d ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+    FROM dated WHERE copy_no = 1
+), winners AS (
+    SELECT *,
+           CASE WHEN CAST(close AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE close END AS c,
+           CASE WHEN CAST(adj_close AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE adj_close END AS a,
+           CASE WHEN CAST(open AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE open END AS o,
+           CASE WHEN CAST(high AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE high END AS h,
+           CASE WHEN CAST(low AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE low END AS l
+    FROM firsts WHERE rn = 1
+), reasons AS (
+    SELECT CASE WHEN d IS NULL THEN 'bad_date' ELSE 'out_of_range' END AS reason
+    FROM keyed WHERE d IS NULL OR d NOT BETWEEN DATE '2000-01-01' AND DATE '2014-12-31'
+    UNION ALL SELECT 'repeat' FROM dated WHERE copy_no > 1
+    UNION ALL SELECT 'superseded' FROM firsts WHERE rn > 1
+    UNION ALL
+    SELECT CASE WHEN volume IS NULL OR c IS NULL OR o IS NULL OR h IS NULL OR l IS NULL
+                     OR (c IS DISTINCT FROM a AND (a IS NULL OR c = 0)) THEN 'unusable' ELSE 'kept' END
+    FROM winners
+)
+SELECT reason, count(*) AS row_count FROM reasons GROUP BY reason
+"""
+
+# Share of feature rows with each flag set, per fiscal year.
+FLAG_RATES_SQL = f"""
+WITH features AS ({FEATURES_SQL})
+SELECT yr, count(*) AS feature_rows,
+       avg(CASE WHEN up_day = 1 THEN 1.0 ELSE 0.0 END) AS up_day_rate,
+       avg(CASE WHEN p_over_20 = 1 THEN 1.0 ELSE 0.0 END) AS p_over_20_rate,
+       avg(CASE WHEN p_over_10_ema = 1 THEN 1.0 ELSE 0.0 END) AS p_over_10_ema_rate,
+       avg(CASE WHEN p_mom_1 = 1 THEN 1.0 ELSE 0.0 END) AS p_mom_1_rate,
+       avg(CASE WHEN v_mom_1 = 1 THEN 1.0 ELSE 0.0 END) AS v_mom_1_rate,
+       avg(CASE WHEN target = 1 THEN 1.0 ELSE 0.0 END) AS target_rate
+FROM features GROUP BY yr
+"""
+
+# JSON releases against legacy CSV releases.
+RECONCILIATION_SQL = f"""
+WITH api AS ({LABELLED_RELEASES_SQL}), raw_legacy AS ({LEGACY_RELEASES_SQL}),
+legacy AS (
+    SELECT ticker, date, coalesce(eps, 0.0) AS eps, fiscal_year, fiscal_quarter, beat
+    FROM raw_legacy WHERE fiscal_year NOT IN (1999, 2015, 2016, 2017, 2018)
+)
+SELECT coalesce(a.ticker, b.ticker) AS ticker,
+       coalesce(a.fiscal_year, b.fiscal_year) AS fiscal_year,
+       coalesce(a.fiscal_quarter, b.fiscal_quarter) AS fiscal_quarter,
+       CASE WHEN a.ticker IS NULL THEN 0 ELSE 1 END AS in_api,
+       CASE WHEN b.ticker IS NULL THEN 0 ELSE 1 END AS in_legacy,
+       CASE WHEN a.ticker IS NOT NULL AND b.ticker IS NOT NULL
+            THEN CAST(a.eps IS NOT DISTINCT FROM b.eps AS INTEGER) END AS eps_match,
+       CASE WHEN a.ticker IS NOT NULL AND b.ticker IS NOT NULL
+            THEN CAST(a.beat IS NOT DISTINCT FROM b.beat AS INTEGER) END AS beat_match,
+       CASE WHEN a.ticker IS NOT NULL AND b.ticker IS NOT NULL
+            THEN CAST(a.date IS NOT DISTINCT FROM b.date AS INTEGER) END AS date_match
+FROM api a FULL JOIN legacy b
+  ON a.ticker = b.ticker AND a.fiscal_year = b.fiscal_year AND a.fiscal_quarter = b.fiscal_quarter
+"""
+
+_BAR_LAGS = f"""
+lb AS ({LABELLED_BARS_SQL}),
+lags AS (
+    SELECT *,
+           lag(close, 1) OVER w AS c1, lag(close, 2) OVER w AS c2, lag(close, 3) OVER w AS c3,
+           lag(volume, 1) OVER w AS v1
+    FROM lb WINDOW w AS (PARTITION BY ticker ORDER BY date)
+)
+"""
+
+# Majority of bars ending three straight rises, per quarter.
+THREE_DAY_RISE_SQL = f"""
+WITH {_BAR_LAGS},
+s AS (SELECT ticker, fiscal_year, fiscal_quarter,
+             CASE WHEN c3 IS NULL THEN NULL WHEN close > c1 AND c1 > c2 AND c2 > c3 THEN 1 ELSE 0 END AS r3
+      FROM lags)
+SELECT ticker, fiscal_year AS yr, fiscal_quarter AS qtr,
+       CAST(CASE WHEN 2 * sum(r3) > count(r3) THEN 1 ELSE 0 END AS INTEGER) AS p_mom_3
+FROM s GROUP BY ticker, fiscal_year, fiscal_quarter
+"""
+
+# Bars on which both price and volume rose, per quarter.
+PRICE_VOLUME_RISE_SQL = f"""
+WITH {_BAR_LAGS}
+SELECT ticker, fiscal_year AS yr, fiscal_quarter AS qtr,
+       count(*) FILTER (WHERE close > c1 AND volume > v1) AS pv_up_days
+FROM lags GROUP BY ticker, fiscal_year, fiscal_quarter
+"""
+
+# Bars on which on-balance volume rose, per quarter (explicit running sum).
+OBV_UP_DAYS_SQL = f"""
+WITH {_BAR_LAGS},
+obv AS (
+    SELECT *, sum(CASE WHEN c1 IS NULL THEN 0 ELSE volume * sign(close - c1) END)
+                  OVER (PARTITION BY ticker ORDER BY date ROWS UNBOUNDED PRECEDING) AS obv
+    FROM lags
+),
+steps AS (
+    SELECT *, obv > lag(obv) OVER (PARTITION BY ticker ORDER BY date) AS up FROM obv
+)
+SELECT ticker, fiscal_year AS yr, fiscal_quarter AS qtr, count(*) FILTER (WHERE up) AS obv_up_days
+FROM steps GROUP BY ticker, fiscal_year, fiscal_quarter
+"""

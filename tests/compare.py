@@ -32,7 +32,7 @@ def run_sql(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -41,7 +41,11 @@ def _norm(v):
     if isinstance(v, (pd.Timestamp, datetime.datetime, datetime.date)):
         ts = pd.Timestamp(v)
         return ts.tz_convert(None) if ts.tzinfo is not None else ts
-    if hasattr(v, "item") and not isinstance(v, (list, tuple)):
+    if hasattr(v, "tolist") and not hasattr(v, "item") or (hasattr(v, "ndim") and getattr(v, "ndim", 0) > 0):
+        return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "item"):
         try:
             return v.item()
         except (ValueError, AttributeError):
