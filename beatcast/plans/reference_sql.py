@@ -623,3 +623,49 @@ steps AS (
 SELECT ticker, fiscal_year AS yr, fiscal_quarter AS qtr, count(*) FILTER (WHERE up) AS obv_up_days
 FROM steps GROUP BY ticker, fiscal_year, fiscal_quarter
 """
+
+
+def _text(col: str) -> str:
+    return f"coalesce(CAST({col} AS VARCHAR), '')"
+
+
+# Quote file lines per ticker: header, then bars by date.
+QUOTE_LINES_SQL = f"""
+WITH bars AS ({BARS_SQL})
+SELECT ticker, 1 AS line_no, 'ticker,date,time,open,high,low,close,volume' AS line
+FROM (SELECT DISTINCT ticker FROM bars)
+UNION ALL
+SELECT ticker, CAST(row_number() OVER (PARTITION BY ticker ORDER BY date) + 1 AS INTEGER),
+       concat_ws(',', ticker, strftime(date, '%Y-%m-%d'), '00:00:00',
+                 {_text("open")}, {_text("high")}, {_text("low")}, {_text("close")}, {_text("volume")})
+FROM bars
+"""
+
+# Feature file lines per ticker (line order is free).
+FEATURE_LINES_SQL = f"""
+WITH features AS ({FEATURES_SQL})
+SELECT ticker, 'yr,qtr,up_day,p_over_20,p_over_10_ema,p_mom_1,v_mom_1,target' AS line
+FROM (SELECT DISTINCT ticker FROM features)
+UNION ALL
+SELECT ticker, concat_ws(',', yr, qtr, up_day, p_over_20, p_over_10_ema, p_mom_1, v_mom_1, target)
+FROM features
+"""
+
+# Labelled bar file lines per ticker: header, then bars by date.
+LABELLED_BAR_LINES_SQL = f"""
+WITH lb AS ({LABELLED_BARS_SQL})
+SELECT ticker, 1 AS line_no, 'date,ticker,open,high,low,close,volume,fiscal_year,fiscal_quarter,beat' AS line
+FROM (SELECT DISTINCT ticker FROM lb)
+UNION ALL
+SELECT ticker, CAST(row_number() OVER (PARTITION BY ticker ORDER BY date) + 1 AS INTEGER),
+       concat_ws(',', strftime(date, '%Y-%m-%d'), ticker, {_text("open")}, {_text("high")}, {_text("low")},
+                 {_text("close")}, {_text("volume")}, fiscal_year, fiscal_quarter, beat)
+FROM lb
+"""
+
+# Headerless training-set lines, one per feature row.
+TRAINING_SET_LINES_SQL = f"""
+WITH features AS ({FEATURES_SQL})
+SELECT concat_ws(',', yr, qtr, up_day, p_over_20, p_over_10_ema, p_mom_1, v_mom_1, target) AS line
+FROM features
+"""
