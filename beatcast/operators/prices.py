@@ -83,17 +83,19 @@ def ingest_prices(
     start: str = settings.PRICE_SPAN_START,
     end: str = settings.PRICE_SPAN_END,
     keep_download: bool = False,
+    extra_keys: tuple[str, ...] = (),
 ) -> DataFrame:
     """One adjusted bar per ``(ticker, date)`` from raw price rows.
 
     With ``keep_download`` the winning row's ``fetched_at`` and ``fetch_id`` are kept,
     which is what an incremental merge needs to decide later replacements.
+    ``extra_keys`` (such as a batch id) are added to the grouping and the output.
     """
     keyed = with_bar_keys(price_rows).where(F.col("bar_date").isNotNull() & in_span(F.col("bar_date"), start, end))
     carried = ["open", "high", "low", "close", "volume", "adj_close", "fetched_at", "fetch_id"]
     latest = (
         keyed.withColumn("__recency", download_recency())
-        .groupBy("bar_ticker", "bar_date")
+        .groupBy(*extra_keys, "bar_ticker", "bar_date")
         .agg(*[F.max_by(c, "__recency").alias(c) for c in carried])
     )
     bars = adjusted_prices(latest).select(
@@ -102,6 +104,7 @@ def ingest_prices(
         *PRICE_COLUMNS,
         F.col("volume").cast("bigint").alias("volume"),
         *([F.col("fetched_at"), F.col("fetch_id")] if keep_download else []),
+        *extra_keys,
     )
     return bars
 

@@ -50,11 +50,14 @@ def rejected_release_files(release_files: DataFrame) -> DataFrame:
     )
 
 
-def release_elements(release_files: DataFrame) -> DataFrame:
-    """Every usable release element of every accepted file, with its file's download keys."""
+def release_elements(release_files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every usable release element of every accepted file, with its file's download keys.
+
+    ``carry`` names further file columns (such as a batch id) kept on every element.
+    """
     accepted = release_file_status(release_files).where(F.col("reject_reason").isNull())
     parsed = accepted.select(
-        "ticker", "file_path", "fetched_at",
+        "ticker", "file_path", "fetched_at", *carry,
         F.posexplode(F.from_json("payload", RELEASE_OBJECT)).alias("pos", "r"),
     )
     return parsed.where(
@@ -70,7 +73,7 @@ def release_elements(release_files: DataFrame) -> DataFrame:
         F.col("r.consensus_eps_estimate").alias("estimize_estimates"),
         F.col("r.fiscal_year").alias("fiscal_year"),
         F.col("r.fiscal_quarter").alias("fiscal_quarter"),
-        "file_path", "fetched_at", "pos",
+        "file_path", "fetched_at", "pos", *carry,
     )
 
 

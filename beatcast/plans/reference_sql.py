@@ -669,3 +669,12 @@ WITH features AS ({FEATURES_SQL})
 SELECT concat_ws(',', yr, qtr, up_day, p_over_20, p_over_10_ema, p_mom_1, v_mom_1, target) AS line
 FROM features
 """
+
+# Feature rows of watch-listed tickers only.
+WATCHED_FEATURES_SQL = rf"""
+WITH features AS ({FEATURES_SQL}),
+watched AS (
+    SELECT DISTINCT upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g')) AS ticker FROM watchlist
+)
+SELECT f.* FROM features f WHERE f.ticker IN (SELECT ticker FROM watched)
+"""
