@@ -196,10 +196,10 @@ def refresh_features(spark: SparkSession, data_dir: str, state_dir: str) -> Data
     return _read_stage(spark, state_dir, "features").select(*FEATURE_COLUMNS)
 
 
-def _touched_tickers(spark: SparkSession, new_files: list[tuple]) -> DataFrame:
+def _touched_tickers(spark: SparkSession, new_paths: list[str]) -> DataFrame:
     """Tickers named in newly added price and release files (only those files are read)."""
-    price_files = [f[0] for f in new_files if f"/{PRICE_ROWS}.parquet" in f[0]]
-    release_files = [f[0] for f in new_files if f"/{RELEASE_FILES}.parquet" in f[0]]
+    price_files = [p for p in new_paths if f"/{PRICE_ROWS}.parquet" in p]
+    release_files = [p for p in new_paths if f"/{RELEASE_FILES}.parquet" in p]
     parts = [spark.createDataFrame([], "ticker string")]
     if price_files:
         rows = spark.read.schema(SCHEMAS[PRICE_ROWS]).parquet(*price_files)
