@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space, CR and LF included.
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space removed from both ends of keys and fields: space, tab, LF, VT, FF, CR.
+_SPACE_CHARS = " \t\n\u000b\f\r"
 
 
 def col_of(c: str | Column) -> Column:
@@ -19,7 +19,7 @@ def col_of(c: str | Column) -> Column:
 
 def strip_text(c: str | Column) -> Column:
     """Remove surrounding white space, including CR and LF."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    return F.trim(col_of(c), F.lit(_SPACE_CHARS))
 
 
 def normalize_symbol(c: str | Column) -> Column:
@@ -27,18 +27,17 @@ def normalize_symbol(c: str | Column) -> Column:
     return F.upper(strip_text(c))
 
 
-_YMD = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-
-
 def parse_ymd(c: str | Column) -> Column:
     """Parse ``yyyy-MM-dd`` or ``yyyy-M-d`` text into a date; null when it does not parse.
 
-    The shape is checked with a regular expression and the text is then cast, which uses
-    Spark's built-in date parser (much cheaper than a pattern-based formatter); impossible
-    dates such as February 30 cast to null.
+    A length and dash check keeps other shapes out (the cast would also accept ``yyyy``
+    or ``yyyy-MM`` alone); the text is then cast with Spark's built-in date parser, which
+    accepts one- or two-digit months and days, is much cheaper than a pattern-based
+    formatter, and turns impossible dates such as February 30 into null.
     """
     c = col_of(c)
-    return F.when(c.rlike(_YMD), c.try_cast("date"))
+    shaped = F.length(c).between(8, 10) & (F.substring(c, 5, 1) == "-")
+    return F.when(shaped, c.try_cast("date"))
 
 
 def parse_short_us_date(c: str | Column) -> Column:

@@ -11,11 +11,10 @@ A raw price row becomes a bar keyed by ``(ticker, date)``:
   scaled by ``adj_close / close`` (null when either is null or ``close`` is 0), then
   rounded half-up to cents. Volume is not adjusted.
 
-The de-duplication is a hash aggregation on ``(ticker, date)``, never on ticker alone,
-so a symbol that is downloaded over and over does not funnel into one task. Download
-recency ``(fetched_at, fetch_id)`` is packed into one exact DECIMAL(38,0) key so that
-``max_by`` keeps primitive aggregation buffers: Spark combines rows on the map side
-before the exchange and never sorts.
+The de-duplication is one aggregation on ``(ticker, date)``, never on ticker alone, so
+a symbol that is downloaded over and over does not funnel into one task: the winner of
+a key is the maximum of ``struct(fetched_at, fetch_id, <row>)``, which compares download
+recency first and is combined partially before the exchange.
 """
 
 from __future__ import annotations
@@ -66,16 +65,9 @@ def latest_download_order() -> list[Column]:
     return [F.col("fetched_at").desc(), F.col("fetch_id").desc()]
 
 
-def download_recency() -> Column:
-    """Exact single-value ordering key for ``(fetched_at, fetch_id)``.
-
-    ``micros * 10**20 + (fetch_id + 2**63)``: the second term lies in [0, 2**64) which is
-    below 10**20, so comparing keys compares fetched_at first and fetch_id second.
-    """
-    return F.expr(
-        "CAST(unix_micros(fetched_at) AS DECIMAL(38,0)) * CAST('100000000000000000000' AS DECIMAL(38,0))"
-        " + (CAST(fetch_id AS DECIMAL(38,0)) + CAST('9223372036854775808' AS DECIMAL(38,0)))"
-    )
+def newest_download(columns) -> Column:
+    """Aggregate: the row of the newest download, as a struct led by its download keys."""
+    return F.max(F.struct(F.col("fetched_at"), F.col("fetch_id"), *[F.col(c) for c in columns]))
 
 
 def ingest_prices(
@@ -92,11 +84,11 @@ def ingest_prices(
     ``extra_keys`` (such as a batch id) are added to the grouping and the output.
     """
     keyed = with_bar_keys(price_rows).where(F.col("bar_date").isNotNull() & in_span(F.col("bar_date"), start, end))
-    carried = ["open", "high", "low", "close", "volume", "adj_close", "fetched_at", "fetch_id"]
+    carried = ["open", "high", "low", "close", "volume", "adj_close"]
     latest = (
-        keyed.withColumn("__recency", download_recency())
-        .groupBy(*extra_keys, "bar_ticker", "bar_date")
-        .agg(*[F.max_by(c, "__recency").alias(c) for c in carried])
+        keyed.groupBy(*extra_keys, "bar_ticker", "bar_date")
+        .agg(newest_download(carried).alias("__w"))
+        .select(*extra_keys, "bar_ticker", "bar_date", "__w.*")
     )
     bars = adjusted_prices(latest).select(
         F.col("bar_ticker").alias("ticker"),

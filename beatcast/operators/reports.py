@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from beatcast import settings
 from beatcast.functions.columns import nan_to_null, safe_ratio
-from beatcast.operators.prices import download_recency, in_span, usable_bars, with_bar_keys
+from beatcast.operators.prices import in_span, newest_download, usable_bars, with_bar_keys
 
 
 def beat_rate_by_ticker(labelled: DataFrame) -> DataFrame:
@@ -143,11 +143,11 @@ def stage_counts(stages: Mapping[str, DataFrame], key: str = "ticker") -> DataFr
 def download_overlap(price_rows: DataFrame) -> DataFrame:
     """Ticker-days delivered by two or more downloads, and whether they disagree."""
     keyed = with_bar_keys(price_rows).where(F.col("bar_date").isNotNull() & in_span(F.col("bar_date")))
-    grouped = keyed.withColumn("__recency", download_recency()).groupBy("bar_ticker", "bar_date").agg(
+    grouped = keyed.groupBy("bar_ticker", "bar_date").agg(
         F.size(F.collect_set("fetch_id")).cast("bigint").alias("downloads"),
         F.size(F.collect_set(nan_to_null("close"))).cast("bigint").alias("close_values"),
         F.size(F.collect_set(nan_to_null("adj_close"))).cast("bigint").alias("adj_close_values"),
-        F.max_by("fetch_id", "__recency").alias("latest_fetch_id"),
+        newest_download([]).getField("fetch_id").alias("latest_fetch_id"),
     )
     return grouped.where(F.col("downloads") >= 2).select(
         F.col("bar_ticker").alias("ticker"), F.col("bar_date").alias("date"),
