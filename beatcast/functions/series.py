@@ -16,11 +16,6 @@ from pyspark.sql import functions as F
 from beatcast.functions.columns import col_of
 
 
-def ordered(partition: list[str], order: str | list[str]):
-    order = [order] if isinstance(order, str) else order
-    return Window.partitionBy(*partition).orderBy(*order)
-
-
 def ema_decay(period: int) -> float:
     """Decay factor of an exponential moving average over ``period`` bars."""
     return (period - 1) / (period + 1)

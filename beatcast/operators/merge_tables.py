@@ -53,7 +53,8 @@ class MergeTable:
     def merge(self, rows: DataFrame) -> None:
         """Merge rows carrying a ``batch_id`` column; each batch replaces its own folder."""
         (
-            rows.write.mode("overwrite")
+            rows.sortWithinPartitions(BATCH, *self.key)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH)
             .parquet(self.batches_path)
@@ -67,11 +68,19 @@ class MergeTable:
             return self.spark.createDataFrame([], self.schema)
         return batches.drop(BATCH)
 
-    def current(self) -> DataFrame:
-        """One row per key: the newest stored version."""
+    def current(self, where: Column | None = None) -> DataFrame:
+        """One row per key: the newest stored version.
+
+        ``where`` (a condition on key columns) is applied to the stored rows before the
+        resolution, so it reaches the Parquet scan; stored files are sorted by key, so
+        row-group statistics let the scan skip most of the table.
+        """
         w = Window.partitionBy(*self.key).orderBy(*self.newest_first)
+        stored = self.stored_rows()
+        if where is not None:
+            stored = stored.where(where)
         return (
-            self.stored_rows()
+            stored
             .withColumn("__rn", F.row_number().over(w))
             .where(F.col("__rn") == 1)
             .drop("__rn")

@@ -8,7 +8,6 @@ from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from beatcast.operators.features import quarterly_features as build_features
 from beatcast.operators.indicators import daily_indicators as build_indicators

@@ -152,7 +152,12 @@ SELECT ticker, date,
 FROM signals
 """
 
-def _features(series: str) -> str:
+def _features(series: str, extra_signal: str = "", extra_name: str = "") -> str:
+    extra_flag = f", CASE WHEN {extra_signal} THEN 1 ELSE 0 END AS extra" if extra_signal else ""
+    extra_col = (
+        f"CAST(CASE WHEN 2 * sum(extra) > count(extra) THEN 1 ELSE 0 END AS INTEGER) AS {extra_name},"
+        if extra_signal else ""
+    )
     return f"""
 WITH {series},
 flags AS (
@@ -162,6 +167,7 @@ flags AS (
            CASE WHEN n >= 9 AND ema_diff > 0 THEN 1 ELSE 0 END AS ema,
            CASE WHEN mom IS NULL THEN NULL WHEN mom > 0 THEN 1 ELSE 0 END AS pm,
            CASE WHEN vmom IS NULL THEN NULL WHEN vmom > 0 THEN 1 ELSE 0 END AS vm
+           {extra_flag}
     FROM signals
 )
 SELECT ticker,
@@ -172,6 +178,7 @@ SELECT ticker,
        CAST(CASE WHEN 2 * sum(ema) > count(ema) THEN 1 ELSE 0 END AS INTEGER) AS p_over_10_ema,
        CAST(CASE WHEN 2 * sum(pm) > count(pm) THEN 1 ELSE 0 END AS INTEGER) AS p_mom_1,
        CAST(CASE WHEN 2 * sum(vm) > count(vm) THEN 1 ELSE 0 END AS INTEGER) AS v_mom_1,
+       {extra_col}
        CAST(max(beat) AS INTEGER) AS target
 FROM flags
 GROUP BY ticker, fiscal_year, fiscal_quarter
@@ -182,6 +189,8 @@ GROUP BY ticker, fiscal_year, fiscal_quarter
 FEATURES_SQL = _features(_SERIES)
 # The same with the strict as-of step.
 FEATURES_STRICT_SQL = _features(_series(LABELLED_BARS_STRICT_SQL))
+# Built-in features plus a majority flag of bars closing in the upper half of their range.
+FEATURES_WITH_UPPER_HALF_SQL = _features(_SERIES, "close - low > high - close", "close_upper_half")
 
 
 # Legacy labelled releases from whole-file CSV text, both layouts.

@@ -111,11 +111,13 @@ def refresh_batch(state: FeatureState, batch: DataFrame, epoch_id: int,
     )
     batch_id = with_batch_id(spark.range(1), epoch_id).first()[BATCH]
     state.write_version(touched, state.refreshed, batch_id)
-    scope = spark.read.schema(f"ticker string, {BATCH} string").parquet(state.refreshed).where(
-        F.col(BATCH) == batch_id
-    ).select("ticker")
-    bars = state.bars.current().select(*BAR_COLUMNS).join(scope, "ticker", "left_semi")
-    releases = state.releases.current().select(*RELEASE_COLUMNS).join(scope, "ticker", "left_semi")
+    # The touched tickers are bounded by the ticker universe, not by the data volume;
+    # as a literal list they become a filter that reaches the Parquet scans.
+    names = [r[0] for r in spark.read.schema(f"ticker string, {BATCH} string").parquet(state.refreshed)
+             .where(F.col(BATCH) == batch_id).select("ticker").collect()]
+    in_scope = F.col("ticker").isin(names)
+    bars = state.bars.current(in_scope).select(*BAR_COLUMNS)
+    releases = state.releases.current(in_scope).select(*RELEASE_COLUMNS)
     features = quarterly_features(attach_next_release(bars, label_releases(releases)))
     state.write_version(features, state.feature_versions, batch_id)
     if model is not None:
