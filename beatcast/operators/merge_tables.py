@@ -60,6 +60,16 @@ class MergeTable:
             .parquet(self.batches_path)
         )
 
+    def replace(self, rows: DataFrame) -> None:
+        """Replace everything stored with ``rows`` (which carry a ``batch_id`` column)."""
+        (
+            rows.sortWithinPartitions(BATCH, *self.key)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy(BATCH)
+            .parquet(self.batches_path)
+        )
+
     def stored_rows(self) -> DataFrame:
         """Every stored row of every merged batch."""
         try:

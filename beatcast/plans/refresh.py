@@ -7,6 +7,10 @@ table partitioned by ticker under a state folder:
     <state>/bars, <state>/labelled_releases, <state>/labelled_bars, <state>/features,
     <state>/quarantine/prices, <state>/quarantine/payloads
 
+Landed rows are kept in two merge tables (``<state>/price_store``, ``<state>/release_store``)
+with their download keys, so an incremental run reads only the newly landed files, merges
+them (the newest download of a key wins) and resolves just the touched tickers.
+
 Progress is recorded with small marker tables, all written through Spark so any shared
 file system works:
 
@@ -14,9 +18,9 @@ file system works:
 * ``runs/<fingerprint>/<stage>``: a stage finished for the input fingerprint.
 
 A run first lists the input files. If they equal the manifest, nothing is done (an
-idempotent re-run). Otherwise it works out which tickers the new files touch, rebuilds
-every stage for just those tickers and replaces only their ticker partitions (dynamic
-partition overwrite), so rows of untouched tickers stay as they were. A stage whose
+idempotent re-run). Otherwise it merges the new files, works out which tickers they
+touch, rebuilds every stage for just those tickers and replaces only their ticker
+partitions (dynamic partition overwrite), so rows of untouched tickers stay as they were. A stage whose
 marker exists for the current fingerprint is skipped, so a run stopped at any point
 resumes where it stopped. When files were removed or rewritten rather than added, or
 there is no manifest yet, all tickers are rebuilt.
@@ -32,13 +36,15 @@ from pyspark.sql.utils import AnalysisException
 
 from beatcast.operators.asof import attach_next_release
 from beatcast.operators.features import quarterly_features
-from beatcast.operators.prices import date_rejects, ingest_prices, with_bar_keys
+from beatcast.operators.merge_tables import BATCH
+from beatcast.operators.prices import BAR_COLUMNS, date_rejects, with_bar_keys
 from beatcast.operators.releases import (
-    ingest_releases,
+    RELEASE_COLUMNS,
     label_releases,
     rejected_release_files,
     release_file_status,
 )
+from beatcast.plans.upsert_jobs import bar_table, price_batches, release_batches, release_table
 from beatcast.plans.workspace import table_location
 from beatcast.sources.tables import PRICE_ROWS, RELEASE_FILES, SCHEMAS, WATCHLIST, table_path
 from beatcast.sources.watchlist import watched_tickers
@@ -146,45 +152,64 @@ def refresh_features(spark: SparkSession, data_dir: str, state_dir: str) -> Data
 
     full, added = _plan_scope(previous, files)
     full = full or not features_done
-    price_rows = spark.read.schema(SCHEMAS[PRICE_ROWS]).parquet(table_path(data_dir, PRICE_ROWS))
-    release_files = spark.read.schema(SCHEMAS[RELEASE_FILES]).parquet(table_path(data_dir, RELEASE_FILES))
-    scope = watched_tickers(spark.read.schema(SCHEMAS[WATCHLIST]).parquet(table_path(data_dir, WATCHLIST)))
-    if not full:
-        scope = scope.join(_touched_tickers(spark, added), "ticker", "left_semi")
-    run_dir = f"{state_dir}/runs/{_fingerprint(files)}"
-
-    def in_scope(df: DataFrame) -> DataFrame:
-        return df.join(scope, "ticker", "left_semi")
-
-    def build_bars() -> None:
-        _write_partitions(in_scope(ingest_prices(price_rows)), f"{state_dir}/bars", full)
-        rejects = date_rejects(price_rows)
+    fingerprint = _fingerprint(files)
+    run_dir = f"{state_dir}/runs/{fingerprint}"
+    price_paths = [table_path(data_dir, PRICE_ROWS)] if full else [p for p in added if f"/{PRICE_ROWS}.parquet" in p]
+    release_paths = (
+        [table_path(data_dir, RELEASE_FILES)] if full else [p for p in added if f"/{RELEASE_FILES}.parquet" in p]
+    )
+    new_prices = _read_paths(spark, PRICE_ROWS, price_paths).withColumn(BATCH, F.lit(fingerprint))
+    new_files = _read_paths(spark, RELEASE_FILES, release_paths).withColumn(BATCH, F.lit(fingerprint))
+    watched = watched_tickers(spark.read.schema(SCHEMAS[WATCHLIST]).parquet(table_path(data_dir, WATCHLIST)))
+    price_store = bar_table(spark, f"{state_dir}/price_store")
+    release_store = release_table(spark, f"{state_dir}/release_store")
+    scope_path = f"{run_dir}/scope"
+
+    def merge_new() -> None:
+        write = (lambda table, rows: table.replace(rows)) if full else (lambda table, rows: table.merge(rows))
+        write(price_store, price_batches(new_prices))
+        write(release_store, release_batches(new_files))
+        rejects = date_rejects(new_prices.drop(BATCH))
         keyed = with_bar_keys(rejects).select(
             *[F.col(c) for c in rejects.columns if c != "ticker"],
             F.col("ticker").alias("raw_ticker"), F.col("bar_ticker").alias("ticker"),
         )
-        _write_partitions(in_scope(keyed), f"{state_dir}/quarantine/prices", full)
-
-    def build_releases() -> None:
-        labelled = label_releases(ingest_releases(release_files))
-        _write_partitions(in_scope(labelled), f"{state_dir}/labelled_releases", full)
-        rejected = rejected_release_files(release_files).join(
-            release_file_status(release_files).select("file_path", "ticker"), "file_path"
+        _write_partitions(keyed.join(watched, "ticker", "left_semi"), f"{state_dir}/quarantine/prices", full)
+        rejected = rejected_release_files(new_files).join(
+            release_file_status(new_files).select("file_path", "ticker"), "file_path"
         )
-        _write_partitions(in_scope(rejected), f"{state_dir}/quarantine/payloads", full)
+        _write_partitions(rejected.join(watched, "ticker", "left_semi"), f"{state_dir}/quarantine/payloads", full)
+        touched = watched if full else watched.join(_touched_tickers(new_prices, new_files), "ticker", "left_semi")
+        touched.write.mode("overwrite").parquet(scope_path)
+
+    def scope_filter():
+        """Rows of tickers in this run's scope: a semi-join on a full run, else a literal list."""
+        scope = spark.read.schema("ticker string").parquet(scope_path)
+        if full:
+            return None, scope
+        return F.col("ticker").isin([r[0] for r in scope.collect()]), scope
+
+    def build_bars() -> None:
+        where, scope = scope_filter()
+        bars = price_store.current(where).select(*BAR_COLUMNS).join(scope, "ticker", "left_semi")
+        _write_partitions(bars, f"{state_dir}/bars", full)
+        releases = release_store.current(where).select(*RELEASE_COLUMNS).join(scope, "ticker", "left_semi")
+        _write_partitions(label_releases(releases), f"{state_dir}/labelled_releases", full)
 
     def build_labelled_bars() -> None:
-        bars = in_scope(_read_stage(spark, state_dir, "bars"))
-        labelled = in_scope(_read_stage(spark, state_dir, "labelled_releases"))
+        where, scope = scope_filter()
+        bars = _read_stage(spark, state_dir, "bars").join(scope, "ticker", "left_semi")
+        labelled = _read_stage(spark, state_dir, "labelled_releases").join(scope, "ticker", "left_semi")
         _write_partitions(attach_next_release(bars, labelled), f"{state_dir}/labelled_bars", full)
 
     def build_features() -> None:
-        labelled_bars = in_scope(_read_stage(spark, state_dir, "labelled_bars"))
+        where, scope = scope_filter()
+        labelled_bars = _read_stage(spark, state_dir, "labelled_bars").join(scope, "ticker", "left_semi")
         _write_partitions(quarterly_features(labelled_bars), f"{state_dir}/features", full)
 
     for name, build in (
+        ("merge", merge_new),
         ("bars", build_bars),
-        ("labelled_releases", build_releases),
         ("labelled_bars", build_labelled_bars),
         ("features", build_features),
     ):
@@ -196,21 +221,19 @@ def refresh_features(spark: SparkSession, data_dir: str, state_dir: str) -> Data
     return _read_stage(spark, state_dir, "features").select(*FEATURE_COLUMNS)
 
 
-def _touched_tickers(spark: SparkSession, new_paths: list[str]) -> DataFrame:
-    """Tickers named in newly added price and release files (only those files are read)."""
-    price_files = [p for p in new_paths if f"/{PRICE_ROWS}.parquet" in p]
-    release_files = [p for p in new_paths if f"/{RELEASE_FILES}.parquet" in p]
-    parts = [spark.createDataFrame([], "ticker string")]
-    if price_files:
-        rows = spark.read.schema(SCHEMAS[PRICE_ROWS]).parquet(*price_files)
-        parts.append(with_bar_keys(rows).select(F.col("bar_ticker").alias("ticker")))
-    if release_files:
-        rows = spark.read.schema(SCHEMAS[RELEASE_FILES]).parquet(*release_files)
-        parts.append(release_file_status(rows).select("ticker"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+def _read_paths(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
+    if not paths:
+        return spark.createDataFrame([], SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(*paths)
+
+
+def _touched_tickers(new_prices: DataFrame, new_files: DataFrame) -> DataFrame:
+    """Tickers named by newly landed price rows and release files."""
+    return (
+        with_bar_keys(new_prices).select(F.col("bar_ticker").alias("ticker"))
+        .unionByName(release_file_status(new_files).select("ticker"))
+        .distinct()
+    )
 
 
 def earnings_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
