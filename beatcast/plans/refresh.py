@@ -99,6 +99,12 @@ def _write_partitions(df: DataFrame, path: str, full: bool) -> None:
     writer.parquet(path)
 
 
+def _write_run(df: DataFrame, path: str, run: str, full: bool) -> None:
+    """Write this run's rows as their own partition; a full rebuild replaces all runs."""
+    writer = df.withColumn(BATCH, F.lit(run)).write.mode("overwrite").partitionBy(BATCH)
+    writer.option("partitionOverwriteMode", "static" if full else "dynamic").parquet(path)
+
+
 STAGE_SCHEMAS = {
     "bars": (
         "date date, open decimal(18,2), high decimal(18,2), low decimal(18,2), "
@@ -174,11 +180,11 @@ def refresh_features(spark: SparkSession, data_dir: str, state_dir: str) -> Data
             *[F.col(c) for c in rejects.columns if c != "ticker"],
             F.col("ticker").alias("raw_ticker"), F.col("bar_ticker").alias("ticker"),
         )
-        _write_partitions(keyed.join(watched, "ticker", "left_semi"), f"{state_dir}/quarantine/prices", full)
+        _write_run(keyed.join(watched, "ticker", "left_semi"), f"{state_dir}/quarantine/prices", fingerprint, full)
         rejected = rejected_release_files(new_files).join(
             release_file_status(new_files).select("file_path", "ticker"), "file_path"
         )
-        _write_partitions(rejected.join(watched, "ticker", "left_semi"), f"{state_dir}/quarantine/payloads", full)
+        _write_run(rejected.join(watched, "ticker", "left_semi"), f"{state_dir}/quarantine/payloads", fingerprint, full)
         touched = watched if full else watched.join(_touched_tickers(new_prices, new_files), "ticker", "left_semi")
         touched.write.mode("overwrite").parquet(scope_path)
 
@@ -197,13 +203,13 @@ def refresh_features(spark: SparkSession, data_dir: str, state_dir: str) -> Data
         _write_partitions(label_releases(releases), f"{state_dir}/labelled_releases", full)
 
     def build_labelled_bars() -> None:
-        where, scope = scope_filter()
+        _, scope = scope_filter()
         bars = _read_stage(spark, state_dir, "bars").join(scope, "ticker", "left_semi")
         labelled = _read_stage(spark, state_dir, "labelled_releases").join(scope, "ticker", "left_semi")
         _write_partitions(attach_next_release(bars, labelled), f"{state_dir}/labelled_bars", full)
 
     def build_features() -> None:
-        where, scope = scope_filter()
+        _, scope = scope_filter()
         labelled_bars = _read_stage(spark, state_dir, "labelled_bars").join(scope, "ticker", "left_semi")
         _write_partitions(quarterly_features(labelled_bars), f"{state_dir}/features", full)
 
