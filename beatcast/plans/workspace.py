@@ -25,6 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "spark.beatcast.workDir"
 
+# Version of the stored table layout; a new layout gets new folders instead of reading
+# state written in an older one.
+LAYOUT_VERSION = "v2"
+
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -58,7 +62,7 @@ def data_key(data_dir: str) -> str:
 
 
 def table_location(spark: SparkSession, data_dir: str, job: str, table: str) -> str:
-    return f"{work_root(spark)}/tables/{data_key(data_dir)}/{job}/{table}"
+    return f"{work_root(spark)}/beatcast-{LAYOUT_VERSION}/{data_key(data_dir)}/{job}/{table}"
 
 
 def save_table(
