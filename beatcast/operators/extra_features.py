@@ -19,7 +19,7 @@ from beatcast.operators.indicators import (
     series_window,
     sma_sum,
     with_bar_index,
-    with_ema,
+    with_emas,
 )
 
 
@@ -79,13 +79,14 @@ def feature_grid(
     """
     indicators, periods = list(indicators), list(periods)
     df = with_bar_index(labelled_bars)
+    if "ema" in indicators:
+        df = with_emas(df, {p: (None, f"__ema_{p}") for p in periods})
     n = F.col(BAR_INDEX)
     signals: dict[str, Column] = {}
     for p in periods:
         if "sma" in indicators:
             signals[f"p_over_sma_{p}"] = F.when(n >= p, flag(F.col("close") * p > sma_sum(p))).otherwise(0)
         if "ema" in indicators:
-            df = with_ema(df, p, signal_col=f"__ema_{p}")
             signals[f"p_over_ema_{p}"] = F.when(n >= p - 1, flag(F.col(f"__ema_{p}") > 0)).otherwise(0)
         if "mom" in indicators:
             signals[f"p_mom_{p}"] = flag(F.col("close") - F.lag("close", p).over(series_window()) > 0)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatcast import settings
-from beatcast.functions.series import ema_decay, geometric_weight_total, with_discounted_sums
+from beatcast.functions.series import ema_decay, geometric_weight_total, with_decayed_sums
 
 BAR_INDEX = "bar_index"
 
@@ -65,24 +65,40 @@ def with_ema(
     Needs ``bar_index``. The value is null on the first ``period - 2`` bars; the signal
     sum is defined on every bar (callers apply their own warm-up).
     """
-    d = ema_decay(period)
+    return with_emas(df, {period: (value_col, signal_col)}, partition)
+
+
+def with_emas(
+    df: DataFrame,
+    outputs: dict[int, tuple[str | None, str | None]],
+    partition: tuple[str, ...] = ("ticker",),
+) -> DataFrame:
+    """``with_ema`` for several periods at once, sharing window passes where possible.
+
+    ``outputs`` maps a period to ``(value column or None, signal column or None)``.
+    """
     n = F.col(BAR_INDEX)
-    sums: dict[str, Column] = {}
-    if value_col:
-        sums["__ema_num"] = F.col("close")
-    if signal_col:
-        step = (F.col("close") - F.lag("close", 1).over(series_window(partition))).cast("double")
-        # 1 + W_(t-1) where t = bar_index - 1 counts earlier bars.
-        one_plus_w = geometric_weight_total(d, n - 1)
-        sums["__ema_sig"] = F.coalesce(step, F.lit(0.0)) * one_plus_w
-    out = with_discounted_sums(df, sums, d, list(partition), BAR_INDEX)
-    if value_col:
-        den = geometric_weight_total(d, n)
-        out = out.withColumn(
-            value_col, F.when(n >= period - 1, F.col("__ema_num") / den)
-        ).drop("__ema_num")
-    if signal_col:
-        out = out.withColumn(signal_col, F.col("__ema_sig") * F.lit(d)).drop("__ema_sig")
+    step = F.coalesce(
+        (F.col("close") - F.lag("close", 1).over(series_window(partition))).cast("double"), F.lit(0.0)
+    )
+    specs: dict[str, tuple[Column, float]] = {}
+    for period, (value_col, signal_col) in outputs.items():
+        d = ema_decay(period)
+        if value_col:
+            specs[f"__ema_num_{period}"] = (F.col("close"), d)
+        if signal_col:
+            # 1 + W_(t-1) where t = bar_index - 1 counts earlier bars.
+            specs[f"__ema_sig_{period}"] = (step * geometric_weight_total(d, n - 1), d)
+    out = with_decayed_sums(df, specs, list(partition), BAR_INDEX)
+    for period, (value_col, signal_col) in outputs.items():
+        d = ema_decay(period)
+        if value_col:
+            den = geometric_weight_total(d, n)
+            out = out.withColumn(
+                value_col, F.when(n >= period - 1, F.col(f"__ema_num_{period}") / den)
+            ).drop(f"__ema_num_{period}")
+        if signal_col:
+            out = out.withColumn(signal_col, F.col(f"__ema_sig_{period}") * F.lit(d)).drop(f"__ema_sig_{period}")
     return out
 
 

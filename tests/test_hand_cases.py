@@ -204,3 +204,20 @@ def test_confusion_always_has_four_cells(spark):
     only_ones = spark.createDataFrame([(1, 1)], "label int, prediction int")
     cells = {(r.label, r.prediction): r.examples for r in confusion_table(only_ones).collect()}
     assert cells == {(0, 0): 0, (0, 1): 0, (1, 0): 0, (1, 1): 1}
+
+
+def test_shared_blocks_keep_every_period_exact(spark):
+    import random
+
+    from beatcast.operators.indicators import with_bar_index, with_emas
+
+    rnd = random.Random(11)
+    closes = [round(20 + rnd.uniform(-3, 3), 2) for _ in range(900)]
+    df = with_emas(with_bar_index(one_quarter(spark, closes)), {5: ("e5", None), 50: ("e50", None)})
+    rows = df.orderBy("date").collect()
+    for period, col in ((5, "e5"), (50, "e50")):
+        d = (period - 1) / (period + 1)
+        for t in (period, 400, 899):
+            num = sum(d ** i * closes[t - i] for i in range(t + 1))
+            den = sum(d ** i for i in range(t + 1))
+            assert rows[t][col] == pytest.approx(num / den, rel=1e-12)
