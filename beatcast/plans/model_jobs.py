@@ -126,11 +126,14 @@ def model_path(spark: SparkSession, data_dir: str, job: str, name: str) -> str:
     return table_location(spark, data_dir, job, f"model_{name}")
 
 
-def train_named_model(spark: SparkSession, data_dir: str, name: str = "rf") -> DataFrame:
-    """Train the named model on all examples, save it, and predict with the reloaded copy."""
+def train_named_model(spark: SparkSession, data_dir: str, name: str = "rf", path: str | None = None) -> DataFrame:
+    """Train the named model on all examples, save it at ``path``, and predict with the reloaded copy.
+
+    ``path`` defaults to a folder under the session's work folder.
+    """
     models.check_model_name(name)
     examples = stages.examples(spark, data_dir)
-    path = model_path(spark, data_dir, "model_train_by_name", name)
+    path = path or model_path(spark, data_dir, "model_train_by_name", name)
     models.fit(name, examples).write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
     scored = models.predict(reloaded, models.with_label(examples))
