@@ -12,9 +12,11 @@ A raw price row becomes a bar keyed by ``(ticker, date)``:
   rounded half-up to cents. Volume is not adjusted.
 
 The de-duplication is one aggregation on ``(ticker, date)``, never on ticker alone, so
-a symbol that is downloaded over and over does not funnel into one task: the winner of
-a key is the maximum of ``struct(fetched_at, fetch_id, <row>)``, which compares download
-recency first and is combined partially before the exchange.
+a symbol that is downloaded over and over does not funnel into one task: each column of
+the winner is ``max_by(column, struct(fetched_at, fetch_id))``, combined partially before
+the exchange. One aggregate per column lets Spark drop the columns a query does not use
+from the scan. (Rows of one download and trading day are copies, so the download key
+identifies one row.)
 """
 
 from __future__ import annotations
@@ -65,9 +67,9 @@ def latest_download_order() -> list[Column]:
     return [F.col("fetched_at").desc(), F.col("fetch_id").desc()]
 
 
-def newest_download(columns) -> Column:
-    """Aggregate: the row of the newest download, as a struct led by its download keys."""
-    return F.max(F.struct(F.col("fetched_at"), F.col("fetch_id"), *[F.col(c) for c in columns]))
+def download_key() -> Column:
+    """Download recency: later ``fetched_at`` first, then the larger ``fetch_id``."""
+    return F.struct(F.col("fetched_at"), F.col("fetch_id"))
 
 
 def ingest_prices(
@@ -87,8 +89,8 @@ def ingest_prices(
     carried = ["open", "high", "low", "close", "volume", "adj_close"]
     latest = (
         keyed.groupBy(*extra_keys, "bar_ticker", "bar_date")
-        .agg(newest_download(carried).alias("__w"))
-        .select(*extra_keys, "bar_ticker", "bar_date", "__w.*")
+        .agg(*[F.max_by(c, download_key()).alias(c) for c in carried], F.max(download_key()).alias("__w"))
+        .select(*extra_keys, "bar_ticker", "bar_date", *carried, "__w.*")
     )
     bars = adjusted_prices(latest).select(
         F.col("bar_ticker").alias("ticker"),
@@ -148,7 +150,7 @@ def classify_price_rows(
         .when(~usable, "unusable")
         .otherwise("kept")
     )
-    judged = adjusted.select(
+    classified = adjusted.select(
         "fetch_id", F.col("ticker"), "trade_date",
         *[F.col(f"raw_{p}").alias(p) for p in PRICE_COLUMNS],
         "volume", "adj_close", "fetched_at", "bar_ticker", "bar_date",
@@ -158,7 +160,7 @@ def classify_price_rows(
         *RAW_COLUMNS, "bar_ticker", "bar_date",
         F.when(F.col("bar_date").isNull(), "bad_date").otherwise("out_of_range").alias("reason"),
     )
-    return judged.unionByName(dropped)
+    return classified.unionByName(dropped)
 
 
 def date_rejects(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from beatcast import settings
 from beatcast.functions.columns import nan_to_null, safe_ratio
-from beatcast.operators.prices import in_span, newest_download, usable_bars, with_bar_keys
+from beatcast.operators.prices import download_key, in_span, usable_bars, with_bar_keys
 
 
 def beat_rate_by_ticker(labelled: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def download_overlap(price_rows: DataFrame) -> DataFrame:
         F.size(F.collect_set("fetch_id")).cast("bigint").alias("downloads"),
         F.size(F.collect_set(nan_to_null("close"))).cast("bigint").alias("close_values"),
         F.size(F.collect_set(nan_to_null("adj_close"))).cast("bigint").alias("adj_close_values"),
-        newest_download([]).getField("fetch_id").alias("latest_fetch_id"),
+        F.max(download_key()).getField("fetch_id").alias("latest_fetch_id"),
     )
     return grouped.where(F.col("downloads") >= 2).select(
         F.col("bar_ticker").alias("ticker"), F.col("bar_date").alias("date"),

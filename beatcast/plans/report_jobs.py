@@ -94,8 +94,8 @@ def bar_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The set-aside rows are written with their reason; the result counts rows per reason.
     """
-    judged = classify_price_rows(read_table(spark, data_dir, PRICE_ROWS))
-    saved = save_job_table(judged, data_dir, "bar_quarantine_report", "judged_rows", ["reason"])
+    classified = classify_price_rows(read_table(spark, data_dir, PRICE_ROWS))
+    saved = save_job_table(classified, data_dir, "bar_quarantine_report", "classified_rows", ["reason"])
     return saved.groupBy("reason").agg(F.count(F.lit(1)).alias("row_count"))
 
 
