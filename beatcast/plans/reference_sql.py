@@ -688,9 +688,10 @@ watched AS (
 SELECT f.* FROM features f WHERE f.ticker IN (SELECT ticker FROM watched)
 """
 
-# Each ticker's bar with the greatest date.
+# Each ticker's bar with the greatest date (null close or volume kept).
 LATEST_BAR_SQL = f"""
 WITH bars AS ({BARS_SQL})
-SELECT ticker, max(date) AS date, arg_max(close, date) AS close, arg_max(volume, date) AS volume
-FROM bars GROUP BY ticker
+SELECT ticker, date, close, volume FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rn FROM bars
+) WHERE rn = 1
 """

@@ -2,10 +2,10 @@
 
 Per-ticker exports are written as one text file per ticker, in a folder named after the
 ticker (``<path>/ticker=<T>/part-*.txt``), header first and data lines in their defined
-order. The lines are rendered with column expressions, so writing is a Spark job like
-any other: the rows are hash-partitioned by ticker (one writer task per ticker, so one
-file per ticker) and sorted by line number inside each task. A ticker's file is bounded
-by its bars, i.e. by the trading days in the data span.
+order. The lines are rendered with column expressions; each ticker's lines are then
+gathered into one text value in line-number order (an explicit order that no later sort
+of the writer can disturb) and written as that ticker's file. A ticker's file is bounded
+by its bars, i.e. by the trading days in the data span, not by the size of the table.
 """
 
 from __future__ import annotations
@@ -57,14 +57,11 @@ def with_headers(lines: DataFrame, header: str) -> DataFrame:
 
 def write_ticker_files(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``(ticker, line_no, line)`` rows as one text file per ticker, in line order."""
-    (
-        lines.repartition("ticker")
-        .sortWithinPartitions("ticker", "line_no")
-        .select("ticker", "line")
-        .write.mode(mode)
-        .partitionBy("ticker")
-        .text(path)
+    ordered = F.array_sort(F.collect_list(F.struct("line_no", "line")))
+    files = lines.groupBy("ticker").agg(
+        F.array_join(F.transform(ordered, lambda x: x["line"]), "\n").alias("content")
     )
+    files.write.mode(mode).partitionBy("ticker").text(path)
 
 
 def read_ticker_files(spark: SparkSession, path: str) -> DataFrame:
