@@ -72,3 +72,13 @@ def test_quarantine_tables_are_written(spark, small_dir):
     payloads = spark.read.parquet(table_location(spark, small_dir, "release_ingest", "quarantine"))
     assert set(r.reason for r in prices.select("reason").distinct().collect()) <= {"bad_date", "out_of_range"}
     assert set(r.reason for r in payloads.select("reason").distinct().collect()) <= {"http_status", "not_json_array"}
+
+
+def test_quote_files_stay_in_date_order_at_larger_sizes(spark, data_root):
+    lines = export_jobs.quote_export(spark, os.path.join(data_root, "sf0.1")).toPandas()
+    for ticker, group in lines.groupby("ticker"):
+        group = group.sort_values("line_no")
+        assert list(group.line_no) == list(range(1, len(group) + 1))
+        assert group.line.iloc[0].startswith("ticker,date,")
+        dates = [line.split(",")[1] for line in group.line.iloc[1:]]
+        assert dates == sorted(dates), ticker
