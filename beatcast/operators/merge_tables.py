@@ -16,6 +16,12 @@ properties an incremental load needs without rewriting the whole table per batch
 Reading resolves keys with a hash exchange on the key and a top-1 per key that Spark
 applies partially before the exchange, so a key downloaded many times is reduced on
 the map side.
+
+``compact`` bounds the read cost as batches accumulate: it writes the resolved table as
+a numbered snapshot and then, as its commit record, the list of batch ids the snapshot
+covers. Readers use the newest committed snapshot plus the batches it does not cover; a
+compaction stopped before its record is written is ignored and simply redone. Batch ids
+must identify their rows: a covered batch merged again is not read again.
 """
 
 from __future__ import annotations
@@ -70,13 +76,56 @@ class MergeTable:
             .parquet(self.batches_path)
         )
 
-    def stored_rows(self) -> DataFrame:
-        """Every stored row of every merged batch."""
+    def _read(self, path: str, schema: str) -> DataFrame | None:
         try:
-            batches = self.spark.read.schema(f"{self.schema}, {BATCH} string").parquet(self.batches_path)
+            return self.spark.read.schema(schema).parquet(path)
         except AnalysisException:
+            return None
+
+    def _covers(self) -> DataFrame | None:
+        return self._read(f"{self.path}/snapshot_covers", f"{BATCH} string, snapshot int")
+
+    def latest_snapshot(self) -> int | None:
+        """Number of the newest committed snapshot, if any."""
+        covers = self._covers()
+        if covers is None:
+            return None
+        return covers.agg(F.max("snapshot")).first()[0]
+
+    def stored_rows(self) -> DataFrame:
+        """The newest committed snapshot plus every batch it does not cover."""
+        batches = self._read(self.batches_path, f"{self.schema}, {BATCH} string")
+        snap = self.latest_snapshot()
+        parts = []
+        if snap is not None:
+            parts.append(self.spark.read.schema(self.schema).parquet(f"{self.path}/snapshots/snapshot={snap}"))
+            if batches is not None:
+                covered = self._covers().where(F.col("snapshot") == snap).select(BATCH)
+                batches = batches.join(covered, BATCH, "left_anti")
+        if batches is not None:
+            parts.append(batches.drop(BATCH))
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return batches.drop(BATCH)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def compact(self) -> int:
+        """Write the resolved table as the next snapshot and commit it; returns its number."""
+        snap = (self.latest_snapshot() or 0) + 1
+        batches = self._read(self.batches_path, f"{self.schema}, {BATCH} string")
+        resolved = self.current()
+        resolved.sortWithinPartitions(*self.key).write.mode("overwrite").parquet(
+            f"{self.path}/snapshots/snapshot={snap}"
+        )
+        ids = batches.select(BATCH).distinct() if batches is not None else self.spark.createDataFrame([], f"{BATCH} string")
+        (
+            ids.withColumn("snapshot", F.lit(snap)).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot")
+            .parquet(f"{self.path}/snapshot_covers")
+        )
+        return snap
 
     def current(self, where: Column | None = None) -> DataFrame:
         """One row per key: the newest stored version.

@@ -83,3 +83,22 @@ def test_refresh_is_incremental_restartable_and_idempotent(spark, mid_dir, scrat
     assert mismatches(resumed, watched_features(spark, mid_dir), ["ticker", "yr", "qtr"]) == []
     again = refresh.refresh_features(spark, data, state)
     assert mismatches(again, watched_features(spark, mid_dir), ["ticker", "yr", "qtr"]) == []
+
+
+def test_compaction_keeps_the_table_and_later_merges(spark, mid_dir, scratch):
+    rows = read_table(spark, mid_dir, "price_rows").withColumn(BATCH, F.date_format("fetched_at", "yyyy-MM"))
+    ids = sorted(r[0] for r in rows.select(BATCH).distinct().collect())
+    path = os.path.join(scratch, "bars")
+    table = upsert_jobs.bar_table(spark, path)
+    half = len(ids) // 2
+    for i in ids[:half]:
+        upsert_jobs.merge_price_rows(spark, path, rows.where(F.col(BATCH) == i))
+    assert table.compact() == 1
+    for i in ids[half:]:
+        upsert_jobs.merge_price_rows(spark, path, rows.where(F.col(BATCH) == i))
+    expected = stages.bars(spark, mid_dir).toPandas()
+    got = table.current().drop("fetched_at", "fetch_id")
+    assert mismatches(got, expected, ["ticker", "date"]) == []
+    assert table.compact() == 2
+    got = table.current().drop("fetched_at", "fetch_id")
+    assert mismatches(got, expected, ["ticker", "date"]) == []
