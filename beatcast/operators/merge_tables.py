@@ -67,13 +67,37 @@ class MergeTable:
         )
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace everything stored with ``rows`` (which carry a ``batch_id`` column)."""
+        """Replace the table's content with ``rows`` (which carry a ``batch_id`` column).
+
+        The rows, resolved, become a new committed snapshot that covers every batch merged
+        so far, so nothing stored earlier is read again.
+        """
+        snap = (self.latest_snapshot() or 0) + 1
+        self._write_snapshot(self._resolve(rows.drop(BATCH)), snap)
+        batches = self._read(self.batches_path, f"{self.schema}, {BATCH} string")
+        self._commit(batches.select(BATCH).distinct() if batches is not None else None, snap)
+
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        w = Window.partitionBy(*self.key).orderBy(*self.newest_first)
+        return rows.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+
+    def _write_snapshot(self, rows: DataFrame, snap: int) -> None:
+        rows.sortWithinPartitions(*self.key).write.mode("overwrite").parquet(
+            f"{self.path}/snapshots/snapshot={snap}"
+        )
+
+    def _commit(self, ids: DataFrame | None, snap: int) -> None:
+        """Record which batches snapshot ``snap`` covers; this write makes it visible.
+
+        A row with a null batch id is always included, so a snapshot that covers no batch
+        is still recorded.
+        """
+        marker = self.spark.createDataFrame([(None,)], f"{BATCH} string")
+        ids = marker if ids is None else ids.unionByName(marker)
         (
-            rows.sortWithinPartitions(BATCH, *self.key)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(BATCH)
-            .parquet(self.batches_path)
+            ids.withColumn("snapshot", F.lit(snap)).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot")
+            .parquet(f"{self.path}/snapshot_covers")
         )
 
     def _read(self, path: str, schema: str) -> DataFrame | None:
@@ -111,20 +135,29 @@ class MergeTable:
             out = out.unionByName(p)
         return out
 
+    def uncovered_batches(self) -> int:
+        """Number of merged batches the newest snapshot does not cover."""
+        batches = self._read(self.batches_path, f"{self.schema}, {BATCH} string")
+        if batches is None:
+            return 0
+        ids = batches.select(BATCH).distinct()
+        snap = self.latest_snapshot()
+        if snap is not None:
+            ids = ids.join(self._covers().where(F.col("snapshot") == snap).select(BATCH), BATCH, "left_anti")
+        return ids.count()
+
+    def compact_if_needed(self, max_uncovered: int = 20) -> int | None:
+        """Compact once ``max_uncovered`` or more batches are not covered by a snapshot."""
+        if self.uncovered_batches() >= max_uncovered:
+            return self.compact()
+        return None
+
     def compact(self) -> int:
         """Write the resolved table as the next snapshot and commit it; returns its number."""
         snap = (self.latest_snapshot() or 0) + 1
         batches = self._read(self.batches_path, f"{self.schema}, {BATCH} string")
-        resolved = self.current()
-        resolved.sortWithinPartitions(*self.key).write.mode("overwrite").parquet(
-            f"{self.path}/snapshots/snapshot={snap}"
-        )
-        ids = batches.select(BATCH).distinct() if batches is not None else self.spark.createDataFrame([], f"{BATCH} string")
-        (
-            ids.withColumn("snapshot", F.lit(snap)).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot")
-            .parquet(f"{self.path}/snapshot_covers")
-        )
+        self._write_snapshot(self.current(), snap)
+        self._commit(batches.select(BATCH).distinct() if batches is not None else None, snap)
         return snap
 
     def current(self, where: Column | None = None) -> DataFrame:
@@ -134,13 +167,7 @@ class MergeTable:
         resolution, so it reaches the Parquet scan; stored files are sorted by key, so
         row-group statistics let the scan skip most of the table.
         """
-        w = Window.partitionBy(*self.key).orderBy(*self.newest_first)
         stored = self.stored_rows()
         if where is not None:
             stored = stored.where(where)
-        return (
-            stored
-            .withColumn("__rn", F.row_number().over(w))
-            .where(F.col("__rn") == 1)
-            .drop("__rn")
-        )
+        return self._resolve(stored)

@@ -175,6 +175,8 @@ def refresh_features(spark: SparkSession, data_dir: str, state_dir: str) -> Data
         write = (lambda table, rows: table.replace(rows)) if full else (lambda table, rows: table.merge(rows))
         write(price_store, price_batches(new_prices))
         write(release_store, release_batches(new_files))
+        price_store.compact_if_needed()
+        release_store.compact_if_needed()
         rejects = date_rejects(new_prices.drop(BATCH))
         keyed = with_bar_keys(rejects).select(
             *[F.col(c) for c in rejects.columns if c != "ticker"],

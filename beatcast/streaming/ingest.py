@@ -7,7 +7,9 @@ Landed tables are read as file streams. Every micro-batch is merged into a
   whenever it arrives, and a repeat is just another copy of the same version;
 * a micro-batch replayed after a failure rewrites its own folder with the same rows
   (the file source and the checkpoint give each batch id the same files again);
-* a restarted query continues from its checkpoint without lost or doubled rows.
+* a restarted query continues from its checkpoint without lost or doubled rows;
+* the merge tables compact themselves once 20 batches are not covered by a snapshot,
+  so reading the current table stays bounded as micro-batches accumulate.
 
 Queries run with ``availableNow`` triggers: each run processes everything that has
 landed, in bounded micro-batches, and stops; scheduling runs continuously keeps the
@@ -70,7 +72,7 @@ def stream_prices(spark: SparkSession, data_dir: str, table_path_: str, checkpoi
     as refreshing the features of the tickers it touched.
     """
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        merge_price_rows(spark, table_path_, with_batch_id(batch, epoch_id))
+        merge_price_rows(spark, table_path_, with_batch_id(batch, epoch_id)).compact_if_needed()
         if on_batch is not None:
             on_batch(batch)
 
@@ -81,7 +83,7 @@ def stream_releases(spark: SparkSession, data_dir: str, table_path_: str, checkp
                     on_batch: Callable[[DataFrame], None] | None = None) -> None:
     """Merge every landed release payload into the release table at ``table_path_``."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        merge_release_files(spark, table_path_, with_batch_id(batch, epoch_id))
+        merge_release_files(spark, table_path_, with_batch_id(batch, epoch_id)).compact_if_needed()
         if on_batch is not None:
             on_batch(batch)
 

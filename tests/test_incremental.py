@@ -102,3 +102,16 @@ def test_compaction_keeps_the_table_and_later_merges(spark, mid_dir, scratch):
     assert table.compact() == 2
     got = table.current().drop("fetched_at", "fetch_id")
     assert mismatches(got, expected, ["ticker", "date"]) == []
+
+
+def test_replace_hides_everything_stored_before(spark, mid_dir, scratch):
+    rows = read_table(spark, mid_dir, "price_rows").withColumn(BATCH, F.date_format("fetched_at", "yyyy-MM"))
+    path = os.path.join(scratch, "bars")
+    table = upsert_jobs.bar_table(spark, path)
+    # Rows of an invented ticker that a later full rebuild no longer contains.
+    stale = rows.limit(50).withColumn("ticker", F.lit("GONE")).withColumn(BATCH, F.lit("old"))
+    upsert_jobs.merge_price_rows(spark, path, stale)
+    table.compact()
+    table.replace(upsert_jobs.price_batches(rows.withColumn(BATCH, F.lit("full"))))
+    got = table.current().drop("fetched_at", "fetch_id")
+    assert mismatches(got, stages.bars(spark, mid_dir).toPandas(), ["ticker", "date"]) == []
