@@ -4,7 +4,8 @@
     python -m beatcast <job> <data_dir> [--master local[8]] [--show 20] [--out path]
 
 The data folder holds the landed tables as ``<data_dir>/<table>.parquet``. Without
-``--out`` the first rows are printed; with it the result is written as Parquet.
+``--out`` the first rows are printed; with it the result is written as Parquet to a
+folder that must not exist yet.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     result = jobs[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

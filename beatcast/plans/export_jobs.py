@@ -51,16 +51,22 @@ def labelled_bar_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_training_set(spark: SparkSession, data_dir: str, path: str | None = None,
+def training_set_location(spark: SparkSession, data_dir: str, name: str = "training_set") -> str:
+    """Folder of the named training set under the session's work folder."""
+    return table_location(spark, data_dir, "training_set_export", name)
+
+
+def export_training_set(spark: SparkSession, data_dir: str, name: str = "training_set",
                         mode: str = "overwrite") -> DataFrame:
     """Write the feature table as one headerless CSV training set without tickers.
 
-    ``mode='overwrite'`` (the default) replaces the data set; ``mode='append'`` adds this
-    run's lines after those already there. Returns the lines written by this run.
+    The set is kept under the session's work folder (``training_set_location``).
+    ``mode='overwrite'`` (the default) replaces it; ``mode='append'`` adds this run's
+    lines after those already there. Returns the lines written by this run.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
-    target = path or table_location(spark, data_dir, "training_set_export", "training_set")
+    target = training_set_location(spark, data_dir, name)
     run_lines = table_location(spark, data_dir, "training_set_export", f"runs/{uuid.uuid4().hex}")
     lines = save_table(csv_files.training_set_lines(stages.features(spark, data_dir)), run_lines)
     lines.coalesce(1).write.mode(mode).text(target)

@@ -129,12 +129,17 @@ def model_path(spark: SparkSession, data_dir: str, job: str, name: str) -> str:
 def train_named_model(spark: SparkSession, data_dir: str, name: str = "rf", path: str | None = None) -> DataFrame:
     """Train the named model on all examples, save it at ``path``, and predict with the reloaded copy.
 
-    ``path`` defaults to a folder under the session's work folder.
+    ``path`` defaults to a folder under the session's work folder, which is replaced on a
+    re-run; a caller's ``path`` must not exist yet and is never overwritten.
     """
     models.check_model_name(name)
     examples = stages.examples(spark, data_dir)
-    path = path or model_path(spark, data_dir, "model_train_by_name", name)
-    models.fit(name, examples).write().overwrite().save(path)
+    fitted = models.fit(name, examples)
+    if path is None:
+        path = model_path(spark, data_dir, "model_train_by_name", name)
+        fitted.write().overwrite().save(path)
+    else:
+        fitted.write().save(path)
     reloaded = PipelineModel.load(path)
     scored = models.predict(reloaded, models.with_label(examples))
     return scored.select("file_name", "line_no", "label", "prediction")

@@ -115,7 +115,10 @@ def write_landed_tables(
     training: str | None = None,
     symbols: str | None = None,
 ) -> None:
-    """Convert landed file folders into the tables of a data folder at ``out_dir``."""
+    """Convert landed file folders into the tables of a new data folder at ``out_dir``.
+
+    Existing tables are never replaced: writing to a table that already exists fails.
+    """
     readers = {
         "price_rows": (prices, read_price_csv_files),
         "release_files": (releases, read_release_json_files),
@@ -125,4 +128,4 @@ def write_landed_tables(
     }
     for table, (folder, reader) in readers.items():
         if folder:
-            reader(spark, folder).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{table}.parquet")
+            reader(spark, folder).write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{table}.parquet")

@@ -54,12 +54,12 @@ def test_release_files_are_newest_first_with_none(spark, small_dir):
         assert list(group.line.iloc[1:]) == expected
 
 
-def test_training_set_append_only_on_request(spark, small_dir, scratch):
-    target = os.path.join(scratch, "training_set")
-    first = export_jobs.export_training_set(spark, small_dir, target).count()
-    export_jobs.export_training_set(spark, small_dir, target, mode="append")
+def test_training_set_append_only_on_request(spark, small_dir):
+    target = export_jobs.training_set_location(spark, small_dir, "append_check")
+    first = export_jobs.export_training_set(spark, small_dir, "append_check").count()
+    export_jobs.export_training_set(spark, small_dir, "append_check", mode="append")
     assert spark.read.text(target).count() == 2 * first
-    export_jobs.export_training_set(spark, small_dir, target)
+    export_jobs.export_training_set(spark, small_dir, "append_check")
     assert spark.read.text(target).count() == first
 
 
