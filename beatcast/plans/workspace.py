@@ -74,7 +74,8 @@ def save_table(
     """Write ``df`` as Parquet at ``path`` and return the table read back."""
     writer = df.write.mode(mode).format("parquet")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Replace the whole table even where a session defaults to dynamic overwrite.
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     writer.save(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 

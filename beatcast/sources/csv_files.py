@@ -61,7 +61,7 @@ def write_ticker_files(lines: DataFrame, path: str, mode: str = "overwrite") ->
     files = lines.groupBy("ticker").agg(
         F.array_join(F.transform(ordered, lambda x: x["line"]), "\n").alias("content")
     )
-    files.write.mode(mode).partitionBy("ticker").text(path)
+    files.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("ticker").text(path)
 
 
 def read_ticker_files(spark: SparkSession, path: str) -> DataFrame:
