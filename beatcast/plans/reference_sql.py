@@ -695,3 +695,55 @@ SELECT ticker, date, close, volume FROM (
     SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rn FROM bars
 ) WHERE rn = 1
 """
+
+
+def _grid_sql(periods=(5, 10, 20, 50), lookback: int = 2000) -> str:
+    """Majority flags over SMA, EMA and momentum for each period (2,000-bar EMA lookback)."""
+    diffs = ",\n           ".join(
+        f"sum(pow({p - 1}.0 / {p + 1}.0, t.n - j.n) * CAST(t.close - j.close AS DOUBLE)) AS diff_{p}"
+        for p in periods
+    )
+    windows = ",\n           ".join(
+        f"sum(s.close) OVER (PARTITION BY s.ticker ORDER BY s.date ROWS BETWEEN {p - 1} PRECEDING AND CURRENT ROW)"
+        f" AS sum_{p}, s.close - lag(s.close, {p}) OVER (PARTITION BY s.ticker ORDER BY s.date) AS mom_{p}"
+        for p in periods
+    )
+    flags = ",\n           ".join(
+        f"CASE WHEN n >= {p} AND close * {p} > sum_{p} THEN 1 ELSE 0 END AS sma_{p}, "
+        f"CASE WHEN n >= {p - 1} AND diff_{p} > 0 THEN 1 ELSE 0 END AS ema_{p}, "
+        f"CASE WHEN mom_{p} IS NULL THEN NULL WHEN mom_{p} > 0 THEN 1 ELSE 0 END AS mom_{p}"
+        for p in periods
+    )
+    majorities = ",\n       ".join(
+        f"CAST(CASE WHEN 2 * sum({k}_{p}) > count({k}_{p}) THEN 1 ELSE 0 END AS INTEGER) AS {name}"
+        for p in periods
+        for k, name in (("sma", f"p_over_sma_{p}"), ("ema", f"p_over_ema_{p}"), ("mom", f"p_mom_{p}"))
+    )
+    return f"""
+WITH labelled_bars AS ({LABELLED_BARS_SQL}),
+series AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date) AS n FROM labelled_bars),
+ema_parts AS (
+    SELECT t.ticker, t.date,
+           {diffs}
+    FROM series t JOIN series j ON j.ticker = t.ticker AND j.n BETWEEN t.n - {lookback} AND t.n
+    GROUP BY t.ticker, t.date
+),
+signals AS (
+    SELECT s.*, e.* EXCLUDE (ticker, date),
+           {windows}
+    FROM series s JOIN ema_parts e USING (ticker, date)
+),
+flags AS (
+    SELECT ticker, fiscal_year, fiscal_quarter, beat,
+           {flags}
+    FROM signals
+)
+SELECT ticker, fiscal_year AS yr, fiscal_quarter AS qtr,
+       {majorities},
+       CAST(max(beat) AS INTEGER) AS target
+FROM flags GROUP BY ticker, fiscal_year, fiscal_quarter
+"""
+
+
+# Majority flags over the default grid of indicators and periods.
+FEATURE_GRID_SQL = _grid_sql()

@@ -47,6 +47,7 @@ CASES = [
     (report_jobs.price_volume_rise_days, sql.PRICE_VOLUME_RISE_SQL, ["ticker", "yr", "qtr"]),
     (report_jobs.obv_up_days, sql.OBV_UP_DAYS_SQL, ["ticker", "yr", "qtr"]),
     (report_jobs.custom_quarterly_feature, sql.FEATURES_WITH_UPPER_HALF_SQL, ["ticker", "yr", "qtr"]),
+    (report_jobs.generated_feature_grid, sql.FEATURE_GRID_SQL, ["ticker", "yr", "qtr"]),
     (export_jobs.quote_export, sql.QUOTE_LINES_SQL, ["ticker", "line_no"]),
     (export_jobs.quote_roundtrip, sql.BARS_SQL, ["ticker", "date"]),
     (export_jobs.feature_csv_export, sql.FEATURE_LINES_SQL, ["ticker", "line"]),
