@@ -30,9 +30,10 @@ def attach_next_release(
     release_columns: tuple[str, ...] = LABEL_COLUMNS,
 ) -> DataFrame:
     """Labelled bars: usable bars plus the columns of their next release."""
+    release_type = "struct<" + ",".join(f"{c}:{t}" for c, t in _types(labelled_releases, release_columns)) + ">"
     bar_side = usable_bars(bars).select(
         *BAR_COLUMNS,
-        F.lit(None).cast("struct<" + ",".join(f"{c}:{t}" for c, t in _types(labelled_releases, release_columns)) + ">").alias("__rel"),
+        F.lit(None).cast(release_type).alias("__rel"),
         F.lit(1).alias("__is_bar"),
     )
     rel_side = labelled_releases.where(
