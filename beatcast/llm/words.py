@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # A word: a run of characters other than space and the control characters 9 to 13.
 WORD = r"[^\x20\x09-\x0D]+"
 
+SPACES = r"[\x20\x09-\x0D]+"
+
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -22,6 +24,17 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def word_array(text: Column) -> Column:
+    """The words of a text in order; an empty array for a null text."""
+    inner = F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
+    return F.when(F.length(inner) > 0, F.split(inner, SPACES)).otherwise(F.array().cast("array<string>"))
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once per row, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = 4 << 20
 ) -> Iterator[pa.RecordBatch]:
