@@ -22,7 +22,7 @@ from beatcast.llm.words import mixed, span_hashes, text_slices, utf8, word_spans
 BITS = 20
 LONGEST = 2
 # Labelled documents that one model learns from, at most.
-TRAINING_DOCS = 8000
+TRAINING_DOCS = 4000
 
 
 def hashed_ngrams(texts: pa.Array, longest: int = LONGEST, bits: int = BITS) -> tuple[np.ndarray, np.ndarray]:
@@ -76,20 +76,25 @@ def frequencies(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct buckets of one text and their frequencies, scaled to length 1; the last is a constant."""
     at, counts = np.unique(buckets, return_counts=True)
     values = np.sqrt(counts)
-    return np.append(at, 1 << BITS), np.append(values / max(np.linalg.norm(values), 1), 1.0)
+    return np.append(at, 1 << BITS).astype(np.int32), np.append(values / max(np.linalg.norm(values), 1), 1.0)
 
 
-def train(texts: pa.Array, labels: np.ndarray, passes: int = 6, seed: int = 5) -> np.ndarray:
-    """Weights of all buckets and of the constant."""
-    model = Ftrl((1 << BITS) + 1)
-    rows, buckets = hashed_ngrams(texts)
-    order = np.argsort(rows, kind="stable")
-    own = np.split(buckets[order], np.cumsum(np.bincount(rows, minlength=len(labels)))[:-1]) if len(labels) else []
-    documents = [frequencies(x) for x in own]
+def train(sample: pa.Table, passes: int = 6, seed: int = 5) -> np.ndarray:
+    """Weights of all buckets and of the constant, from rows (text, label).
+
+    Texts are cut into n-grams slice by slice, and only their bucket frequencies are kept.
+    """
+    model, documents = Ftrl((1 << BITS) + 1), []
+    for batch in text_slices(sample.to_batches()):
+        rows, buckets = hashed_ngrams(batch.column("text"))
+        buckets = buckets[np.argsort(rows, kind="stable")]
+        ends = np.cumsum(np.bincount(rows, minlength=batch.num_rows))
+        labels = batch.column("label").to_pylist()
+        documents += [(*frequencies(own), label) for own, label in zip(np.split(buckets, ends[:-1]), labels)]
     rng = np.random.default_rng(seed)
     for _ in range(passes):
         for i in rng.permutation(len(documents)):
-            model.update(*documents[i], labels[i])
+            model.update(*documents[i])
     return model.weights()
 
 
@@ -105,8 +110,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int =
 
 
 def quality_weights(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS) -> np.ndarray:
-    sample = labelled_sample(docs, labels, "quality", most).toPandas().sort_values(["doc_id", "text"], ignore_index=True)
-    return train(pa.array(sample["text"], pa.string(), from_pandas=True), sample["label"].to_numpy(np.int64))
+    sample = labelled_sample(docs, labels, "quality", most).toArrow()
+    return train(sample.sort_by([("doc_id", "ascending"), ("text", "ascending")]))
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
