@@ -35,6 +35,12 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
+def text_column(batch: pa.RecordBatch, name: str) -> pa.Array:
+    """A column of a record batch, or a field of one: ``text`` or ``row.text``."""
+    head, *fields = name.split(".")
+    return pc.struct_field(batch.column(head), fields) if fields else batch.column(head)
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = 4 << 20
 ) -> Iterator[pa.RecordBatch]:
@@ -43,7 +49,7 @@ def text_slices(
     Bounds the memory of the numpy steps. A longer single text makes a piece of its own.
     """
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        sizes = pc.fill_null(pc.binary_length(text_column(batch, column)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)
         start = 0
         while start < batch.num_rows:
