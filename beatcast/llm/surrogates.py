@@ -42,7 +42,7 @@ PATTERNS = {
     "ip": rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\w]|\.\d)",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\w.+-])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\w-])",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "card": r"(?<![\w.-])[1-9]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{3,4}(?![\w-])",
+    "card": r"(?<![\w.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{3,4}(?![\w-])",
     "person": rf"\b(?P<title>{'|'.join(TITLES['f'] + TITLES['m'])})\b\.? (?P<name>{_NAME}(?:[ -]{_NAME}){{0,2}})",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))

@@ -71,9 +71,14 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[starts[0] : starts[-1]], starts - starts[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Byte positions at which words start and end, and each text's first word (plus the end)."""
-    inside = ~_SPACE[data]
+def word_spans(
+    data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte positions at which words start and end, and each text's first word (plus the end).
+
+    ``between`` marks the bytes that separate words.
+    """
+    inside = ~between[data]
     first = np.zeros(len(data) + 1, dtype=bool)
     first[offsets] = True
     starts = inside.copy()
