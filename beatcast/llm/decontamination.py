@@ -12,10 +12,10 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatcast.llm.tables import corpus_table, stored
+from beatcast.llm.tables import corpus_table, fits_broadcast, stored
 
 WINDOW_WORDS = 10
 # Between words: ASCII characters other than letters and digits.
@@ -47,8 +47,11 @@ def item_windows(items: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
 
 def document_words(docs: DataFrame) -> DataFrame:
     """Rows (doc_id, print, words, place, word): every word of every document with its place."""
-    words = docs.select("doc_id", text_print().alias("print"), benchmark_words(F.col("text")).alias("words"))
-    return words.select("doc_id", "print", "words", F.posexplode("words").alias("place", "word"))
+    return split_documents(docs).select("doc_id", "print", "words", F.posexplode("words").alias("place", "word"))
+
+
+def split_documents(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", text_print().alias("print"), benchmark_words(F.col("text")).alias("words"))
 
 
 def text_print() -> Column:
@@ -64,7 +67,10 @@ def window_prefixes(docs: DataFrame, windows: DataFrame) -> DataFrame:
     distinct = windows.select("window").distinct()
     parts = distinct.select("window", F.posexplode("window").alias("offset", "word"))
     vocabulary = stored(parts.select("word").distinct(), "benchmark-words")
-    counts = document_words(docs).select("word").join(vocabulary, "word").groupBy("word").agg(F.count("*").alias("n"))
+    words = document_words(docs).select("word")
+    if fits_broadcast(vocabulary, "word"):
+        words = words.join(F.broadcast(vocabulary), "word")
+    counts = words.groupBy("word").agg(F.count("*").alias("n"))
     ranked = parts.join(counts, "word", "left").withColumn("n", F.coalesce("n", F.lit(0)))
     rarest = ranked.groupBy("window").agg(F.min(F.struct("n", "word", "offset")).alias("first"))
     # A window with a word that no document holds cannot occur.
@@ -72,12 +78,23 @@ def window_prefixes(docs: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def window_occurrences(docs: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Rows (doc_id, print, start, window): every place where a window occurs in a document."""
-    start = F.col("place") - F.col("offset")
-    found = document_words(docs).join(prefixes.withColumnRenamed("word", "prefix"), F.col("word") == F.col("prefix"))
-    fits = (start >= 0) & (start + F.size("window") <= F.size("words"))
-    equal = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("window")) == F.col("window")
-    return found.where(fits & F.when(fits, equal)).select("doc_id", "print", start.alias("start"), "window")
+    """Rows (doc_id, print, start, window): every place where a window occurs in a document.
+
+    Where the windows fit on every executor, a document's words are at hand when they are
+    compared. Otherwise the candidates are found without them and meet the document again.
+    """
+    start = (F.col("place") - F.col("offset")).alias("start")
+    fits = (F.col("start") >= 0) & (F.col("start") + F.size("window") <= F.col("n_words"))
+    equal = F.slice("words", F.greatest("start", F.lit(0)) + 1, F.size("window")) == F.col("window")
+    prefixes = prefixes.withColumnRenamed("word", "prefix")
+    places = document_words(docs).withColumn("n_words", F.size("words"))
+    if fits_broadcast(prefixes, "window"):
+        met = places.join(F.broadcast(prefixes), F.col("word") == F.col("prefix"))
+        return met.select("*", start).where(fits & equal).select("doc_id", "print", "start", "window")
+    met = places.drop("words").join(prefixes, F.col("word") == F.col("prefix")).select("*", start).where(fits)
+    candidates = met.select(F.struct("doc_id", "print").alias("owner"), "start", "window")
+    same = F.col("doc_id").eqNullSafe(F.col("owner.doc_id")) & (F.col("print") == F.col("owner.print"))
+    return candidates.join(split_documents(docs), same).where(equal).select("doc_id", "print", "start", "window")
 
 
 def hit_words(spans: Column) -> Column:

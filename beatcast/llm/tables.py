@@ -5,10 +5,16 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatcast.plans.workspace import work_root
 
 
+# The most that a table sent to every executor may hold.
+BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 32 << 20
+
+
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` (documents, labels, benchmark, pages) of a data folder."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -28,3 +34,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def fits_broadcast(table: DataFrame, text: str) -> bool:
+    """Whether a stored table is small enough to send to every executor.
+
+    ``text`` names its column of strings, or of arrays of strings, that takes the room.
+    """
+    rows, size = table.agg(F.count("*"), F.sum(F.octet_length(F.concat_ws("", text)))).first()
+    return rows <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES
