@@ -103,16 +103,21 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span, the same wherever the span stands."""
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of ``values`` (64-bit), the same wherever the run stands."""
     if not len(starts):
         return np.zeros(0, dtype=np.uint64)
-    powers = np.full(len(data) + 1, _BASE, dtype=np.uint64)
+    powers = np.full(len(values) + 1, _BASE, dtype=np.uint64)
     powers[0] = 1
     np.multiply.accumulate(powers, out=powers)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers[:-1], out=sums[1:])
-    back = np.full(len(data) + 1, _INVERSE, dtype=np.uint64)
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * powers[:-1], out=sums[1:])
+    back = np.full(len(values) + 1, _INVERSE, dtype=np.uint64)
     back[0] = 1
     np.multiply.accumulate(back, out=back)
     return mixed((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span."""
+    return run_hashes(_BYTE_VALUES[data], starts, ends)
