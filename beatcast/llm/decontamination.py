@@ -110,6 +110,26 @@ def hit_words(spans: Column) -> Column:
     )
 
 
+def contamination_marks(docs: DataFrame, items: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
+    """Rows (marked, n_hit, item_ids) for the documents that hold a window of an item.
+
+    ``marked`` has their doc_id and the print of their text.
+    """
+    windows = stored(item_windows(items, length), "benchmark-windows")
+    prefixes = stored(window_prefixes(docs, windows), "benchmark-prefixes")
+    places = window_occurrences(docs, prefixes).distinct()
+    found = stored(places.select(F.struct("doc_id", "print").alias("marked"), "start", "window"), "benchmark-hits")
+    spans = found.select("marked", F.struct("start", (F.col("start") + F.size("window")).alias("stop")).alias("span")).distinct()
+    hits = spans.groupBy("marked").agg(hit_words(F.collect_list("span")).alias("n_hit"))
+    named = found.select("marked", "window").distinct().join(windows, "window").select("marked", F.col("item_id").cast("string")).distinct()
+    listed = named.groupBy("marked").agg(F.array_sort(F.collect_list("item_id")).alias("item_ids"))
+    return stored(hits.join(listed, "marked", "left"), "contaminated-documents")
+
+
+def is_marked(doc_id: Column, text: Column) -> Column:
+    return doc_id.eqNullSafe(F.col("marked.doc_id")) & (F.xxhash64(text) == F.col("marked.print"))
+
+
 def find_contamination(docs: DataFrame, items: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     """Rows (doc_id, n_words, n_hit, item_ids), one per document.
 
@@ -118,26 +138,24 @@ def find_contamination(docs: DataFrame, items: DataFrame, length: int = WINDOW_W
     Repeated rows get the same figures each; repeated items count once. Without
     items, or in an empty table, nothing is hit.
     """
-    windows = stored(item_windows(items, length), "benchmark-windows")
-    prefixes = stored(window_prefixes(docs, windows), "benchmark-prefixes")
-    found = stored(window_occurrences(docs, prefixes).distinct(), "benchmark-hits")
-    owner = ["doc_id", "print"]
-    spans = found.select(*owner, F.struct("start", (F.col("start") + F.size("window")).alias("stop")).alias("span")).distinct()
-    hits = spans.groupBy(*owner).agg(hit_words(F.collect_list("span")).alias("n_hit"))
-    named = found.select(*owner, "window").distinct().join(windows, "window").select(*owner, F.col("item_id").cast("string")).distinct()
-    listed = named.groupBy(*owner).agg(F.array_sort(F.collect_list("item_id")).alias("item_ids"))
-    marks = hits.join(listed, [hits[c].eqNullSafe(listed[c]) for c in owner], "left").select(hits["*"], "item_ids")
-    marks = stored(marks.select(F.struct("doc_id", "print").alias("marked"), "n_hit", "item_ids"), "contaminated-documents")
-    sizes = docs.select("doc_id", text_print().alias("print"), F.regexp_count("text", F.lit(WORD)).alias("n_words"))
-    same = F.col("doc_id").eqNullSafe(F.col("marked.doc_id")) & (F.col("print") == F.col("marked.print"))
-    return sizes.join(marks, same, "left").select(
+    joined = docs.select("doc_id", "text").join(
+        contamination_marks(docs, items, length), is_marked(F.col("doc_id"), F.col("text")), "left"
+    )
+    return joined.select(
         "doc_id",
-        F.coalesce("n_words", F.lit(0)).cast("long").alias("n_words"),
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"),
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
     )
 
 
+def without_contaminated(docs: DataFrame, items: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
+    """The documents in which no window of an item occurs, with their columns unchanged."""
+    marks = contamination_marks(docs, items, length)
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.join(marks, is_marked(F.col("row.doc_id"), F.col("row.text")), "left_anti").select("row.*")
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document belong to benchmark passages, and of which items."""
     found = find_contamination(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark"))

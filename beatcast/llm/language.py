@@ -16,9 +16,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from beatcast.llm.tables import corpus_table
-from beatcast.llm.words import text_slices, utf8
+from beatcast.llm.words import text_column, text_slices, utf8
 
 DIMENSIONS = 1024
 # Letters share this many vectors; 0 stands for everything between words.
@@ -118,8 +119,8 @@ def identify_language(docs: DataFrame, languages: list[str], prototypes: np.ndar
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         profiler = Profiler(prototypes.shape[1] if languages else DIMENSIONS)
-        for batch in text_slices(batches):
-            rows, grams, has_letter = profiler.trigrams(batch.column("text"))
+        for batch in text_slices(batches, "row.text"):
+            rows, grams, has_letter = profiler.trigrams(text_column(batch, "row.text"))
             best, score = np.zeros(len(has_letter), np.int64), np.zeros(len(has_letter))
             if languages:
                 vectors = profiler.vectors(rows, grams, len(has_letter))
@@ -129,10 +130,21 @@ def identify_language(docs: DataFrame, languages: list[str], prototypes: np.ndar
             named = has_letter & bool(languages)
             lang = pa.array(np.array([*languages, UNDETERMINED], object)[np.where(named, best, -1)], pa.string())
             score = pa.array(np.where(named, np.clip(score, 0, 1), 0).astype(np.float64))
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], lang, score], [*batch.schema.names[1:], "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), lang, score], ["row", "lang_pred", "score"])
+
+    given = docs.select(F.struct("*").alias("row"))
+    return given.mapInArrow(
+        predict, StructType([*given.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    )
+
 
-    given = docs.select(F.struct("*").alias("row")).select(F.col("row.text").alias("text"), "row")
-    return given.mapInArrow(predict, given.drop("text").schema.add("lang_pred", "string").add("score", "double"))
+def with_language(docs: DataFrame) -> DataFrame:
+    """Documents in a language of their own labels; those without a letter go.
+
+    Columns and rows are otherwise unchanged.
+    """
+    found = identify_language(docs, *language_prototypes(docs))
+    return found.where(F.col("lang_pred") != UNDETERMINED).select("row.*")
 
 
 def held_out(doc_id: Column) -> Column:

@@ -204,6 +204,22 @@ def near_duplicate_groups(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataF
     return prints.join(stored(named, "fingerprint-groups"), F.col("bits") == F.col("own_bits")).drop("own_bits")
 
 
+def without_near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
+    """One document of each near-duplicate group, that with the smallest doc_id.
+
+    Of repeated rows one stays. Documents without a doc_id belong to no group and stay.
+    """
+    groups = near_duplicate_groups(docs, length)
+    smallest = stored(groups.select(F.col("component_id").alias("kept")).distinct(), "kept-documents")
+    rows = docs.select(F.struct("*").alias("row"))
+    kept = (
+        rows.join(smallest, F.col("row.doc_id") == F.col("kept"), "left_semi")
+        .withColumns({"doc_id": F.col("row.doc_id"), "print": F.xxhash64("row.text")})
+        .dropDuplicates(["doc_id", "print"])
+    )
+    return kept.select("row.*").unionByName(rows.where("row.doc_id IS NULL").select("row.*"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the near-duplicate group it belongs to."""
     groups = near_duplicate_groups(corpus_table(spark, data_dir, "documents"))
