@@ -52,8 +52,8 @@ def nan_to_null(c: str | Column) -> Column:
 
 
 def to_cents(c: str | Column) -> Column:
-    """Round a double half-up to two decimals as DECIMAL(18,2)."""
-    return col_of(c).cast("decimal(18,2)")
+    """Round a double half-up to two decimals as DECIMAL(18,2); null where it does not fit."""
+    return col_of(c).try_cast("decimal(18,2)")
 
 
 def flag(condition: Column) -> Column:

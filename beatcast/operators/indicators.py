@@ -15,8 +15,9 @@ ticker exchange of the as-of join.
 Signals compare exactly: the SMA test is ``close * n > sum(last n closes)`` in decimals,
 and the EMA test is ``sum_(i>=1) d**i * (close_t - close_(t-i)) > 0``, evaluated through
 the recurrence ``S_t = d * (S_(t-1) + (close_t - close_(t-1)) * (1 + W_(t-1)))`` with
-``W_t = sum_(i=1..t) d**i``. A flat series therefore gives exactly 0 and never a signal
-from rounding noise.
+``W_t = sum_(i=1..t) d**i``. While the close does not move the sum only shrinks, so its
+sign is that of the last bar on which the close moved, however long ago; a series that
+never moved gives exactly 0.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from beatcast import settings
 from beatcast.functions.series import ema_decay, geometric_weight_total, with_decayed_sums
 
 BAR_INDEX = "bar_index"
+SMALLEST_SUM = 1e-9
 
 
 def series_window(partition: tuple[str, ...] = ("ticker",)):
@@ -63,7 +65,8 @@ def with_ema(
     """Add the EMA value and/or the exact above-EMA signal sum for one period.
 
     Needs ``bar_index``. The value is null on the first ``period - 2`` bars; the signal
-    sum is defined on every bar (callers apply their own warm-up).
+    sum, as of the last bar on which the close moved, is defined on every bar (callers
+    apply their own warm-up).
     """
     return with_emas(df, {period: (value_col, signal_col)}, partition)
 
@@ -81,6 +84,7 @@ def with_emas(
     step = F.coalesce(
         (F.col("close") - F.lag("close", 1).over(series_window(partition))).cast("double"), F.lit(0.0)
     )
+    df = df.withColumn("__step", step)
     specs: dict[str, tuple[Column, float]] = {}
     for period, (value_col, signal_col) in outputs.items():
         d = ema_decay(period)
@@ -88,7 +92,7 @@ def with_emas(
             specs[f"__ema_num_{period}"] = (F.col("close"), d)
         if signal_col:
             # 1 + W_(t-1) where t = bar_index - 1 counts earlier bars.
-            specs[f"__ema_sig_{period}"] = (step * geometric_weight_total(d, n - 1), d)
+            specs[f"__ema_sig_{period}"] = (F.col("__step") * geometric_weight_total(d, n - 1), d)
     out = with_decayed_sums(df, specs, list(partition), BAR_INDEX)
     for period, (value_col, signal_col) in outputs.items():
         d = ema_decay(period)
@@ -98,8 +102,13 @@ def with_emas(
                 value_col, F.when(n >= period - 1, F.col(f"__ema_num_{period}") / den)
             ).drop(f"__ema_num_{period}")
         if signal_col:
-            out = out.withColumn(signal_col, F.col(f"__ema_sig_{period}") * F.lit(d)).drop(f"__ema_sig_{period}")
-    return out
+            so_far = series_window(partition).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            total = F.col(f"__ema_sig_{period}") * F.lit(d)
+            # A true sum of zero differs from it by rounding alone.
+            moved = F.when(F.col("__step") != 0, F.when(F.abs(total) < SMALLEST_SUM, 0.0).otherwise(total))
+            out = out.withColumn(signal_col, F.coalesce(F.last(moved, ignorenulls=True).over(so_far), F.lit(0.0)))
+            out = out.drop(f"__ema_sig_{period}")
+    return out.drop("__step")
 
 
 def daily_indicators(

@@ -1,15 +1,15 @@
-"""Keyed tables maintained by merging batches of new downloads.
-
-A merge table stores every merged batch in its own partition folder
-(``<path>/batches/batch_id=<id>``) and resolves the current version of each key when it
-is read: among all stored rows of a key, the newest download wins. This gives the
-properties an incremental load needs without rewriting the whole table per batch:
-
-* a merge writes only its own batch (dynamic partition overwrite), so its cost grows with
-  the batch, not with the table;
-* merging the same batch again replaces its folder with identical rows: no change;
-* batches can be merged in any order, and a merge stopped half-way leaves no committed
-  files (Spark's commit protocol), so repeating it after a restart is safe;
+"""Keyed tables maintained by merging deliveries of new downloads.
+
+A merge table stores every delivery in a partition folder of its own
+(``<path>/batches/batch_id=<new id>``) and resolves the current version of each key when
+it is read: among all stored rows of a key, the newest download wins. This gives the
+properties an incremental load needs without rewriting the whole table per delivery:
+
+* a merge only adds its own rows, so its cost grows with the delivery, not with the
+  table, and no delivery can replace or hide another;
+* merging a delivery again adds equal versions of its keys, which change nothing;
+* deliveries can be merged in any order, and one that stopped half-way is simply merged
+  again;
 * the newest-wins resolution is associative and commutative, so the table after any
   sequence of merges equals a single ingest over all the rows.
 
@@ -17,15 +17,15 @@ Reading resolves keys with a hash exchange on the key and a top-1 per key that S
 applies partially before the exchange, so a key downloaded many times is reduced on
 the map side.
 
-``compact`` bounds the read cost as batches accumulate: it writes the resolved table as
-a numbered snapshot and then, as its commit record, the list of batch ids the snapshot
-covers. Readers use the newest committed snapshot plus the batches it does not cover; a
-compaction stopped before its record is written is ignored and simply redone. Batch ids
-must identify their rows: a covered batch merged again is not read again.
+``compact`` bounds the read cost as deliveries accumulate: it writes the resolved table as
+a numbered snapshot and then, as its commit record, the ids of the deliveries the snapshot
+was made from. Readers use the newest committed snapshot plus the deliveries it does not
+cover; a compaction stopped before its record is written is ignored and simply redone.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -57,25 +57,29 @@ class MergeTable:
         return f"{self.path}/batches"
 
     def merge(self, rows: DataFrame) -> None:
-        """Merge rows carrying a ``batch_id`` column; each batch replaces its own folder."""
+        """Add the rows of one delivery."""
         (
-            rows.sortWithinPartitions(BATCH, *self.key)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            rows.withColumn(BATCH, F.lit(uuid.uuid4().hex))
+            .sortWithinPartitions(*self.key)
+            .write.mode("append")
             .partitionBy(BATCH)
             .parquet(self.batches_path)
         )
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the table's content with ``rows`` (which carry a ``batch_id`` column).
+        """Replace the table's content with ``rows``.
 
-        The rows, resolved, become a new committed snapshot that covers every batch merged
-        so far, so nothing stored earlier is read again.
+        The rows, resolved, become a new committed snapshot that covers every delivery
+        merged so far, so nothing stored earlier is read again.
         """
-        snap = (self.latest_snapshot() or 0) + 1
-        self._write_snapshot(self._resolve(rows.drop(BATCH)), snap)
+        snap, ids = (self.latest_snapshot() or 0) + 1, self._batch_ids()
+        self._write_snapshot(self._resolve(rows), snap)
+        self._commit(ids, snap)
+
+    def _batch_ids(self) -> list[str]:
+        """Ids of all deliveries merged so far."""
         batches = self._read(self.batches_path, f"{self.schema}, {BATCH} string")
-        self._commit(batches.select(BATCH).distinct() if batches is not None else None, snap)
+        return [] if batches is None else [r[0] for r in batches.select(BATCH).distinct().collect()]
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         w = Window.partitionBy(*self.key).orderBy(*self.newest_first)
@@ -86,16 +90,15 @@ class MergeTable:
             f"{self.path}/snapshots/snapshot={snap}"
         )
 
-    def _commit(self, ids: DataFrame | None, snap: int) -> None:
-        """Record which batches snapshot ``snap`` covers; this write makes it visible.
+    def _commit(self, ids: list[str], snap: int) -> None:
+        """Record which deliveries snapshot ``snap`` covers; this write makes it visible.
 
-        A row with a null batch id is always included, so a snapshot that covers no batch
+        A row with a null id is always included, so a snapshot that covers no delivery
         is still recorded.
         """
-        marker = self.spark.createDataFrame([(None,)], f"{BATCH} string")
-        ids = marker if ids is None else ids.unionByName(marker)
+        covered = self.spark.createDataFrame([(None,), *[(i,) for i in ids]], f"{BATCH} string")
         (
-            ids.withColumn("snapshot", F.lit(snap)).write.mode("overwrite")
+            covered.withColumn("snapshot", F.lit(snap)).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot")
             .parquet(f"{self.path}/snapshot_covers")
         )
@@ -116,9 +119,14 @@ class MergeTable:
             return None
         return covers.agg(F.max("snapshot")).first()[0]
 
-    def stored_rows(self) -> DataFrame:
-        """The newest committed snapshot plus every batch it does not cover."""
+    def stored_rows(self, ids: list[str] | None = None) -> DataFrame:
+        """The newest committed snapshot plus the deliveries it does not cover.
+
+        With ``ids``, deliveries merged since those were listed are left out.
+        """
         batches = self._read(self.batches_path, f"{self.schema}, {BATCH} string")
+        if batches is not None and ids is not None:
+            batches = batches.where(F.col(BATCH).isin(ids))
         snap = self.latest_snapshot()
         parts = []
         if snap is not None:
@@ -136,7 +144,7 @@ class MergeTable:
         return out
 
     def uncovered_batches(self) -> int:
-        """Number of merged batches the newest snapshot does not cover."""
+        """Number of deliveries the newest snapshot does not cover."""
         batches = self._read(self.batches_path, f"{self.schema}, {BATCH} string")
         if batches is None:
             return 0
@@ -147,17 +155,16 @@ class MergeTable:
         return ids.count()
 
     def compact_if_needed(self, max_uncovered: int = 20) -> int | None:
-        """Compact once ``max_uncovered`` or more batches are not covered by a snapshot."""
+        """Compact once ``max_uncovered`` or more deliveries are not covered by a snapshot."""
         if self.uncovered_batches() >= max_uncovered:
             return self.compact()
         return None
 
     def compact(self) -> int:
         """Write the resolved table as the next snapshot and commit it; returns its number."""
-        snap = (self.latest_snapshot() or 0) + 1
-        batches = self._read(self.batches_path, f"{self.schema}, {BATCH} string")
-        self._write_snapshot(self.current(), snap)
-        self._commit(batches.select(BATCH).distinct() if batches is not None else None, snap)
+        snap, ids = (self.latest_snapshot() or 0) + 1, self._batch_ids()
+        self._write_snapshot(self._resolve(self.stored_rows(ids)), snap)
+        self._commit(ids, snap)
         return snap
 
     def current(self, where: Column | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ data happens to be partitioned: the same seed gives the same split on any cluste
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
@@ -20,7 +20,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatcast import settings
@@ -110,3 +110,19 @@ def predict(model: PipelineModel, rows: DataFrame, suffix: str = "") -> DataFram
     """Rows plus ``prediction<suffix>``; intermediate model columns are dropped."""
     out = model.transform(rows)
     return out.drop("features", f"raw{suffix}", f"probability{suffix}")
+
+
+def saved_model(spark: SparkSession, path: str) -> PipelineModel | None:
+    """The model saved at ``path``, or None if there is none."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/metadata/_SUCCESS")
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return PipelineModel.load(path) if store.exists(folder) else None
+
+
+def saved_or_fitted(name: str, path: str, examples: Callable[[], DataFrame]) -> PipelineModel:
+    """The model saved at ``path``; if there is none, a new one is fitted and saved there."""
+    model = saved_model(SparkSession.active(), path)
+    if model is None:
+        fit(name, examples()).write().overwrite().save(path)
+        model = PipelineModel.load(path)
+    return model

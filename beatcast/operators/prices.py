@@ -21,7 +21,7 @@ identifies one row.)
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatcast import settings
@@ -63,10 +63,6 @@ def adjusted_prices(df: DataFrame) -> DataFrame:
     return out
 
 
-def latest_download_order() -> list[Column]:
-    return [F.col("fetched_at").desc(), F.col("fetch_id").desc()]
-
-
 def download_key() -> Column:
     """Download recency: later ``fetched_at`` first, then the larger ``fetch_id``."""
     return F.struct(F.col("fetched_at"), F.col("fetch_id"))
@@ -77,20 +73,18 @@ def ingest_prices(
     start: str = settings.PRICE_SPAN_START,
     end: str = settings.PRICE_SPAN_END,
     keep_download: bool = False,
-    extra_keys: tuple[str, ...] = (),
 ) -> DataFrame:
     """One adjusted bar per ``(ticker, date)`` from raw price rows.
 
     With ``keep_download`` the winning row's ``fetched_at`` and ``fetch_id`` are kept,
     which is what an incremental merge needs to decide later replacements.
-    ``extra_keys`` (such as a batch id) are added to the grouping and the output.
     """
     keyed = with_bar_keys(price_rows).where(F.col("bar_date").isNotNull() & in_span(F.col("bar_date"), start, end))
     carried = ["open", "high", "low", "close", "volume", "adj_close"]
     latest = (
-        keyed.groupBy(*extra_keys, "bar_ticker", "bar_date")
+        keyed.groupBy("bar_ticker", "bar_date")
         .agg(*[F.max_by(c, download_key()).alias(c) for c in carried], F.max(download_key()).alias("__w"))
-        .select(*extra_keys, "bar_ticker", "bar_date", *carried, "__w.*")
+        .select("bar_ticker", "bar_date", *carried, "__w.*")
     )
     bars = adjusted_prices(latest).select(
         F.col("bar_ticker").alias("ticker"),
@@ -98,7 +92,6 @@ def ingest_prices(
         *PRICE_COLUMNS,
         F.col("volume").cast("bigint").alias("volume"),
         *([F.col("fetched_at"), F.col("fetch_id")] if keep_download else []),
-        *extra_keys,
     )
     return bars
 
@@ -123,38 +116,32 @@ def classify_price_rows(
     row of the same ticker-day wins; ``unusable``: the winning bar has a null price or
     volume after adjustment; ``kept``: the winning, usable bar.
 
-    One exchange on ``(ticker, date)``: within a key, rows are sorted by download
-    recency and then by every raw column, so identical rows are adjacent and a repeat is
-    a row equal to its predecessor.
+    Identical rows are counted first, with partial counts before the exchange, and the
+    winner of a ticker-day is found by an aggregation and joined back, so no task needs to
+    hold all rows of a ticker-day, however often it is downloaded.
     """
     keyed = with_bar_keys(price_rows)
     dated = keyed.where(F.col("bar_date").isNotNull() & in_span(F.col("bar_date"), start, end))
-    order = latest_download_order() + [F.col(c).asc_nulls_first() for c in RAW_COLUMNS]
-    w = Window.partitionBy("bar_ticker", "bar_date").orderBy(*order)
-    same_as_prev = F.lit(True)
-    for c in RAW_COLUMNS:
-        same_as_prev = same_as_prev & F.col(c).eqNullSafe(F.lag(c, 1).over(w))
-    ranked = dated.withColumn("__rn", F.row_number().over(w)).withColumn(
-        "__repeat", F.coalesce(same_as_prev, F.lit(False))
+    distinct = dated.groupBy(*RAW_COLUMNS, "bar_ticker", "bar_date").agg(F.count(F.lit(1)).cast("int").alias("__copies"))
+    row = F.struct(*RAW_COLUMNS)
+    winners = dated.groupBy(F.col("bar_ticker").alias("__ticker"), F.col("bar_date").alias("__date")).agg(
+        F.max(F.struct(download_key().alias("download"), row.alias("row")))["row"].alias("__winner")
     )
+    ranked = distinct.join(winners, (F.col("bar_ticker") == F.col("__ticker")) & (F.col("bar_date") == F.col("__date")))
     adjusted = adjusted_prices(ranked.select(
-        *RAW_COLUMNS, "bar_ticker", "bar_date", "__rn", "__repeat",
+        *RAW_COLUMNS, "bar_ticker", "bar_date", "__copies", row.eqNullSafe(F.col("__winner")).alias("__wins"),
         *[F.col(p).alias(f"raw_{p}") for p in PRICE_COLUMNS],
     ))
     usable = F.lit(True)
     for c in PRICE_COLUMNS + ("volume",):
         usable = usable & F.col(c).isNotNull()
-    reason = (
-        F.when(F.col("__repeat"), "repeat")
-        .when(F.col("__rn") > 1, "superseded")
-        .when(~usable, "unusable")
-        .otherwise("kept")
-    )
+    reason = F.when(~F.col("__wins"), "superseded").when(~usable, "unusable").otherwise("kept")
+    repeats = F.array_repeat(F.lit("repeat"), F.col("__copies") - 1)
     classified = adjusted.select(
         "fetch_id", F.col("ticker"), "trade_date",
         *[F.col(f"raw_{p}").alias(p) for p in PRICE_COLUMNS],
         "volume", "adj_close", "fetched_at", "bar_ticker", "bar_date",
-        reason.alias("reason"),
+        F.explode(F.concat(F.array(reason), repeats)).alias("reason"),
     )
     dropped = keyed.where(F.col("bar_date").isNull() | ~in_span(F.col("bar_date"), start, end)).select(
         *RAW_COLUMNS, "bar_ticker", "bar_date",

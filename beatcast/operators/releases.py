@@ -27,8 +27,8 @@ ESTIMATE_COLUMNS = ("eps", "wallstreet_estimates", "estimize_estimates")
 
 # Fields of one release object that the jobs use; other fields are ignored.
 RELEASE_OBJECT = (
-    "array<struct<release_date:string, eps:double, wallstreet_eps_estimate:double, "
-    "consensus_eps_estimate:double, fiscal_year:int, fiscal_quarter:int>>"
+    "release_date string, eps double, wallstreet_eps_estimate double, "
+    "consensus_eps_estimate double, fiscal_year int, fiscal_quarter int"
 )
 
 
@@ -46,20 +46,20 @@ def release_file_status(release_files: DataFrame) -> DataFrame:
 def rejected_release_files(release_files: DataFrame) -> DataFrame:
     """Quarantined release files with their reason."""
     return release_file_status(release_files).where(F.col("reject_reason").isNotNull()).select(
-        "file_path", "fetched_at", "http_status", F.col("reject_reason").alias("reason")
+        "file_path", "ticker", "fetched_at", "http_status", F.col("reject_reason").alias("reason")
     )
 
 
-def release_elements(release_files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def release_elements(release_files: DataFrame) -> DataFrame:
     """Every usable release element of every accepted file, with its file's download keys.
 
-    ``carry`` names further file columns (such as a batch id) kept on every element.
+    Elements are parsed one by one, so one that is not a release costs only itself.
     """
     accepted = release_file_status(release_files).where(F.col("reject_reason").isNull())
     parsed = accepted.select(
-        "ticker", "file_path", "fetched_at", *carry,
-        F.posexplode(F.from_json("payload", RELEASE_OBJECT)).alias("pos", "r"),
-    )
+        "ticker", "file_path", "fetched_at",
+        F.posexplode(F.from_json("payload", "array<string>")).alias("pos", "element"),
+    ).withColumn("r", F.from_json("element", RELEASE_OBJECT))
     return parsed.where(
         F.col("r").isNotNull()
         & F.col("r.release_date").isNotNull()
@@ -73,7 +73,7 @@ def release_elements(release_files: DataFrame, carry: tuple[str, ...] = ()) -> D
         F.col("r.consensus_eps_estimate").alias("estimize_estimates"),
         F.col("r.fiscal_year").alias("fiscal_year"),
         F.col("r.fiscal_quarter").alias("fiscal_quarter"),
-        "file_path", "fetched_at", "pos", *carry,
+        "file_path", "fetched_at", "pos",
     )
 
 

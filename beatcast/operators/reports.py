@@ -143,10 +143,11 @@ def stage_counts(stages: Mapping[str, DataFrame], key: str = "ticker") -> DataFr
 def download_overlap(price_rows: DataFrame) -> DataFrame:
     """Ticker-days delivered by two or more downloads, and whether they disagree."""
     keyed = with_bar_keys(price_rows).where(F.col("bar_date").isNotNull() & in_span(F.col("bar_date")))
+    # Distinct counts group by the counted value first, so no buffer holds a key's downloads.
     grouped = keyed.groupBy("bar_ticker", "bar_date").agg(
-        F.size(F.collect_set("fetch_id")).cast("bigint").alias("downloads"),
-        F.size(F.collect_set(nan_to_null("close"))).cast("bigint").alias("close_values"),
-        F.size(F.collect_set(nan_to_null("adj_close"))).cast("bigint").alias("adj_close_values"),
+        F.count_distinct("fetch_id").alias("downloads"),
+        F.count_distinct(nan_to_null("close")).alias("close_values"),
+        F.count_distinct(nan_to_null("adj_close")).alias("adj_close_values"),
         F.max(download_key()).getField("fetch_id").alias("latest_fetch_id"),
     )
     return grouped.where(F.col("downloads") >= 2).select(

@@ -69,7 +69,7 @@ def export_training_set(spark: SparkSession, data_dir: str, name: str = "trainin
     target = training_set_location(spark, data_dir, name)
     run_lines = table_location(spark, data_dir, "training_set_export", f"runs/{uuid.uuid4().hex}")
     lines = save_table(csv_files.training_set_lines(stages.features(spark, data_dir)), run_lines)
-    lines.coalesce(1).write.mode(mode).text(target)
+    lines.write.mode(mode).text(target)
     return lines
 
 

@@ -14,14 +14,18 @@ them (the newest download of a key wins) and resolves just the touched tickers.
 Progress is recorded with small marker tables, all written through Spark so any shared
 file system works:
 
-* ``manifest``: the input files (path, size, modification time) the tables reflect;
-* ``runs/<fingerprint>/<stage>``: a stage finished for the input fingerprint.
+* ``manifest``: the input files (path, size, modification time) the tables reflect, and
+  the run that brought the tables there;
+* ``runs/<run>/<stage>``: a stage finished in that run. A run is named after the run
+  before it and its own input files, so inputs that return to an earlier state start a
+  new run, while a restart after a stop continues the old one.
 
 A run first lists the input files. If they equal the manifest, nothing is done (an
 idempotent re-run). Otherwise it merges the new files, works out which tickers they
 touch, rebuilds every stage for just those tickers and replaces only their ticker
-partitions (dynamic partition overwrite), so rows of untouched tickers stay as they were. A stage whose
-marker exists for the current fingerprint is skipped, so a run stopped at any point
+partitions (dynamic partition overwrite), so rows of untouched tickers stay as they were.
+A touched ticker that is left without rows gets an empty marker row, which readers skip. A stage whose
+marker exists for the current run is skipped, so a run stopped at any point
 resumes where it stopped. When files were removed or rewritten rather than added, or
 there is no manifest yet, all tickers are rebuilt.
 """
@@ -44,13 +48,13 @@ from beatcast.operators.releases import (
     rejected_release_files,
     release_file_status,
 )
-from beatcast.plans.upsert_jobs import bar_table, price_batches, release_batches, release_table
+from beatcast.plans.upsert_jobs import bar_table, price_versions, release_table, release_versions
 from beatcast.plans.workspace import table_location
 from beatcast.sources.tables import PRICE_ROWS, RELEASE_FILES, SCHEMAS, WATCHLIST, table_path
 from beatcast.sources.watchlist import watched_tickers
 
 INPUTS = (WATCHLIST, PRICE_ROWS, RELEASE_FILES)
-FILE_SCHEMA = "path string, length bigint, modificationTime timestamp"
+FILE_SCHEMA = "path string, length bigint, modificationTime timestamp, run string"
 
 
 def list_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +82,8 @@ def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | No
         return None
 
 
-def _fingerprint(files: list[tuple]) -> str:
-    text = "\n".join(f"{p}|{n}|{m}" for p, n, m in sorted(files))
+def _run_name(previous_run: str, files: list[tuple]) -> str:
+    text = "\n".join([previous_run, *(f"{p}|{n}|{m}" for p, n, m in sorted(files))])
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
@@ -91,8 +95,14 @@ def _write_marker(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([("done",)], "done string").write.mode("overwrite").parquet(path)
 
 
-def _write_partitions(df: DataFrame, path: str, full: bool) -> None:
-    """Replace the ticker partitions present in ``df`` (all partitions on a full run)."""
+def _write_partitions(df: DataFrame, scope: DataFrame, path: str, full: bool) -> None:
+    """Replace the partitions of the tickers in ``scope`` (all partitions on a full run).
+
+    Every ticker in scope gets a row without values, so that its old rows go even where
+    it has no new ones.
+    """
+    if not full:
+        df = df.unionByName(scope.select("ticker"), allowMissingColumns=True)
     writer = df.repartition("ticker").write.mode("overwrite").partitionBy("ticker")
     writer.option("partitionOverwriteMode", "static" if full else "dynamic").parquet(path)
 
@@ -128,7 +138,8 @@ FEATURE_COLUMNS = (
 
 
 def _read_stage(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(STAGE_SCHEMAS[name]).parquet(f"{state_dir}/{name}")
+    rows = spark.read.schema(STAGE_SCHEMAS[name]).parquet(f"{state_dir}/{name}")
+    return rows.where(F.col("yr" if name == "features" else "date").isNotNull())
 
 
 def _plan_scope(previous: list[tuple] | None, files: list[tuple]) -> tuple[bool, list[str]]:
@@ -149,21 +160,22 @@ def refresh_features(spark: SparkSession, data_dir: str, state_dir: str) -> Data
     files = [tuple(r) for r in files_df.collect()]
     manifest_path = f"{state_dir}/manifest"
     previous_df = _read_or_none(spark, manifest_path, FILE_SCHEMA)
-    previous = [tuple(r) for r in previous_df.collect()] if previous_df is not None else None
+    manifest = previous_df.collect() if previous_df is not None else []
+    previous = [tuple(r)[:3] for r in manifest] if previous_df is not None else None
     features_done = _read_or_none(spark, f"{state_dir}/features", STAGE_SCHEMAS["features"]) is not None
     if previous is not None and set(previous) == set(files) and features_done:
         return _read_stage(spark, state_dir, "features").select(*FEATURE_COLUMNS)
 
     full, added = _plan_scope(previous, files)
     full = full or not features_done
-    fingerprint = _fingerprint(files)
-    run_dir = f"{state_dir}/runs/{fingerprint}"
+    run = _run_name(manifest[0]["run"] if manifest else "", files)
+    run_dir = f"{state_dir}/runs/{run}"
     price_paths = [table_path(data_dir, PRICE_ROWS)] if full else [p for p in added if f"/{PRICE_ROWS}.parquet" in p]
     release_paths = (
         [table_path(data_dir, RELEASE_FILES)] if full else [p for p in added if f"/{RELEASE_FILES}.parquet" in p]
     )
-    new_prices = _read_paths(spark, PRICE_ROWS, price_paths).withColumn(BATCH, F.lit(fingerprint))
-    new_files = _read_paths(spark, RELEASE_FILES, release_paths).withColumn(BATCH, F.lit(fingerprint))
+    new_prices = _read_paths(spark, PRICE_ROWS, price_paths)
+    new_files = _read_paths(spark, RELEASE_FILES, release_paths)
     watched = watched_tickers(spark.read.schema(SCHEMAS[WATCHLIST]).parquet(table_path(data_dir, WATCHLIST)))
     price_store = bar_table(spark, f"{state_dir}/price_store")
     release_store = release_table(spark, f"{state_dir}/release_store")
@@ -171,20 +183,18 @@ def refresh_features(spark: SparkSession, data_dir: str, state_dir: str) -> Data
 
     def merge_new() -> None:
         write = (lambda table, rows: table.replace(rows)) if full else (lambda table, rows: table.merge(rows))
-        write(price_store, price_batches(new_prices))
-        write(release_store, release_batches(new_files))
+        write(price_store, price_versions(new_prices))
+        write(release_store, release_versions(new_files))
         price_store.compact_if_needed()
         release_store.compact_if_needed()
-        rejects = date_rejects(new_prices.drop(BATCH))
+        rejects = date_rejects(new_prices)
         keyed = with_bar_keys(rejects).select(
             *[F.col(c) for c in rejects.columns if c != "ticker"],
             F.col("ticker").alias("raw_ticker"), F.col("bar_ticker").alias("ticker"),
         )
-        _write_run(keyed.join(watched, "ticker", "left_semi"), f"{state_dir}/quarantine/prices", fingerprint, full)
-        rejected = rejected_release_files(new_files).join(
-            release_file_status(new_files).select("file_path", "ticker"), "file_path"
-        )
-        _write_run(rejected.join(watched, "ticker", "left_semi"), f"{state_dir}/quarantine/payloads", fingerprint, full)
+        _write_run(keyed.join(watched, "ticker", "left_semi"), f"{state_dir}/quarantine/prices", run, full)
+        rejected = rejected_release_files(new_files)
+        _write_run(rejected.join(watched, "ticker", "left_semi"), f"{state_dir}/quarantine/payloads", run, full)
         touched = watched if full else watched.join(_touched_tickers(new_prices, new_files), "ticker", "left_semi")
         touched.write.mode("overwrite").parquet(scope_path)
 
@@ -198,20 +208,20 @@ def refresh_features(spark: SparkSession, data_dir: str, state_dir: str) -> Data
     def build_bars() -> None:
         where, scope = scope_filter()
         bars = price_store.current(where).select(*BAR_COLUMNS).join(scope, "ticker", "left_semi")
-        _write_partitions(bars, f"{state_dir}/bars", full)
+        _write_partitions(bars, scope, f"{state_dir}/bars", full)
         releases = release_store.current(where).select(*RELEASE_COLUMNS).join(scope, "ticker", "left_semi")
-        _write_partitions(label_releases(releases), f"{state_dir}/labelled_releases", full)
+        _write_partitions(label_releases(releases), scope, f"{state_dir}/labelled_releases", full)
 
     def build_labelled_bars() -> None:
         _, scope = scope_filter()
         bars = _read_stage(spark, state_dir, "bars").join(scope, "ticker", "left_semi")
         labelled = _read_stage(spark, state_dir, "labelled_releases").join(scope, "ticker", "left_semi")
-        _write_partitions(attach_next_release(bars, labelled), f"{state_dir}/labelled_bars", full)
+        _write_partitions(attach_next_release(bars, labelled), scope, f"{state_dir}/labelled_bars", full)
 
     def build_features() -> None:
         _, scope = scope_filter()
         labelled_bars = _read_stage(spark, state_dir, "labelled_bars").join(scope, "ticker", "left_semi")
-        _write_partitions(quarterly_features(labelled_bars), f"{state_dir}/features", full)
+        _write_partitions(quarterly_features(labelled_bars), scope, f"{state_dir}/features", full)
 
     for name, build in (
         ("merge", merge_new),
@@ -223,7 +233,7 @@ def refresh_features(spark: SparkSession, data_dir: str, state_dir: str) -> Data
         if not _marker_exists(spark, marker):
             build()
             _write_marker(spark, marker)
-    files_df.write.mode("overwrite").parquet(manifest_path)
+    files_df.withColumn("run", F.lit(run)).write.mode("overwrite").parquet(manifest_path)
     return _read_stage(spark, state_dir, "features").select(*FEATURE_COLUMNS)
 
 

@@ -95,8 +95,8 @@ def bar_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     The set-aside rows are written with their reason; the result counts rows per reason.
     """
     classified = classify_price_rows(read_table(spark, data_dir, PRICE_ROWS))
-    saved = save_job_table(classified, data_dir, "bar_quarantine_report", "classified_rows", ["reason"])
-    return saved.groupBy("reason").agg(F.count(F.lit(1)).alias("row_count"))
+    save_job_table(classified.where(F.col("reason") != "kept"), data_dir, "bar_quarantine_report", "set_aside", ["reason"])
+    return classified.groupBy("reason").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def flag_rates_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

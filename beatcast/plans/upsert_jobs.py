@@ -1,9 +1,9 @@
 """Incremental loads: merge newly landed downloads into the bar and release tables.
 
-Downloads arrive in batches (the runnable jobs use the landing month of ``fetched_at``). Each batch is
-normalized exactly as in the full ingest and merged into a ``MergeTable``: a stored
-version of a key is replaced only by a newer download, merging a batch twice changes
-nothing, and any order of batches ends in the same table as one full ingest.
+Downloads arrive in deliveries (the runnable jobs merge one landing year after another).
+Each is normalized exactly as in the full ingest and merged into a ``MergeTable``: a
+stored version of a key is replaced only by a newer download, merging a delivery twice
+changes nothing, and any order of deliveries ends in the same table as one full ingest.
 """
 
 from __future__ import annotations
@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatcast.operators.merge_tables import BATCH, MergeTable
-from beatcast.operators.prices import BAR_COLUMNS, ingest_prices
+from beatcast.operators.merge_tables import MergeTable
+from beatcast.operators.prices import BAR_COLUMNS, date_rejects, ingest_prices
 from beatcast.operators.releases import RELEASE_COLUMNS, newest_download_order, rejected_release_files, release_elements
 from beatcast.plans.workspace import table_location
-from beatcast.sources.tables import PRICE_ROWS, RELEASE_FILES, read_table
+from beatcast.sources.tables import PRICE_ROWS, RELEASE_FILES, SCHEMAS, read_table
 
 STORED_BAR_SCHEMA = (
     "ticker string, date date, open decimal(18,2), high decimal(18,2), low decimal(18,2), "
@@ -27,9 +27,8 @@ STORED_RELEASE_SCHEMA = (
 )
 
 
-def landing_batch(c: str = "fetched_at", granularity: str = "yyyy-MM"):
-    """Batch id of a download: its landing month by default (``yyyy-MM-dd`` for days)."""
-    return F.date_format(F.col(c), granularity)
+STORED_REJECT_SCHEMA = f"{SCHEMAS[PRICE_ROWS]}, reason string"
+REJECTED_FILE_SCHEMA = "file_path string, ticker string, fetched_at timestamp, http_status int, reason string"
 
 
 def bar_table(spark: SparkSession, path: str) -> MergeTable:
@@ -46,48 +45,62 @@ def release_table(spark: SparkSession, path: str) -> MergeTable:
     )
 
 
-def price_batches(price_rows: DataFrame) -> DataFrame:
-    """Raw price rows normalized into per-batch bars, keeping their download keys."""
-    return ingest_prices(price_rows, keep_download=True, extra_keys=(BATCH,))
+def price_rejects(spark: SparkSession, path: str) -> MergeTable:
+    """Price rows set aside for their date, one per download and trading day."""
+    return MergeTable(spark, path, ["fetch_id", "trade_date"], [F.col("fetched_at").desc()], STORED_REJECT_SCHEMA)
 
 
-def release_batches(release_files: DataFrame) -> DataFrame:
-    """Release payloads parsed into per-batch release elements with their download keys."""
-    return release_elements(release_files, carry=(BATCH,)).select(
-        *RELEASE_COLUMNS, "file_path", "fetched_at", F.col("pos").cast("int"), BATCH
-    )
+def file_rejects(spark: SparkSession, path: str) -> MergeTable:
+    """Release files that hold no array of releases."""
+    return MergeTable(spark, path, ["file_path"], [F.col("fetched_at").desc()], REJECTED_FILE_SCHEMA)
+
+
+def price_versions(price_rows: DataFrame) -> DataFrame:
+    """Raw price rows normalized into bars that keep their download keys."""
+    return ingest_prices(price_rows, keep_download=True)
+
+
+def release_versions(release_files: DataFrame) -> DataFrame:
+    """Release payloads parsed into release elements that keep their download keys."""
+    return release_elements(release_files).select(*RELEASE_COLUMNS, "file_path", "fetched_at", F.col("pos").cast("int"))
 
 
 def merge_price_rows(spark: SparkSession, table_path: str, price_rows: DataFrame) -> MergeTable:
-    """Merge price rows that carry a ``batch_id`` into the bar table at ``table_path``."""
+    """Merge a delivery of price rows into the bar table at ``table_path``.
+
+    Rows whose date does not parse or lies outside the span go to ``<table_path>/quarantine``.
+    """
     table = bar_table(spark, table_path)
-    table.merge(price_batches(price_rows))
+    table.merge(price_versions(price_rows))
+    price_rejects(spark, f"{table_path}/quarantine").merge(date_rejects(price_rows))
     return table
 
 
 def merge_release_files(spark: SparkSession, table_path: str, release_files: DataFrame) -> MergeTable:
-    """Merge release files that carry a ``batch_id``; rejected files go to a quarantine."""
+    """Merge a delivery of release files; rejected files go to ``<table_path>/quarantine``."""
     table = release_table(spark, table_path)
-    table.merge(release_batches(release_files))
-    rejected = rejected_release_files(release_files).join(
-        release_files.select("file_path", BATCH), "file_path"
-    )
-    (
-        rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH).parquet(f"{table_path}/quarantine")
-    )
+    table.merge(release_versions(release_files))
+    file_rejects(spark, f"{table_path}/quarantine").merge(rejected_release_files(release_files))
     return table
 
 
+def _landing_years(rows: DataFrame) -> list[DataFrame]:
+    """The rows of each landing year, a few at most, in order."""
+    year = F.year("fetched_at")
+    return [rows.where(year.eqNullSafe(r[0])) for r in rows.select(year.alias("y")).distinct().sort("y").collect()]
+
+
 def price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bars after merging every monthly landing batch of price downloads into the bar table."""
-    rows = read_table(spark, data_dir, PRICE_ROWS).withColumn(BATCH, landing_batch())
-    table = merge_price_rows(spark, table_location(spark, data_dir, "price_upsert", "bars"), rows)
+    """Bars after merging one landing year of price downloads after another into the bar table."""
+    table = bar_table(spark, table_location(spark, data_dir, "price_upsert", "bars"))
+    for delivery in _landing_years(read_table(spark, data_dir, PRICE_ROWS)):
+        merge_price_rows(spark, table.path, delivery).compact_if_needed()
     return table.current().select(*BAR_COLUMNS)
 
 
 def release_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Releases after merging every monthly landing batch of release payloads."""
-    files = read_table(spark, data_dir, RELEASE_FILES).withColumn(BATCH, landing_batch())
-    table = merge_release_files(spark, table_location(spark, data_dir, "release_upsert", "releases"), files)
+    """Releases after merging one landing year of release payloads after another."""
+    table = release_table(spark, table_location(spark, data_dir, "release_upsert", "releases"))
+    for delivery in _landing_years(read_table(spark, data_dir, RELEASE_FILES)):
+        merge_release_files(spark, table.path, delivery).compact_if_needed()
     return table.current().select(*RELEASE_COLUMNS)

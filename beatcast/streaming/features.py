@@ -103,8 +103,8 @@ def refresh_batch(state: FeatureState, batch: DataFrame, epoch_id: int,
     batch = batch.persist()
     prices = batch.where(F.col("kind") == "price").select("price.*")
     files = batch.where(F.col("kind") == "release").select("release.*")
-    merge_price_rows(spark, state.bars.path, with_batch_id(prices, epoch_id)).compact_if_needed()
-    merge_release_files(spark, state.releases.path, with_batch_id(files, epoch_id)).compact_if_needed()
+    merge_price_rows(spark, state.bars.path, prices).compact_if_needed()
+    merge_release_files(spark, state.releases.path, files).compact_if_needed()
     touched = (
         prices.select(normalize_symbol("ticker").alias("ticker"))
         .unionByName(release_file_status(files).select("ticker"))

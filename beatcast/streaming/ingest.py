@@ -1,14 +1,14 @@
 """Structured Streaming ingest of landed downloads into merge tables.
 
 Landed tables are read as file streams. Every micro-batch is merged into a
-``MergeTable`` inside ``foreachBatch`` with the micro-batch id as its batch id, so:
+``MergeTable`` inside ``foreachBatch``, so:
 
 * late, out-of-order and repeated rows are harmless: the newest download of a key wins
   whenever it arrives, and a repeat is just another copy of the same version;
-* a micro-batch replayed after a failure rewrites its own folder with the same rows
-  (the file source and the checkpoint give each batch id the same files again);
+* a micro-batch replayed after a failure adds the same versions again, which changes
+  nothing;
 * a restarted query continues from its checkpoint without lost or doubled rows;
-* the merge tables compact themselves once 20 batches are not covered by a snapshot,
+* the merge tables compact themselves once 20 deliveries are not covered by a snapshot,
   so reading the current table stays bounded as micro-batches accumulate.
 
 Queries run with ``availableNow`` triggers: each run processes everything that has
@@ -30,7 +30,11 @@ from beatcast.plans.upsert_jobs import merge_price_rows, merge_release_files
 from beatcast.sources.tables import SCHEMAS, table_path
 
 
-def landed_stream(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
+# Files that one micro-batch takes at most, so that a backlog costs few merges.
+MAX_FILES = 1000
+
+
+def landed_stream(spark: SparkSession, data_dir: str, name: str, max_files: int = MAX_FILES) -> DataFrame:
     """A file stream over one landed table (a folder of files or a single file)."""
     path = table_path(data_dir, name)
     listing = spark.read.format("binaryFile").load(path).select("path").limit(2).collect()
@@ -72,7 +76,7 @@ def stream_prices(spark: SparkSession, data_dir: str, table_path_: str, checkpoi
     as refreshing the features of the tickers it touched.
     """
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        merge_price_rows(spark, table_path_, with_batch_id(batch, epoch_id)).compact_if_needed()
+        merge_price_rows(spark, table_path_, batch).compact_if_needed()
         if on_batch is not None:
             on_batch(batch)
 
@@ -83,7 +87,7 @@ def stream_releases(spark: SparkSession, data_dir: str, table_path_: str, checkp
                     on_batch: Callable[[DataFrame], None] | None = None) -> None:
     """Merge every landed release payload into the release table at ``table_path_``."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        merge_release_files(spark, table_path_, with_batch_id(batch, epoch_id)).compact_if_needed()
+        merge_release_files(spark, table_path_, batch).compact_if_needed()
         if on_batch is not None:
             on_batch(batch)
 

@@ -6,7 +6,6 @@ resumes from its checkpoint and only processes newly landed files.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from beatcast.operators import models
@@ -68,12 +67,11 @@ def streaming_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Beat predictions for every feature row, rescored whenever the row changes.
 
-    The forest is trained once on the archived examples and saved; the streaming query
-    loads it once and scores each refreshed feature row.
+    The forest is trained on the archived examples and saved by the first run; every run
+    loads that model and scores each refreshed feature row with it.
     """
     tables, checkpoint = _paths(spark, data_dir, "streaming_scoring")
     model_path = f"{tables}/model_rf"
-    models.fit("rf", stages.examples(spark, data_dir)).write().overwrite().save(model_path)
-    model = PipelineModel.load(model_path)
+    model = models.saved_or_fitted("rf", model_path, lambda: stages.examples(spark, data_dir))
     state = run_feature_stream(spark, data_dir, tables, checkpoint, model=model)
     return state.latest(state.prediction_versions, PREDICTION_SCHEMA)

@@ -109,9 +109,9 @@ def test_replace_hides_everything_stored_before(spark, mid_dir, scratch):
     path = os.path.join(scratch, "bars")
     table = upsert_jobs.bar_table(spark, path)
     # Rows of an invented ticker that a later full rebuild no longer contains.
-    stale = rows.limit(50).withColumn("ticker", F.lit("GONE")).withColumn(BATCH, F.lit("old"))
+    stale = rows.limit(50).withColumn("ticker", F.lit("GONE"))
     upsert_jobs.merge_price_rows(spark, path, stale)
     table.compact()
-    table.replace(upsert_jobs.price_batches(rows.withColumn(BATCH, F.lit("full"))))
+    table.replace(upsert_jobs.price_versions(rows))
     got = table.current().drop("fetched_at", "fetch_id")
     assert mismatches(got, stages.bars(spark, mid_dir).toPandas(), ["ticker", "date"]) == []
