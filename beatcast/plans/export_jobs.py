@@ -10,6 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatcast.operators.features import quarterly_features
 from beatcast.plans import stages
 from beatcast.plans.workspace import save_table, table_location
 from beatcast.sources import csv_files
@@ -38,6 +39,20 @@ def release_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return _export(spark, data_dir, "release_csv_export", csv_files.release_lines(stages.releases(spark, data_dir)))
 
 
+def release_csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the release files, then read every file back into typed releases."""
+    path = table_location(spark, data_dir, "release_csv_export_roundtrip", "files")
+    csv_files.write_ticker_files(csv_files.release_lines(stages.releases(spark, data_dir)), path)
+    return csv_files.read_release_files(spark, path)
+
+
+def features_from_labelled_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the labelled bar files, then build the feature table from the files alone."""
+    path = table_location(spark, data_dir, "features_from_labelled_files", "files")
+    csv_files.write_ticker_files(csv_files.labelled_bar_lines(stages.labelled_bars(spark, data_dir)), path)
+    return quarterly_features(csv_files.read_labelled_bar_files(spark, path))
+
+
 def feature_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows as one header-first CSV file per ticker."""
     out = _export(spark, data_dir, "feature_csv_export", csv_files.feature_lines(stages.features(spark, data_dir)))

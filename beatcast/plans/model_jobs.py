@@ -151,21 +151,18 @@ def model_train_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every scorable line with three saved models and report each accuracy.
+    """Score every scorable line with the three saved models and report each accuracy.
 
-    The three models are trained on all examples and saved; the saved copies are loaded
-    and applied one after another to the same rows (each writes its own prediction
-    column), so scoring is a single pass; the result is unpivoted to one row per line
-    and model.
+    The models are those that ``train_named_model`` saved; one that was never trained is
+    trained on all examples and saved first. The loaded models are applied one after another
+    to the same rows, so scoring is a single pass; the result is unpivoted to one row per
+    line and model.
     """
-    examples = stages.examples(spark, data_dir)
-    paths = {}
-    for name in models.MODEL_NAMES:
-        paths[name] = model_path(spark, data_dir, "batch_scoring", name)
-        models.fit(name, examples, suffix=f"_{name}").write().overwrite().save(paths[name])
     rows = scoring_lines(read_table(spark, data_dir, TRAINING_LINES))
     for name in models.MODEL_NAMES:
-        rows = models.predict(PipelineModel.load(paths[name]), rows, suffix=f"_{name}")
+        path = model_path(spark, data_dir, "model_train_by_name", name)
+        model = models.saved_or_fitted(name, path, lambda: stages.examples(spark, data_dir))
+        rows = models.predict(model, rows).withColumnRenamed("prediction", f"prediction_{name}")
     long = rows.select(
         "file_name", "line_no", "target",
         F.explode(F.array(*[

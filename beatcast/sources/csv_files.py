@@ -20,6 +20,14 @@ QUOTE_SCHEMA = (
     "ticker string, date date, time string, open decimal(18,2), high decimal(18,2), "
     "low decimal(18,2), close decimal(18,2), volume bigint"
 )
+RELEASE_SCHEMA = (
+    "ticker string, date date, eps double, wallstreet_estimates double, estimize_estimates double, "
+    "fiscal_year int, fiscal_quarter int"
+)
+LABELLED_BAR_SCHEMA = (
+    "date date, ticker string, open decimal(18,2), high decimal(18,2), low decimal(18,2), "
+    "close decimal(18,2), volume bigint, fiscal_year int, fiscal_quarter int, beat int"
+)
 RELEASE_HEADER = "ticker,date,eps,wallstreet_estimates,estimize_estimates,fiscal_year,fiscal_quarter"
 FEATURE_HEADER = "yr,qtr,up_day,p_over_20,p_over_10_ema,p_mom_1,v_mom_1,target"
 LABELLED_BAR_HEADER = "date,ticker,open,high,low,close,volume,fiscal_year,fiscal_quarter,beat"
@@ -91,17 +99,32 @@ def quote_lines(bars: DataFrame) -> DataFrame:
     return with_headers(body, QUOTE_HEADER)
 
 
-def read_quote_files(spark: SparkSession, path: str) -> DataFrame:
-    """Typed bars from quote files: header skipped, time dropped, empty fields null."""
-    quotes = (
-        spark.read.schema(QUOTE_SCHEMA)
+def read_typed_files(spark: SparkSession, path: str, schema: str, null_text: str = "") -> DataFrame:
+    """Typed rows of all per-ticker CSV files under ``path``, their header lines skipped."""
+    return (
+        spark.read.schema(schema)
         .option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
+        .option("nullValue", null_text)
         .option("recursiveFileLookup", True)
         .option("mode", "FAILFAST")
         .csv(path)
     )
-    return quotes.drop("time")
+
+
+def read_quote_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed bars from quote files: time dropped, empty fields null."""
+    return read_typed_files(spark, path, QUOTE_SCHEMA).drop("time")
+
+
+def read_release_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed releases from release files; the text None is null."""
+    return read_typed_files(spark, path, RELEASE_SCHEMA, null_text="None")
+
+
+def read_labelled_bar_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed labelled bars from labelled bar files."""
+    return read_typed_files(spark, path, LABELLED_BAR_SCHEMA)
 
 
 def release_lines(releases: DataFrame) -> DataFrame:
