@@ -66,7 +66,9 @@ def mismatches(spark_df, expected: pd.DataFrame, key: list[str], rel: float = 1e
                abs_tol: float = 1e-9, columns: list[str] | None = None) -> list:
     """Rows that differ between a Spark DataFrame and expected rows, matched on key."""
     got = spark_df.toPandas()
-    cols = columns or list(got.columns)
+    cols = columns or list(expected.columns)
+    if missing := set(cols) - set(got.columns):
+        return [("columns missing in result", sorted(missing))]
     got_rows = {tuple(_norm(r[k]) for k in key): r for r in got.to_dict("records")}
     exp_rows = {tuple(_norm(r[k]) for k in key): r for r in expected.to_dict("records")}
     out = []

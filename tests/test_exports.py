@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from beatcast.plans import export_jobs, ingest_jobs, stages
 from beatcast.sources.csv_files import plain_decimal
+from beatcast.sources.tables import read_table
 
 
 def python_plain(x):
@@ -70,8 +71,13 @@ def test_quarantine_tables_are_written(spark, small_dir):
     ingest_jobs.release_ingest(spark, small_dir)
     prices = spark.read.parquet(table_location(spark, small_dir, "price_ingest", "quarantine"))
     payloads = spark.read.parquet(table_location(spark, small_dir, "release_ingest", "quarantine"))
-    assert set(r.reason for r in prices.select("reason").distinct().collect()) <= {"bad_date", "out_of_range"}
-    assert set(r.reason for r in payloads.select("reason").distinct().collect()) <= {"http_status", "not_json_array"}
+    dates = [r.trade_date for r in read_table(spark, small_dir, "price_rows").select("trade_date").collect()]
+    expected_reasons = {"out_of_range"} if any(d < "2000" for d in dates) else set()
+    assert prices.count() == sum(d < "2000" or d >= "2015" for d in dates)
+    assert set(r.reason for r in prices.select("reason").distinct().collect()) == expected_reasons
+    files = read_table(spark, small_dir, "release_files")
+    bad = files.where("http_status != 200 OR payload NOT LIKE '[%]'")
+    assert {r.file_path for r in payloads.collect()} == {r.file_path for r in bad.collect()}
 
 
 def test_quote_files_stay_in_date_order_at_larger_sizes(spark, data_root):

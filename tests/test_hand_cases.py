@@ -12,11 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatcast.operators.asof import attach_next_release
-from beatcast.operators.features import quarterly_features
-from beatcast.operators.indicators import daily_indicators
+from beatcast.operators.features import quarterly_features, with_daily_signals
+from beatcast.operators.indicators import daily_indicators, with_bar_index, with_emas
 from beatcast.operators.metrics import area_summary, classification_report, confusion_table
 from beatcast.operators.prices import adjusted_prices
-from beatcast.operators.releases import label_releases
+from beatcast.operators.releases import ingest_releases, label_releases
 
 BAR_SCHEMA = (
     "ticker string, date date, open decimal(18,2), high decimal(18,2), low decimal(18,2), "
@@ -221,3 +221,30 @@ def test_shared_blocks_keep_every_period_exact(spark):
             num = sum(d ** i * closes[t - i] for i in range(t + 1))
             den = sum(d ** i for i in range(t + 1))
             assert rows[t][col] == pytest.approx(num / den, rel=1e-12)
+
+
+def test_average_signal_outlasts_a_long_flat_run(spark):
+    days = [dt.date(2010, 1, 1) + dt.timedelta(days=i) for i in range(350)]
+    closes = [10.0] * 20 + [11.0] * 330
+    bars = spark.createDataFrame([bar("AAA", d.isoformat(), c, c, 1) for d, c in zip(days, closes)], BAR_SCHEMA)
+    labelled = bars.selectExpr("*", "2010 AS fiscal_year", "1 AS fiscal_quarter", "1 AS beat")
+    signals = with_daily_signals(labelled).sort("date").collect()
+    assert [r.ema for r in signals] == [0] * 20 + [1] * 330
+    both = with_emas(with_bar_index(labelled), {10: (None, "alone")})
+    both = with_emas(both, {10: (None, "ten"), 50: (None, "fifty")})
+    assert both.where("(alone > 0) != (ten > 0)").count() == 0
+
+
+def test_releases_are_parsed_one_by_one(spark):
+    good = '{"release_date": "2014-02-01T00:00:00Z", "eps": 1.25, "fiscal_year": 2013, "fiscal_quarter": 4}'
+    files = spark.createDataFrame(
+        [("a/AAA.json", dt.datetime(2016, 1, 1), 200, f'[{good}, 5, null, "x", [1], {{"eps": 2}}]')],
+        "file_path string, fetched_at timestamp, http_status int, payload string",
+    )
+    assert [(r.ticker, r.date, r.eps) for r in ingest_releases(files).collect()] == [("AAA", dt.date(2014, 2, 1), 1.25)]
+
+
+def test_prices_that_do_not_fit_become_null(spark):
+    raw = spark.createDataFrame([(1.0, 1.0, 1.0, 1e-15, 100.0)], "open double, high double, low double, close double, adj_close double")
+    got = adjusted_prices(raw).first()
+    assert got.open is None and got.close == Decimal("100.00")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from beatcast.operators.merge_tables import BATCH
 from beatcast.plans import refresh, stages, upsert_jobs
-from beatcast.sources.tables import read_table
+from beatcast.sources.tables import SCHEMAS, read_table
 from beatcast.sources.watchlist import watched_tickers
 from compare import mismatches
 
@@ -115,3 +116,63 @@ def test_replace_hides_everything_stored_before(spark, mid_dir, scratch):
     table.replace(upsert_jobs.price_versions(rows))
     got = table.current().drop("fetched_at", "fetch_id")
     assert mismatches(got, stages.bars(spark, mid_dir).toPandas(), ["ticker", "date"]) == []
+
+
+def delivery(spark, ticker, day, close, fetched, fetch_id):
+    """One made-up downloaded price row."""
+    row = (fetch_id, ticker, day, close, close, close, close, 100, close, dt.datetime.fromisoformat(fetched))
+    return spark.createDataFrame([row], SCHEMAS["price_rows"])
+
+
+@pytest.mark.parametrize("compact", [False, True])
+def test_deliveries_of_one_month_all_survive(spark, scratch, compact):
+    path = os.path.join(scratch, "bars")
+    first = delivery(spark, "AAA", "2014-01-02", 10.0, "2016-03-02", 1)
+    for rows in (first, delivery(spark, "BBB", "2014-01-02", 20.0, "2016-03-09", 2), first):
+        table = upsert_jobs.merge_price_rows(spark, path, rows)
+        if compact:
+            table.compact()
+    assert sorted((r.ticker, float(r.close)) for r in table.current().collect()) == [("AAA", 10.0), ("BBB", 20.0)]
+
+
+def test_dates_out_of_range_are_set_aside(spark, scratch):
+    path = os.path.join(scratch, "bars")
+    bad = delivery(spark, "AAA", "soon", 1.0, "2016-03-02", 1).unionByName(delivery(spark, "AAA", "1999-12-31", 1.0, "2016-03-02", 1))
+    for _ in range(2):
+        upsert_jobs.merge_price_rows(spark, path, bad)
+    set_aside = upsert_jobs.price_rejects(spark, f"{path}/quarantine").current()
+    assert sorted((r.trade_date, r.reason) for r in set_aside.collect()) == [("1999-12-31", "out_of_range"), ("soon", "bad_date")]
+
+
+def test_refresh_equals_a_full_run_when_inputs_return(spark, mid_dir, scratch):
+    data, state = os.path.join(scratch, "data"), os.path.join(scratch, "state")
+    for name in ("price_rows", "release_files"):
+        read_table(spark, mid_dir, name).coalesce(1).write.parquet(os.path.join(data, f"{name}.parquet"))
+    tickers = sorted(r[0] for r in stages.features(spark, mid_dir).select("ticker").distinct().collect())[:2]
+    lists = []
+    for number, ticker in enumerate(tickers):
+        path = os.path.join(scratch, f"list-{number}")
+        spark.createDataFrame([(ticker, "made up", dt.datetime(2016, 1, 1))], SCHEMAS["watchlist"]).coalesce(1).write.parquet(path)
+        lists.append(path)
+    watchlist = os.path.join(data, "watchlist.parquet")
+    for turn in (0, 1, 0, 1):
+        if os.path.islink(watchlist):
+            os.unlink(watchlist)
+        os.symlink(lists[turn], watchlist)
+        got = refresh.refresh_features(spark, data, state)
+        assert [r[0] for r in got.select("ticker").distinct().collect()] == [tickers[turn]]
+
+
+def test_refresh_drops_a_ticker_left_without_bars(spark, mid_dir, scratch):
+    data, state = os.path.join(scratch, "data"), os.path.join(scratch, "state")
+    for name in ("watchlist", "price_rows", "release_files"):
+        read_table(spark, mid_dir, name).coalesce(1).write.parquet(os.path.join(data, f"{name}.parquet"))
+    before = refresh.refresh_features(spark, data, state)
+    ticker = before.first().ticker
+    others = before.where(F.col("ticker") != ticker).count()
+    # A newer download of every day of that ticker has no volume.
+    newer = read_table(spark, mid_dir, "price_rows").where(F.upper(F.trim("ticker")) == ticker)
+    newer = newer.withColumns({"volume": F.lit(None).cast("bigint"), "fetched_at": F.lit("2018-01-01").cast("timestamp")})
+    newer.coalesce(1).write.mode("append").parquet(os.path.join(data, "price_rows.parquet"))
+    after = refresh.refresh_features(spark, data, state)
+    assert after.where(F.col("ticker") == ticker).count() == 0 and after.count() == others
