@@ -119,7 +119,7 @@ def identify_language(docs: DataFrame, languages: list[str], prototypes: np.ndar
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         profiler = Profiler(prototypes.shape[1] if languages else DIMENSIONS)
-        for batch in text_slices(batches, "row.text"):
+        for batch in text_slices(batches, "row.text", max_bytes=1 << 20):
             rows, grams, has_letter = profiler.trigrams(text_column(batch, "row.text"))
             best, score = np.zeros(len(has_letter), np.int64), np.zeros(len(has_letter))
             if languages:
