@@ -62,15 +62,20 @@ class FmIndex:
                 return order
             rank, step = new, min(step * 2, len(text) - 1)
 
-    def intervals(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def intervals(self, patterns: np.ndarray, least: int = 1) -> tuple[np.ndarray, np.ndarray]:
         """For each row of ``patterns``, the range of sorted suffixes that begin with it.
 
-        The search runs backwards over all patterns at once, one symbol a step.
+        The search runs backwards over all patterns at once, one symbol a step. A pattern
+        is given up, with an empty range, as soon as its end occurs fewer than ``least`` times.
         """
         low = np.zeros(len(patterns), np.int64)
         high = np.full(len(patterns), len(self.suffixes), np.int64)
+        alive = np.arange(len(patterns))
         for column in reversed(range(patterns.shape[1])):
-            symbol = patterns[:, column]
-            low = self.before[symbol] + self.last.count(symbol, low)
-            high = self.before[symbol] + self.last.count(symbol, high)
+            symbol = patterns[alive, column]
+            low[alive] = self.before[symbol] + self.last.count(symbol, low[alive])
+            high[alive] = self.before[symbol] + self.last.count(symbol, high[alive])
+            rare = high[alive] - low[alive] < least
+            high[alive[rare]] = low[alive[rare]]
+            alive = alive[~rare]
         return low, high

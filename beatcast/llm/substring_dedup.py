@@ -141,15 +141,19 @@ def earlier_windows(text: np.ndarray, rank: np.ndarray) -> np.ndarray:
     index = FmIndex(text)
     gap = np.concatenate(([0], np.cumsum(text == 0)))
     starts = np.flatnonzero(gap[WINDOW:] == gap[:-WINDOW]) if len(text) >= WINDOW else np.zeros(0, np.int64)
-    low, high = index.intervals(np.lib.stride_tricks.sliding_window_view(text, WINDOW)[starts])
-    first, number = np.unique(low, return_inverse=True)
-    last = np.zeros(len(first), np.int64)
-    last[number] = high
-    ranks = np.append(rank[index.suffixes], np.iinfo(np.int64).max)
-    # Every second value is the smallest rank of an interval of suffixes.
-    least = np.minimum.reduceat(ranks, np.stack((first, last), 1).ravel())[::2] if len(first) else first
     found = np.zeros(len(text), bool)
-    found[starts] = least[number] < rank[starts]
+    # Equal windows have one range of suffixes, so each is looked up once.
+    content = run_hashes(text.astype(np.uint64), starts, starts + WINDOW)
+    _, one, number = np.unique(content, return_index=True, return_inverse=True)
+    low, high = index.intervals(np.lib.stride_tricks.sliding_window_view(text, WINDOW)[starts[one]], least=2)
+    often = np.flatnonzero(high > low)
+    if len(often):
+        order = often[np.argsort(low[often])]
+        ranks = np.append(rank[index.suffixes], np.iinfo(np.int64).max)
+        least = np.full(len(one), np.iinfo(np.int64).max)
+        # Every second value is the smallest rank of an interval of suffixes.
+        least[order] = np.minimum.reduceat(ranks, np.stack((low[order], high[order]), 1).ravel())[::2]
+        found[starts] = least[number] < rank[starts]
     return found
 
 
@@ -191,12 +195,14 @@ def _search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rank = np.zeros(len(text), np.int64)
             rank[sequence] = np.concatenate(([0], np.cumsum(changed)))
             hit = np.flatnonzero(earlier_windows(text, rank))
+            run = np.flatnonzero(np.diff(hit, prepend=-2) != 1)
+            hit, length = hit[run], np.diff(np.append(run, len(hit)))
             # Rows tied with a leader share its windows.
-            result.append((rows["owner"].combine_chunks().take(pa.array(member[hit])), place[hit], np.ones(len(hit), np.int64)))
+            result.append((rows["owner"].combine_chunks().take(pa.array(member[hit])), place[hit], length))
             twins = order[tied & ~head]
             for twin, lead in zip(twins.tolist(), leader[tied & ~head].tolist()):
-                own = place[hit][member[hit] == lead]
-                result.append((rows["owner"].combine_chunks().take(pa.array([twin] * len(own), pa.int64())), own, np.ones(len(own), np.int64)))
+                own = member[hit] == lead
+                result.append((rows["owner"].combine_chunks().take(pa.array([twin] * own.sum(), pa.int64())), place[hit][own], length[own]))
         owners = pa.concat_arrays([x for x, _, _ in result])
         return pa.RecordBatch.from_arrays(
             [owners, pa.array(np.concatenate([x for _, x, _ in result])), pa.array(np.concatenate([x for _, _, x in result]))],
