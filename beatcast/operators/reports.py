@@ -123,20 +123,29 @@ def excluded_release_impact(
     )
 
 
-def stage_counts(stages: Mapping[str, DataFrame], key: str = "ticker") -> DataFrame:
+def stage_counts(
+    stages: Mapping[str, DataFrame], labelled_bars: DataFrame, labelled_names: Mapping[str, str], key: str = "ticker"
+) -> DataFrame:
     """Row counts of several tables per key, 0 where a key is absent, in one grouping.
 
     Each table is counted per key first; the small per-key counts are then unioned and
-    folded into one row per key, so no table is joined to another.
+    folded into one row per key, so no table is joined to another. One grouping of the
+    labelled bars gives both their number and that of the feature rows they lead to;
+    ``labelled_names`` names the columns for ``bars`` and ``features``, where wanted.
     """
     parts = [df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).withColumn("__stage", F.lit(name))
              for name, df in stages.items()]
+    quarters = labelled_bars.groupBy(key, "fiscal_year", "fiscal_quarter").agg(F.count(F.lit(1)).alias("bars"))
+    totals = quarters.groupBy(key).agg(F.sum("bars").alias("bars"), F.count(F.lit(1)).alias("features"))
+    parts.append(totals.select(key, F.explode(F.array(*[
+        F.struct(F.col(total).alias("__n"), F.lit(name).alias("__stage")) for total, name in labelled_names.items()
+    ])).alias("__total")).select(key, "__total.*"))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
     return union.groupBy(key).agg(*[
         F.coalesce(F.sum(F.when(F.col("__stage") == name, F.col("__n"))), F.lit(0)).cast("bigint").alias(name)
-        for name in stages
+        for name in [*stages, *labelled_names.values()]
     ])
 
 

@@ -16,54 +16,58 @@ from beatcast.plans.workspace import save_table, table_location
 from beatcast.sources import csv_files
 
 
-def _export(spark: SparkSession, data_dir: str, job: str, lines: DataFrame) -> DataFrame:
+def _export(spark: SparkSession, data_dir: str, job: str, lines: DataFrame, header: str) -> DataFrame:
     path = table_location(spark, data_dir, job, "files")
-    csv_files.write_ticker_files(lines, path)
+    csv_files.write_ticker_files(lines, header, path)
     return csv_files.read_ticker_files(spark, path)
 
 
 def quote_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars as one quote CSV file per ticker: header, then bars by date, prices at cents."""
-    return _export(spark, data_dir, "quote_export", csv_files.quote_lines(stages.bars(spark, data_dir)))
+    lines = csv_files.quote_lines(stages.bars(spark, data_dir))
+    return _export(spark, data_dir, "quote_export", lines, csv_files.QUOTE_HEADER)
 
 
 def quote_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quote files of the bar table, then read every file back into typed bars."""
     path = table_location(spark, data_dir, "quote_roundtrip", "files")
-    csv_files.write_ticker_files(csv_files.quote_lines(stages.bars(spark, data_dir)), path)
+    csv_files.write_ticker_files(csv_files.quote_lines(stages.bars(spark, data_dir)), csv_files.QUOTE_HEADER, path)
     return csv_files.read_quote_files(spark, path)
 
 
 def release_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Releases as one CSV file per ticker, newest fiscal period first, nulls as None."""
-    return _export(spark, data_dir, "release_csv_export", csv_files.release_lines(stages.releases(spark, data_dir)))
+    lines = csv_files.release_lines(stages.releases(spark, data_dir))
+    return _export(spark, data_dir, "release_csv_export", lines, csv_files.RELEASE_HEADER)
 
 
 def release_csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the release files, then read every file back into typed releases."""
     path = table_location(spark, data_dir, "release_csv_export_roundtrip", "files")
-    csv_files.write_ticker_files(csv_files.release_lines(stages.releases(spark, data_dir)), path)
+    lines = csv_files.release_lines(stages.releases(spark, data_dir))
+    csv_files.write_ticker_files(lines, csv_files.RELEASE_HEADER, path)
     return csv_files.read_release_files(spark, path)
 
 
 def features_from_labelled_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the labelled bar files, then build the feature table from the files alone."""
     path = table_location(spark, data_dir, "features_from_labelled_files", "files")
-    csv_files.write_ticker_files(csv_files.labelled_bar_lines(stages.labelled_bars(spark, data_dir)), path)
+    lines = csv_files.labelled_bar_lines(stages.labelled_bars(spark, data_dir))
+    csv_files.write_ticker_files(lines, csv_files.LABELLED_BAR_HEADER, path)
     return quarterly_features(csv_files.read_labelled_bar_files(spark, path))
 
 
 def feature_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows as one header-first CSV file per ticker."""
-    out = _export(spark, data_dir, "feature_csv_export", csv_files.feature_lines(stages.features(spark, data_dir)))
+    lines = csv_files.feature_lines(stages.features(spark, data_dir))
+    out = _export(spark, data_dir, "feature_csv_export", lines, csv_files.FEATURE_HEADER)
     return out.select("ticker", "line")
 
 
 def labelled_bar_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled bars as one header-first CSV file per ticker, in date order."""
-    return _export(
-        spark, data_dir, "labelled_bar_export", csv_files.labelled_bar_lines(stages.labelled_bars(spark, data_dir))
-    )
+    lines = csv_files.labelled_bar_lines(stages.labelled_bars(spark, data_dir))
+    return _export(spark, data_dir, "labelled_bar_export", lines, csv_files.LABELLED_BAR_HEADER)
 
 
 def training_set_location(spark: SparkSession, data_dir: str, name: str = "training_set") -> str:

@@ -59,15 +59,12 @@ def excluded_release_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts per ticker at every stage from raw price rows to feature rows."""
     raw = with_bar_keys(read_table(spark, data_dir, PRICE_ROWS)).select(F.col("bar_ticker").alias("ticker"))
-    labelled_bars = stages.labelled_bars(spark, data_dir)
     return reports.stage_counts({
         "raw_rows": raw,
         "bars": stages.bars(spark, data_dir),
         "releases": stages.releases(spark, data_dir),
         "labelled_releases": stages.labelled_releases(spark, data_dir),
-        "labelled_bars": labelled_bars,
-        "feature_rows": quarterly_features(labelled_bars),
-    })
+    }, stages.labelled_bars(spark, data_dir), {"bars": "labelled_bars", "features": "feature_rows"})
 
 
 def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +73,7 @@ def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = reports.stage_counts({
         "bars": stages.bars(spark, data_dir),
         "releases": stages.releases(spark, data_dir),
-        "feature_rows": stages.features(spark, data_dir),
-    })
+    }, stages.labelled_bars(spark, data_dir), {"features": "feature_rows"})
     joined = symbols.join(counts, symbols["symbol"] == counts["ticker"], "left")
     return joined.select(
         "symbol", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("bars", "releases", "feature_rows")]

@@ -55,19 +55,11 @@ def csv_line(*fields: Column) -> Column:
     return F.concat_ws(",", *fields)
 
 
-def with_headers(lines: DataFrame, header: str) -> DataFrame:
-    """Add line 1, the header, for every ticker of ``(ticker, line_no, line)`` rows."""
-    heads = lines.select("ticker").distinct().select(
-        "ticker", F.lit(1).alias("line_no"), F.lit(header).alias("line")
-    )
-    return heads.unionByName(lines)
-
-
-def write_ticker_files(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``(ticker, line_no, line)`` rows as one text file per ticker, in line order."""
-    ordered = F.array_sort(F.collect_list(F.struct("line_no", "line")))
+def write_ticker_files(lines: DataFrame, header: str, path: str, mode: str = "overwrite") -> None:
+    """Write ``(ticker, line_no, line)`` rows as one text file per ticker: header, then lines in order."""
+    ordered = F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"])
     files = lines.groupBy("ticker").agg(
-        F.array_join(F.transform(ordered, lambda x: x["line"]), "\n").alias("content")
+        F.array_join(F.concat(F.array(F.lit(header)), ordered), "\n").alias("content")
     )
     files.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("ticker").text(path)
 
@@ -81,14 +73,14 @@ def read_ticker_files(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("ticker", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
-def numbered(order: Sequence[Column], first: int = 2) -> Column:
-    """Line number within the ticker's file, data lines starting at ``first``."""
-    return F.row_number().over(Window.partitionBy("ticker").orderBy(*order)) + (first - 1)
+def numbered(order: Sequence[Column]) -> Column:
+    """Line number within the ticker's file; the header is line 1."""
+    return F.row_number().over(Window.partitionBy("ticker").orderBy(*order)) + 1
 
 
 def quote_lines(bars: DataFrame) -> DataFrame:
-    """Quote file lines: header, then one line per bar in ascending date."""
-    body = bars.select(
+    """Quote file lines: one per bar in ascending date."""
+    return bars.select(
         "ticker",
         numbered([F.col("date")]).alias("line_no"),
         csv_line(
@@ -96,7 +88,6 @@ def quote_lines(bars: DataFrame) -> DataFrame:
             *[text_or_empty(F.col(c)) for c in ("open", "high", "low", "close", "volume")],
         ).alias("line"),
     )
-    return with_headers(body, QUOTE_HEADER)
 
 
 def read_typed_files(spark: SparkSession, path: str, schema: str, null_text: str = "") -> DataFrame:
@@ -128,9 +119,9 @@ def read_labelled_bar_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def release_lines(releases: DataFrame) -> DataFrame:
-    """Release file lines: header, then releases newest fiscal period first."""
+    """Release file lines: newest fiscal period first."""
     order = [F.col("fiscal_year").desc(), F.col("fiscal_quarter").desc()]
-    body = releases.select(
+    return releases.select(
         "ticker",
         numbered(order).alias("line_no"),
         csv_line(
@@ -140,7 +131,6 @@ def release_lines(releases: DataFrame) -> DataFrame:
             F.col("fiscal_year").cast("string"), F.col("fiscal_quarter").cast("string"),
         ).alias("line"),
     )
-    return with_headers(body, RELEASE_HEADER)
 
 
 def feature_line(prefix: str = "") -> Column:
@@ -149,18 +139,17 @@ def feature_line(prefix: str = "") -> Column:
 
 
 def feature_lines(features: DataFrame) -> DataFrame:
-    """Feature file lines: header, then one line per feature row (order is free)."""
-    body = features.select(
+    """Feature file lines: one per feature row (order is free)."""
+    return features.select(
         "ticker",
         numbered([F.col("yr"), F.col("qtr")]).alias("line_no"),
         feature_line().alias("line"),
     )
-    return with_headers(body, FEATURE_HEADER)
 
 
 def labelled_bar_lines(labelled_bars: DataFrame) -> DataFrame:
-    """Labelled bar file lines: header, then bars in ascending date."""
-    body = labelled_bars.select(
+    """Labelled bar file lines: bars in ascending date."""
+    return labelled_bars.select(
         "ticker",
         numbered([F.col("date")]).alias("line_no"),
         csv_line(
@@ -169,7 +158,6 @@ def labelled_bar_lines(labelled_bars: DataFrame) -> DataFrame:
                                                  "fiscal_year", "fiscal_quarter", "beat")],
         ).alias("line"),
     )
-    return with_headers(body, LABELLED_BAR_HEADER)
 
 
 def training_set_lines(features: DataFrame) -> DataFrame:

@@ -24,9 +24,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatcast.operators.merge_tables import BATCH
+from beatcast.operators.merge_tables import BATCH, MergeTable
 from beatcast.operators.prices import classify_price_rows
-from beatcast.plans.upsert_jobs import merge_price_rows, merge_release_files
+from beatcast.plans.upsert_jobs import STORED_BAR_SCHEMA, merge_price_rows, merge_release_files, price_versions
 from beatcast.sources.tables import SCHEMAS, table_path
 
 
@@ -114,9 +114,21 @@ def quarantine_counts(raw_rows: DataFrame) -> DataFrame:
     return classify_price_rows(raw_rows).groupBy("reason").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def latest_bars(bars: DataFrame) -> DataFrame:
-    """Each ticker's bar with the greatest date (close and volume, nulls kept)."""
-    latest = bars.groupBy("ticker").agg(
-        F.max_by(F.struct("date", "close", "volume"), "date").alias("b")
-    )
-    return latest.select("ticker", "b.date", "b.close", "b.volume")
+def latest_bar_table(spark: SparkSession, path: str) -> MergeTable:
+    """One bar per ticker: that of the newest day, as its newest download has it."""
+    newest_first = [F.col("date").desc(), F.col("fetched_at").desc(), F.col("fetch_id").desc()]
+    return MergeTable(spark, path, ["ticker"], newest_first, STORED_BAR_SCHEMA)
+
+
+def stream_latest_bars(spark: SparkSession, data_dir: str, path: str, checkpoint: str) -> MergeTable:
+    """Keep the latest bar of every ticker; each micro-batch adds one row per ticker it names."""
+    table = latest_bar_table(spark, path)
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        versions = price_versions(batch)
+        newest = versions.groupBy("ticker").agg(F.max_by(F.struct(*versions.columns), "date").alias("bar"))
+        table.merge(newest.select("bar.*"))
+        table.compact_if_needed()
+
+    run_available(landed_stream(spark, data_dir, "price_rows"), handle, checkpoint, "latest_bars")
+    return table

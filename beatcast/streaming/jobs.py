@@ -16,9 +16,9 @@ from beatcast.plans.upsert_jobs import bar_table, release_table
 from beatcast.plans.workspace import table_location
 from beatcast.streaming.features import FEATURE_SCHEMA, PREDICTION_SCHEMA, run_feature_stream
 from beatcast.streaming.ingest import (
-    latest_bars,
     quarantine_counts,
     stored_raw_prices,
+    stream_latest_bars,
     stream_prices,
     stream_raw_prices,
     stream_releases,
@@ -46,8 +46,8 @@ def streaming_release_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_bar_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's most recent trading-day bar, from the price-row stream."""
     tables, checkpoint = _paths(spark, data_dir, "latest_bar_per_ticker")
-    stream_prices(spark, data_dir, f"{tables}/bars", checkpoint)
-    return latest_bars(bar_table(spark, f"{tables}/bars").current())
+    latest = stream_latest_bars(spark, data_dir, f"{tables}/latest", checkpoint)
+    return latest.current().select("ticker", "date", "close", "volume")
 
 
 def streaming_quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
