@@ -24,7 +24,7 @@ EXAMPLE_COLUMNS = ("yr", "qtr") + FEATURE_FLAGS + ("target",)
 SPLIT_WEIGHTS = (0.8, 0.2)
 SPLIT_SEED = 99
 
-# Random forest settings of the reference model.
+# Random forest settings.
 FOREST_TREES = 15
 FOREST_DEPTH = 5
 FOREST_BINS = 50
