@@ -42,7 +42,7 @@ def text_column(batch: pa.RecordBatch, name: str) -> pa.Array:
 
 
 def text_slices(
-    batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = 4 << 20
+    batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = 2 << 20
 ) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each piece holds about ``max_bytes`` of text.
 
