@@ -76,9 +76,11 @@ def stream_prices(spark: SparkSession, data_dir: str, table_path_: str, checkpoi
     as refreshing the features of the tickers it touched.
     """
     def handle(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()  # read once for the table and the quarantine
         merge_price_rows(spark, table_path_, batch).compact_if_needed()
         if on_batch is not None:
             on_batch(batch)
+        batch.unpersist()
 
     run_available(landed_stream(spark, data_dir, "price_rows"), handle, checkpoint, "price_rows_ingest")
 
@@ -87,9 +89,11 @@ def stream_releases(spark: SparkSession, data_dir: str, table_path_: str, checkp
                     on_batch: Callable[[DataFrame], None] | None = None) -> None:
     """Merge every landed release payload into the release table at ``table_path_``."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()  # read once for the table and the quarantine
         merge_release_files(spark, table_path_, batch).compact_if_needed()
         if on_batch is not None:
             on_batch(batch)
+        batch.unpersist()
 
     run_available(landed_stream(spark, data_dir, "release_files"), handle, checkpoint, "release_files_ingest")
 

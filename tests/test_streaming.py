@@ -11,7 +11,7 @@ from beatcast.plans import stages
 from beatcast.plans.upsert_jobs import bar_table
 from beatcast.sources.tables import read_table
 from beatcast.streaming.features import FEATURE_SCHEMA, run_feature_stream
-from beatcast.streaming.ingest import stream_prices
+from beatcast.streaming.ingest import stream_latest_bars, stream_prices
 from compare import mismatches
 
 CUTOFF = "2016-03-01"
@@ -50,3 +50,16 @@ def test_price_stream_tolerates_repeated_files(spark, mid_dir, scratch):
     stream_prices(spark, data, table, checkpoint)
     got = bar_table(spark, table).current().select(*BAR_COLUMNS)
     assert mismatches(got, stages.bars(spark, mid_dir).toPandas(), ["ticker", "date"]) == []
+
+
+def test_latest_bars_follow_later_files(spark, mid_dir, scratch):
+    data = os.path.join(scratch, "landing")
+    table, checkpoint = os.path.join(scratch, "latest"), os.path.join(scratch, "checkpoint")
+    for late in (True, False):  # the older downloads arrive last
+        cond = F.col("fetched_at") >= F.lit(CUTOFF).cast("timestamp")
+        rows = read_table(spark, mid_dir, "price_rows").where(cond if late else ~cond)
+        rows.coalesce(1).write.mode("append").parquet(os.path.join(data, "price_rows.parquet"))
+        latest = stream_latest_bars(spark, data, table, checkpoint)
+    newest = stages.bars(spark, mid_dir).groupBy("ticker").agg(F.max_by(F.struct("date", "close", "volume"), "date").alias("bar"))
+    got = latest.current().select("ticker", "date", "close", "volume")
+    assert mismatches(got, newest.select("ticker", "bar.*").toPandas(), ["ticker"]) == []
