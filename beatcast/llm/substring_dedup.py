@@ -50,7 +50,7 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def find_segments(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(text, start, windows, anchor, repeats) of every segment; ``start`` counts from the text.
 
-    ``repeats`` marks segments in which a window may occur twice.
+    ``repeats`` marks segments in which a window occurs twice.
     """
     if len(words) < WINDOW:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, bool))
@@ -59,7 +59,7 @@ def find_segments(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.
     shingles = run_hashes(words, at, at + ANCHOR)
     span = WINDOW - ANCHOR + 1
     close = np.zeros(runs, bool)
-    for step in range(1, span):
+    for step in range(1, span + 1):  # neighbouring places of one anchor are at most this far apart
         close[:-step] |= shingles[:-step] == shingles[step:]
     lowest, width = shingles, 1
     while width < span:  # smallest shingle among the next ``span``
@@ -74,7 +74,15 @@ def find_segments(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.
     begin = np.flatnonzero(new)
     windows = np.diff(np.append(begin, len(starts)))
     seen = np.concatenate(([0], np.cumsum(close)))
-    repeats = seen[starts[begin] + windows - 1 + span] > seen[starts[begin]]
+    # Only segments that hold a five-word run twice can hold a window twice.
+    maybe = np.flatnonzero(seen[starts[begin] + windows - 1 + span] > seen[starts[begin]])
+    segment, length = np.repeat(maybe, windows[maybe]), windows[maybe]
+    at = np.arange(length.sum()) + np.repeat(starts[begin[maybe]] - np.cumsum(length) + length, length)
+    content = run_hashes(words, at, at + WINDOW)
+    order = np.lexsort((content, segment))
+    same = (np.diff(content[order]) == 0) & (np.diff(segment[order]) == 0)
+    repeats = np.zeros(len(begin), bool)
+    repeats[segment[order[1:]][same]] = True
     return text[begin], starts[begin] - first[text[begin]], windows, lowest[begin], repeats
 
 

@@ -137,8 +137,8 @@ def test_index_finds_every_occurrence():
         assert sorted(index.suffixes[low:high].tolist()) == there
 
 
-def test_repeated_passages_match_brute_force(make_docs, odd_texts, monkeypatch):
-    rows = families(odd_texts)
+def without_passages(rows):
+    """(n_words, n_removed, kept_text) by doc_id, window by window."""
     seen, expected = set(), {}
     for doc_id, text in rows:
         words = (text or "").encode().split()
@@ -149,12 +149,27 @@ def test_repeated_passages_match_brute_force(make_docs, odd_texts, monkeypatch):
                 keep[i : i + 20] = [False] * 20
             seen.add(window)
         expected[doc_id] = (len(words), keep.count(False), b" ".join(w for w, k in zip(words, keep) if k).decode())
+    return expected
+
+
+def test_repeated_passages_match_brute_force(make_docs, odd_texts, monkeypatch):
+    rows = families(odd_texts)
+    expected = without_passages(rows)
     for segments in (2000, 2):  # with few and with crowded anchors
         monkeypatch.setattr(substring_dedup, "SEGMENTS", segments)
         got = substring_dedup.remove_repeated_passages(make_docs(rows)).collect()
         assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in got} == expected
 
 
+def test_lines_of_every_length_that_repeat_in_one_document(make_docs):
+    rng = random.Random(9)
+    rows = [(n, " ".join([sentence(rng, n, "abcdefghijklmnopqrstuvwxyz")] * (20 // n + 2))) for n in range(1, 22)]
+    expected = without_passages(rows)
+    assert expected[16][:2] == (48, 32)
+    got = substring_dedup.remove_repeated_passages(make_docs(rows)).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in got} == expected
+
+
 def test_repeated_rows_keep_what_they_share(make_docs):
     text = sentence(random.Random(6), 50)
     got = substring_dedup.remove_repeated_passages(make_docs([(1, text), (1, text), (2, text)])).collect()
