@@ -139,12 +139,18 @@ def identify_language(docs: DataFrame, languages: list[str], prototypes: np.ndar
 
 
 def with_language(docs: DataFrame) -> DataFrame:
-    """Documents in a language of their own labels; those without a letter go.
+    """Documents with a letter; those without a language get the predicted one as their ``lang``.
 
-    Columns and rows are otherwise unchanged.
+    Languages are learned from the documents' own labels, of which ``und`` is none. If there
+    are no labels, ``lang`` stays as it is. Columns and rows are otherwise unchanged.
     """
-    found = identify_language(docs, *language_prototypes(docs))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select("row.*")
+    languages, prototypes = language_prototypes(docs.where(F.col("lang") != UNDETERMINED))
+    if not languages:  # one without a name stands for all
+        languages, prototypes = [None], np.zeros((1, DIMENSIONS))
+    found = identify_language(docs, languages, prototypes)
+    lang = F.coalesce(F.nullif("row.lang", F.lit(UNDETERMINED)), "lang_pred", "row.lang")
+    named = found.where(~F.col("lang_pred").eqNullSafe(UNDETERMINED)).select(F.col("row").withField("lang", lang).alias("row"))
+    return named.select("row.*")
 
 
 def held_out(doc_id: Column) -> Column:

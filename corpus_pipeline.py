@@ -17,7 +17,7 @@ from beatcast.llm.tables import corpus_table, new_folder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are in no language: those without a letter."""
+    """Name the language of documents without one; drop those without a letter."""
     return with_language(docs)
 
 

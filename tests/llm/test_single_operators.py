@@ -42,6 +42,19 @@ def test_languages_without_labels(make_docs):
     assert language.with_language(make_docs([])).count() == 0
 
 
+def test_unlabelled_documents_stay_and_get_a_language(make_docs):
+    rng = random.Random(9)
+    texts = [sentence(rng, 30, LETTERS[lang]) for lang in ("xx", "yy")] * 4
+    rows = [(i, text, None) for i, text in enumerate(texts)] + [(90, "12 !", None), (91, None, None)]
+    docs = make_docs(rows)
+    kept = language.with_language(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(i, None) for i in range(8)]
+    labels = ["xx", "yy", "xx", "yy", None, None, "und", "und"]
+    some = make_docs([(i, text, lang) for (i, text, _), lang in zip(rows, [*labels, "xx", "yy"])])
+    assert sorted((r.doc_id, r.lang) for r in language.with_language(some).collect()) == list(enumerate(["xx", "yy"] * 4))
+
+
 def test_text_counts_match_brute_force(make_docs, odd_texts):
     rng = random.Random(2)
     texts = [*odd_texts, "la " * 90, "a b c a b c a b", "a b c x a b c", "#1 | *two*\nsame\nsame\n \n \nsame", sentence(rng, 80, "ab")]
