@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import string
 import unicodedata
+from collections.abc import Iterator
 from hashlib import blake2b
 
 # Given names by script and gender, and family names by script (and gender, where they bend).
@@ -38,7 +39,7 @@ _NAME = r"[^\W\d_a-zа-я][^\W\d_A-ZА-Я]+"
 PATTERNS = {
     "email": r"[\w.%+-]+@(?:[\w-]+\.)+[A-Za-z]{2,}",
     "secret": r"(?<=AKIA)[0-9A-Z]{16}\b|(?i:\b(?:password|passwd|pwd|token|secret|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?)(?P<value>[^\s\"',;]{6,})",
-    "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
+    "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\w]|\.\d)",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\w.+-])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\w-])",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
@@ -49,6 +50,17 @@ ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTE
 # Holds for every text with an entity, and is quick to test.
 HINT = r"[0-9@]|(?i:password|passwd|pwd|token|secret|api[_-]?key)|" + "|".join(TITLES["f"] + TITLES["m"])
 
+# How many characters a country's account numbers (IBAN) have.
+IBAN_LENGTHS = {
+    country: int(length)
+    for length, countries in {
+        "15": "NO", "16": "BE", "18": "DK FI FO GL NL", "19": "MK SI", "20": "AT BA EE KZ LT LU XK", "21": "CH HR LI LV",
+        "22": "BG BH CR DE GB GE IE ME RS VA", "23": "AE GI IL IQ TL", "24": "AD CZ ES MD PK RO SA SE SK TN VG", "25": "PT",
+        "26": "IS TR", "27": "FR GR IT MC MR SM", "28": "AL AZ BY CY DO GT HU LB PL SV", "29": "BR EG PS QA UA", "30": "JO KW MU",
+    }.items()
+    for country in countries.split()
+}
+
 
 class Permutation:
     """A keyed one-to-one mapping of range(size) onto itself that leaves no value in place.
@@ -115,6 +127,32 @@ def _iban_check(country: str, account: str) -> int:
     return 98 - int("".join(str(int(c, 36)) for c in account + country + "00")) % 97
 
 
+def account_length(found: str) -> int:
+    """Length of the account number that ``found`` begins with, or 0 if its check digits are wrong.
+
+    The words that follow an account number can look like more groups of it.
+    """
+    right = {}
+    for end in (m.start() for m in re.finditer(" |$", found)):
+        plain = found[:end].replace(" ", "")
+        if len(plain) >= 15 and _iban_check(plain[:2], plain[4:]) == int(plain[2:4]):
+            right[len(plain)] = end
+    return right.get(IBAN_LENGTHS.get(found[:2]), max(right.values(), default=0))
+
+
+def entities(text: str) -> Iterator[tuple[str, int, int, re.Match]]:
+    """(kind, start, end, match) of the personal data in a text, from left to right."""
+    at = 0
+    while m := ENTITY.search(text, at):
+        kind = next(k for k in PATTERNS if m[k] is not None)
+        start, end = m.span("name" if kind == "person" else "value" if m["value"] else kind)
+        if kind == "iban":
+            end = start + account_length(m[0])
+        if end > start:
+            yield kind, start, end, m
+        at = max(end, start + 1)
+
+
 class Surrogates:
     """Replaces the entities of one text after another; the same key gives the same surrogates."""
 
@@ -131,8 +169,6 @@ class Surrogates:
 
     def iban(self, found: str) -> str:
         plain = found.replace(" ", "")
-        if _iban_check(plain[:2], plain[4:]) != int(plain[2:4]):
-            return found
         account = renamed(plain[4:], self.keys["iban"])
         return _filled(found, f"{plain[:2]}{_iban_check(plain[:2], account):02}{account}")
 
@@ -182,21 +218,19 @@ class Surrogates:
     def replace(self, text: str) -> tuple[str, int]:
         """The text with its entities replaced, and their number."""
         given: dict[tuple, str] = {}
-        present = {part for m in ENTITY.finditer(text) if m["person"] for part in re.split("[ -]", m["name"])}
-        count = 0
-
-        def new(m: re.Match) -> str:
-            nonlocal count
-            kind = next(k for k in PATTERNS if m[k] is not None)
-            old = m["name"] if kind == "person" else m["value"] or m[0]
+        found = list(entities(text))
+        present = {part for kind, start, end, _ in found if kind == "person" for part in re.split("[ -]", text[start:end])}
+        pieces, at, count = [], 0, 0
+        for kind, start, end, m in found:
+            old = text[start:end]
             if kind == "person":
                 made = self.person(old, "f" if m["title"] in TITLES["f"] else "m", given, present)
             else:
                 made = getattr(self, kind)(old)
             count += made != old
-            return m[0][: len(m[0]) - len(old)] + made
-
-        text = ENTITY.sub(new, text)
+            pieces += [text[at:start], made]
+            at = end
+        text = "".join([*pieces, text[at:]])
         if given:  # the same people where the text names them without a form of address
             again = {part: made for (*_, part), made in reversed(given.items())}
             text = re.sub(rf"\b(?:{'|'.join(map(re.escape, again))})\b", lambda m: again[m[0]], text)

@@ -117,6 +117,27 @@ def test_surrogates_keep_format_and_identity():
     assert Surrogates(b"key").replace(PRIVATE) == (new, count) != Surrogates(b"other").replace(PRIVATE)
 
 
+# Account numbers from the countries' published examples, not anyone's.
+ACCOUNTS = ["ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "NO93 8601 1117 947",
+            "PL61 1090 1014 0000 0712 1981 2874", "SE45 5000 0000 0583 9825 7466", "DE89 3704 0044 0532 0130 00"]
+
+
+@pytest.mark.parametrize("after", ["", " EUR", " BANK 2024", " 12 A", " TRANSFERRED", ", paid"])
+def test_account_numbers_before_other_words(after):
+    for account in [*ACCOUNTS, *(a.replace(" ", "") for a in ACCOUNTS)]:
+        new, count = Surrogates(b"key").replace(f"To {account}{after}")
+        assert count == 1 and account[5:] not in new
+        assert new.startswith(f"To {account[:2]}") and new.endswith(after) and len(new) == len(f"To {account}{after}")
+        assert new[3 : 3 + len(account)].count(" ") == account.count(" ")
+
+
+def test_numbers_after_what_is_no_account():
+    # A made-up card number; AB12 and the first account take its groups for theirs.
+    for before, n in (("AB12", 1), (ACCOUNTS[2], 2)):
+        new, count = Surrogates(b"key").replace(f"{before} 4111 1111 1111 1111")
+        assert count == n and "1111 1111" not in new
+
+
 def test_many_people_keep_their_own_names():
     rng = random.Random(4)
     names = list({sentence(rng, 1).capitalize() for _ in range(90)})
