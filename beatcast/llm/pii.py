@@ -22,7 +22,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Rows (row, n_replaced), one per document; ``row`` is the document with its new text.
 
     Replaced are e-mail and IP addresses, phone, card, social security and bank account
-    numbers, passwords and access keys, and names after a form of address. Equal values
+    numbers, passwords and access keys, and names that follow a form of address
+    or begin with a common given name. Equal values
     get equal surrogates in all documents that are treated with one key. Null texts stay
     null, and texts without entities stay as they are.
     """

@@ -14,6 +14,9 @@ import string
 import unicodedata
 from collections.abc import Iterator
 from hashlib import blake2b
+from ipaddress import IPv6Address
+
+from beatcast.llm.given_names import GENDER
 
 # Given names by script and gender, and family names by script (and gender, where they bend).
 GIVEN = {
@@ -33,9 +36,17 @@ TITLES = {
     "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "госпожа"],
     "m": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "господин"],
 }
+# Forms of address that do not tell the gender.
+NEUTRAL = ["Dr", "Prof", "Professor", "Professeur", "Profesor", "Доктор", "доктор", "Профессор", "профессор"]
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-_NAME = r"[^\W\d_a-zа-я][^\W\d_A-ZА-Я]+"
+_LOWER = "".join(c for c in map(chr, range(0x530)) if c.islower())
+_UPPER = "".join(c for c in map(chr, range(0x530)) if c.isupper())
+_NAME = rf"(?:[DLO]['’]|Ma?c|D[ei]|L[ae])?[^\W\d_{_LOWER}][^\W\d_{_UPPER}]+"
+# What can stand before a part of a name, and stays: initials and particles.
+_BEFORE = rf"(?:(?:[{_UPPER}]\.|von|van|zu|de|del|della|di|da|dos|du|la|las|los|le|der|den|ter) ){{0,3}}"
+_MORE = rf"[ -]{_BEFORE}{_NAME}"
+_NEUTRAL = rf"(?:{'|'.join(NEUTRAL)})\b\.?"
 PATTERNS = {
     "email": r"[\w.%+-]+@(?:[\w-]+\.)+[A-Za-z]{2,}",
     "secret": r"(?<=AKIA)[0-9A-Z]{16}\b|(?i:\b(?:password|passwd|pwd|token|secret|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?)(?P<value>[^\s\"',;]{6,})",
@@ -44,11 +55,15 @@ PATTERNS = {
     "phone": r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\w.+-])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\w-])",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?<![\w.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{3,4}(?![\w-])",
-    "person": rf"\b(?P<title>{'|'.join(TITLES['f'] + TITLES['m'])})\b\.? (?P<name>{_NAME}(?:[ -]{_NAME}){{0,2}})",
+    "ipv6": r"(?<![\w:.])[23Ff][0-9A-Fa-f]{3}(?::[0-9A-Fa-f]{0,4}){2,8}(?![\w:]|\.\d)",
+    "person": rf"\b(?:(?:(?P<title>{'|'.join(TITLES['f'] + TITLES['m'])})\b\.?|{_NEUTRAL})(?: {_NEUTRAL})* (?P<name>(?!{_NEUTRAL}){_BEFORE}{_NAME}(?:{_MORE}){{0,3}})"
+    rf"|(?P<known>(?:{'|'.join(sorted(GENDER))})\b(?:{_MORE}){{1,3}}))",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 # Holds for every text with an entity, and is quick to test.
-HINT = r"[0-9@]|(?i:password|passwd|pwd|token|secret|api[_-]?key)|" + "|".join(TITLES["f"] + TITLES["m"])
+HINT = r"[0-9@]|:[A-Fa-f]{0,4}:|(?i:password|passwd|pwd|token|secret|api[_-]?key)|" + "|".join(
+    [*TITLES["f"], *TITLES["m"], *NEUTRAL, *(f"{name}[ -]" for name in sorted(GENDER))]
+)
 
 # How many characters a country's account numbers (IBAN) have.
 IBAN_LENGTHS = {
@@ -140,14 +155,23 @@ def account_length(found: str) -> int:
     return right.get(IBAN_LENGTHS.get(found[:2]), max(right.values(), default=0))
 
 
+def is_ipv6(found: str) -> bool:
+    try:
+        return bool(IPv6Address(found))
+    except ValueError:
+        return False
+
+
 def entities(text: str) -> Iterator[tuple[str, int, int, re.Match]]:
     """(kind, start, end, match) of the personal data in a text, from left to right."""
     at = 0
     while m := ENTITY.search(text, at):
         kind = next(k for k in PATTERNS if m[k] is not None)
-        start, end = m.span("name" if kind == "person" else "value" if m["value"] else kind)
+        start, end = m.span(("name" if m["name"] else "known") if kind == "person" else "value" if m["value"] else kind)
         if kind == "iban":
             end = start + account_length(m[0])
+        elif kind == "ipv6" and not is_ipv6(m[0]):  # a time, for example
+            end = start
         if end > start:
             yield kind, start, end, m
         at = max(end, start + 1)
@@ -179,6 +203,16 @@ class Surrogates:
         value = Permutation(255 << 24, self.keys["ip"])((first - 1) << 24 | int.from_bytes(bytes(rest), "big"))
         return ".".join(map(str, ((value >> 24) + 1, *(value & 0xFFFFFF).to_bytes(3, "big"))))
 
+    def ipv6(self, found: str) -> str:
+        """Keeps the first group, which tells the kind of address, and where zeros are left out."""
+        new = str(IPv6Address(found))
+        while True:  # until the address is in its shortest form, so that no two meet in one
+            new = new[:4] + renamed(new[4:], self.keys["ipv6"], ("0123456789abcdef",))
+            if str(IPv6Address(new)) == new:
+                break
+        new = IPv6Address(new).exploded if len(found) == 39 else new
+        return new.upper() if found.isupper() else new
+
     def phone(self, found: str) -> str:
         digits = re.sub(r"\D", "", found)
         country = max(len(digits) - 10, 1) if found[0] == "+" else 0
@@ -193,14 +227,21 @@ class Surrogates:
         payload = digits[0] + renamed(digits[1:-1], self.keys["card"])
         return _filled(found, f"{payload}{(_luhn(payload) + int(digits[-1]) - _luhn(digits[:-1])) % 10}")
 
-    def person(self, name: str, gender: str, given: dict[tuple, str], present: set[str]) -> str:
+    def person(self, name: str, title: str | None, given: dict[tuple, str], present: set[str]) -> str:
         """Another name of the same gender and script; the last part is the family name.
 
         ``given`` maps the parts already replaced in this text, ``present`` holds its own.
         """
         parts = re.split(r"([ -])", name)
-        script = "cyrillic" if "CYRILLIC" in unicodedata.name(name[0], "") else "latin"
-        for i in range(0, len(parts), 2):
+        own = [i for i in range(0, len(parts), 2) if parts[i][0] not in _LOWER and parts[i][-1] != "."]
+        first = parts[own[0]]
+        if title:
+            gender = "f" if title in TITLES["f"] else "m"
+        else:  # as before in this text, or as the name tells
+            known = (who[2] for who in given if who[2] and who[3] == first)
+            gender = next(known, None) or GENDER.get(first) or ("f" if first[-1] in "aа" else "m")
+        script = "cyrillic" if "CYRILLIC" in unicodedata.name(first[0], "") else "latin"
+        for i in own:
             kind, lists = ("family", FAMILY) if i == len(parts) - 1 else ("person", GIVEN)
             who = (kind, script, gender if kind == "person" or script == "cyrillic" else "", parts[i])
             if who not in given:
@@ -224,7 +265,7 @@ class Surrogates:
         for kind, start, end, m in found:
             old = text[start:end]
             if kind == "person":
-                made = self.person(old, "f" if m["title"] in TITLES["f"] else "m", given, present)
+                made = self.person(old, m["title"], given, present)
             else:
                 made = getattr(self, kind)(old)
             count += made != old

@@ -5,15 +5,17 @@ from __future__ import annotations
 import collections
 import random
 import re
+from ipaddress import IPv6Address
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from made_texts import sentence
 from pyspark.sql import functions as F
 
 from beatcast.llm import language, mixing, pii, quality_model, quality_rules, recurrent, toxicity
-from beatcast.llm.surrogates import Permutation, Surrogates
+from beatcast.llm.surrogates import HINT, Permutation, Surrogates
 from beatcast.llm.tables import corpus_table
 
 LETTERS = {"xx": "abcdefgh", "yy": "mnopqrst", "zz": "жзийклмн"}
@@ -138,6 +140,41 @@ def test_numbers_after_what_is_no_account():
         assert count == n and "1111 1111" not in new
 
 
+# Made-up people and addresses.
+@pytest.mark.parametrize(("text", "private"), [
+    ("Then Anna Keller left.", "Anna Keller"),
+    ("By Dr. Anna Keller", "Anna Keller"),
+    ("Ask Prof. Keller now", "Keller"),
+    ("Frau Prof. Dr. Keller kam", "Keller"),
+    ("Mme Dubois était là", "Dubois"),
+    ("With John McDonald and María de la Cruz", "John McDonald María Cruz"),
+    ("Dr. A. O'Brien", "O'Brien"),
+    ("Вчера Ольга Смирнова ушла", "Ольга Смирнова"),
+    ("From 2001:db8::8a2e:370:7334.", "8a2e 7334"),
+    ("At FE80::ABCD:EF, up", "ABCD"),
+    ("At fd12:3456:789a:0001:0000:0000:0000:00ab", "3456 789a 00ab"),
+])
+def test_names_without_gendered_titles_and_long_addresses(text, private):
+    new, count = Surrogates(b"key").replace(text)
+    assert count >= 1 and not any(part in new for part in private.split())
+    kept = [word for word in re.findall(r"\w+", text) if word not in re.findall(r"\w+", private)] if ":" not in text else text.split()[:1]
+    assert all(word in new for word in kept)
+    assert pc.match_substring_regex(pa.array([text]), HINT)[0].as_py()
+
+
+def test_one_person_with_and_without_title():
+    new, _ = Surrogates(b"key").replace("Mrs. Anna Keller came. Anna Keller and Dr. Keller sat. Anna left.")
+    first, family = re.match(r"Mrs\. (\w+) (\w+) came", new).groups()
+    assert new == f"Mrs. {first} {family} came. {first} {family} and Dr. {family} sat. {first} left."
+
+
+def test_one_address_in_all_its_forms():
+    forms = ["2001:db8::1:2", "2001:DB8::1:2", "2001:0db8:0000:0000:0000:0000:0001:0002"]
+    assert len({IPv6Address(Surrogates(b"key").replace(form)[0]) for form in forms}) == 1
+    for text in ("2024:10:12 12:30:45", "Foo::bar std::vector x[1::2] 3:4:5", "an anna keller; Anna left. Keller came"):
+        assert Surrogates(b"key").replace(text) == (text, 0)
+
+
 def test_many_people_keep_their_own_names():
     rng = random.Random(4)
     names = list({sentence(rng, 1).capitalize() for _ in range(90)})
