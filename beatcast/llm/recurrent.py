@@ -182,7 +182,7 @@ def frequent_words(sample: pa.Table) -> np.ndarray:
 
 
 def train(sample: pa.Table, steps: int = 200, rate: float = 0.01, seed: int = 1) -> Classifier:
-    """Fit a classifier to rows (text, label) with ``steps`` updates of Adam.
+    """Fit a classifier to rows (text, label) with Adam, in whole passes of at least ``steps`` updates in all.
 
     Only the label of a whole text is known. The windows of a text share its error by how
     high they score, so those that hold the reason for a label 1 come to stand out.
@@ -193,7 +193,7 @@ def train(sample: pa.Table, steps: int = 200, rate: float = 0.01, seed: int = 1)
     square = {name: np.zeros_like(value) for name, value in model.values.items()}
     batches = list(text_slices(sample.to_batches(), max_bytes=1 << 17))
     order = [i for _ in range(-(-steps // max(len(batches), 1))) for i in rng.permutation(len(batches))]
-    for step, i in enumerate(order[:steps], 1):
+    for step, i in enumerate(order, 1):
         windows, labels = cut_windows(batches[i].column("text")), batches[i].column("label").to_numpy()
         inputs = model.inputs(windows)
         logits, kept = model.forward(inputs, windows.words, keep=True)

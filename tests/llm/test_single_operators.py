@@ -240,6 +240,14 @@ def test_gradients_of_the_recurrent_network():
         assert gradient[at] == pytest.approx((sides[0] - sides[1]) / 2e-4, rel=1e-3)
 
 
+def test_training_reads_the_whole_sample(monkeypatch):
+    rng, seen, inputs = random.Random(10), [], recurrent.Classifier.inputs
+    texts = [f"{sentence(rng, 3)} " * 2500 for _ in range(8)]
+    monkeypatch.setattr(recurrent.Classifier, "inputs", lambda self, windows: seen.append(len(set(windows.text))) or inputs(self, windows))
+    recurrent.train(pa.table({"text": texts, "label": [0, 1] * 4}), steps=1)
+    assert len(seen) > 1 and sum(seen) == len(texts)
+
+
 def expected_targets(sizes):
     """Shares by weight; what exceeds three times a source goes to the others."""
     names = sorted((n for n in sizes if n is not None), key=str.encode) + [None] * (None in sizes)
