@@ -42,13 +42,13 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def warc_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """One WARC 1.1 record. A revisit keeps the HTTP headers and leaves the payload out."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>" if page_id is None else f"<urn:page:{page_id}>",
         "WARC-Target-URI": " ".join((url or "about:blank").split()),
         "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
         "Content-Type": "application/http; msgtype=response",
@@ -70,7 +70,7 @@ def read_record(record: bytes) -> dict:
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
     if fields["WARC-Type"] == "response" and (len(payload) != length or payload_digest(payload) != digest):
         raise ValueError(f"damaged payload in {fields['WARC-Record-ID']}")
-    number = lambda name: int(fields[name].removeprefix("<urn:page:").rstrip(">")) if name in fields else None
+    number = lambda name: int(fields[name].removeprefix("<urn:page:").rstrip(">")) if fields.get(name, "").startswith("<urn:page:") else None
     return {
         "page_id": number("WARC-Record-ID"),
         "url": fields["WARC-Target-URI"],
@@ -157,15 +157,15 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write ``pages`` (page_id, url, html) as packages in ``folder``; rows (path, records).
 
     Of pages with equal payloads the one with the smallest page_id is written in full and
-    the others refer to it. Null pages are empty, and a null page_id is not written. A
-    repeated row is written as often as it comes. A task that runs twice writes other
+    the others refer to it. Null pages are empty. A page without a page_id gets a record id
+    of its own, and is written in full unless a page with one has its payload. A repeated row is written as often as it comes. A task that runs twice writes other
     files; only those of its successful run are returned.
     """
-    pages = pages.where("page_id IS NOT NULL").select(F.col("page_id").cast("long"), "url", "html")
+    pages = pages.select(F.col("page_id").cast("long"), "url", "html")
     digest = F.sha1(F.coalesce("html", F.lit("")))
-    first = pages.groupBy(digest.alias("same")).agg(F.min("page_id").alias("first"), F.max("page_id").alias("last"))
-    first = stored(first.where("first < last").select("same", "first"), "repeated-pages")
-    refers_to = F.when(F.col("first") < F.col("page_id"), F.col("first")).alias("refers_to")
+    first = pages.groupBy(digest.alias("same")).agg(F.min("page_id").alias("first"), F.max("page_id").alias("last"), F.max(F.isnull("page_id")).alias("unnamed"))
+    first = stored(first.where("first < last OR first IS NOT NULL AND unnamed").select("same", "first"), "repeated-pages")
+    refers_to = F.when(F.isnull("page_id") | (F.col("first") < F.col("page_id")), F.col("first")).alias("refers_to")
     records = pages.join(first, digest == F.col("same"), "left").select("page_id", "url", "html", refers_to)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,6 +30,14 @@ def test_pages_come_back_from_their_archives(spark, monkeypatch):
     assert web_archives.read_archives(web_archives.write_archives(table.limit(0), new_folder(spark, "test"))).count() == 0
 
 
+def test_pages_without_a_number_are_archived(spark):
+    pages = [(None, "u", "alone"), (None, "u", "alone"), (None, "v", "shared"), (3, "w", "shared")]
+    packages = web_archives.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), new_folder(spark, "test"))
+    got = [(r.page_id, r.url, r.record_type, r.refers_to, r.payload) for r in web_archives.read_archives(packages).collect()]
+    alone = (None, "u", "response", None, b"alone")
+    assert sorted(got, key=str) == sorted([alone, alone, (None, "v", "revisit", 3, None), (3, "w", "response", None, b"shared")], key=str)
+
+
 @pytest.mark.parametrize("wide", [False, True])
 def test_directories(monkeypatch, wide):
     if wide:  # let the writer use ZIP64 fields for every size, offset and count
