@@ -207,17 +207,17 @@ def near_duplicate_groups(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataF
 def without_near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
     """One document of each near-duplicate group, that with the smallest doc_id.
 
-    Of repeated rows one stays. Documents without a doc_id belong to no group and stay.
+    Of repeated rows one stays. Documents without a doc_id come after the others, so one of
+    them stays where a group has no doc_id.
     """
-    groups = near_duplicate_groups(docs, length)
+    rows = docs.select(F.struct("*").alias("row")).withColumn("print", F.xxhash64("row.text"))
+    # Stand-ins at the upper end of the numbers, one for each text.
+    last = F.lit((1 << 63) - 1) - F.col("print").bitwiseAND(F.lit((1 << 56) - 1))
+    rows = rows.withColumn("doc_id", F.coalesce(F.col("row.doc_id").cast("long"), last))
+    groups = near_duplicate_groups(rows.select("doc_id", "row.text"), length)
     smallest = stored(groups.select(F.col("component_id").alias("kept")).distinct(), "kept-documents")
-    rows = docs.select(F.struct("*").alias("row"))
-    kept = (
-        rows.join(smallest, F.col("row.doc_id") == F.col("kept"), "left_semi")
-        .withColumns({"doc_id": F.col("row.doc_id"), "print": F.xxhash64("row.text")})
-        .dropDuplicates(["doc_id", "print"])
-    )
-    return kept.select("row.*").unionByName(rows.where("row.doc_id IS NULL").select("row.*"))
+    kept = rows.join(smallest, F.col("doc_id") == F.col("kept"), "left_semi")
+    return kept.dropDuplicates(["doc_id", "print"]).select("row.*")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,11 +80,11 @@ def test_crowded_fingerprints_are_split(spark, monkeypatch):
 
 def test_one_document_of_each_group_stays(make_docs):
     rng = random.Random(3)
-    copied, other = sentence(rng, 80), sentence(rng, 80)
-    docs = make_docs([(5, copied), (3, copied), (3, copied), (9, other), (None, other)])
+    copied, other, third = (sentence(rng, 80) for _ in range(3))
+    docs = make_docs([(5, copied), (3, copied), (3, copied), (9, other), (None, other), (None, third), (None, third), (None, third + "\n")])
     kept = simhash.without_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(kept.collect(), key=str) == sorted(make_docs([(3, copied), (9, other), (None, other)]).collect(), key=str)
+    assert sorted(kept.collect(), key=str) == sorted(make_docs([(3, copied), (9, other), (None, third)]).collect(), key=str)
 
 
 def test_components_of_a_long_path_and_a_star(spark):
