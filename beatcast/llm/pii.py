@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -18,14 +19,19 @@ from beatcast.llm.words import text_slices
 KEY_CONF = "spark.beatcast.surrogateKey"
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key. Without one each run draws its own, which nobody can look up."""
+    return spark.conf.get(KEY_CONF, None) or secrets.token_hex(32)
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Rows (row, n_replaced), one per document; ``row`` is the document with its new text.
 
     Replaced are e-mail and IP addresses, phone, card, social security and bank account
-    numbers, passwords and access keys, and names that follow a form of address
-    or begin with a common given name. Equal values
-    get equal surrogates in all documents that are treated with one key. Null texts stay
-    null, and texts without entities stay as they are.
+    numbers, passwords and access keys, and names that follow a form of address or begin
+    with a common given name. Equal values get equal surrogates in all documents that are
+    treated with one key, and different values different ones. Null texts stay null, and
+    texts without entities stay as they are. A text of any length takes time in proportion to it.
     """
 
     def replace(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,5 +53,5 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced, and the number of replacements."""
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    replaced = replace_personal_data(docs, spark.conf.get(KEY_CONF, "beatcast"))
+    replaced = replace_personal_data(docs, surrogate_key(spark))
     return replaced.select("row.doc_id", "row.text", "n_replaced")

@@ -1,14 +1,17 @@
 """Near-duplicate documents by SimHash fingerprints and a binary trie self-join.
 
-Fingerprints that differ in at most three of 64 bits agree in at least one of four
-16-bit quarters, so each is sent to four places, one per quarter. There, the sorted
-fingerprints form a binary trie: pairs of nodes are followed downwards together, the bits
-in which they differ are counted, and a pair is given up once it exceeds the budget.
+Of six blocks of a 64-bit fingerprint, three bits can touch three at most, so two
+fingerprints that near agree in three whole blocks. Each is sent to twenty places, one for
+every choice of three blocks, and meets there only those with the same 31 to 33 bits. In a
+place the sorted fingerprints form a binary trie: pairs of nodes are followed downwards
+together, the bits in which they differ are counted, and a pair is given up once it exceeds
+the budget.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatcast.llm.components import connected_components
-from beatcast.llm.tables import corpus_table, stored
+from beatcast.llm.tables import BROADCAST_ROWS, corpus_table, stored
 from beatcast.llm.words import text_slices
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
-QUARTERS = 4
-# A quarter value shared by more fingerprints than this is dealt out over several tasks.
+# Blocks of a fingerprint, and how many of them two near fingerprints have in common.
+BLOCKS, IN_COMMON = 6, 3
+# Bits below those that all choices of blocks have in common.
+OPEN_BITS = 33
+# Fingerprints of a place with more than this many must agree in one more block.
 GROUP_ROWS = 4096
 # Node pairs, and pairs of fingerprints below them, that are held in memory at once.
 PAIRS_AT_ONCE = 1 << 20
@@ -83,13 +89,13 @@ def trie_pairs(keys: np.ndarray, groups: np.ndarray, budget: int = MAX_BITS) ->
     """Positions of pairs of keys in one group that differ in at most ``budget`` bits.
 
     ``keys`` are distinct within a group and sorted by group and key; the keys of a group
-    agree in their upper 16 bits. A trie node is the run of keys that share its path.
+    agree above their ``OPEN_BITS``. A trie node is the run of keys that share its path.
     """
     edges = np.flatnonzero(np.concatenate(([True], groups[1:] != groups[:-1], [True])))
     nodes = np.stack((edges[:-1], edges[1:]), axis=1)
     nodes = nodes[nodes[:, 1] - nodes[:, 0] > 1]
     ones: dict[int, np.ndarray] = {}
-    stack = [(47, nodes, nodes, np.zeros(len(nodes), np.int8), np.ones(len(nodes), bool))]
+    stack = [(OPEN_BITS - 1, nodes, nodes, np.zeros(len(nodes), np.int8), np.ones(len(nodes), bool))]
     while stack:
         bit, a, b, differ, same = stack.pop()
         pairs = (a[:, 1] - a[:, 0]) * (b[:, 1] - b[:, 0])
@@ -155,34 +161,56 @@ def _links(tables: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield solved(*rest)
 
 
+def covering_keys(keys: np.ndarray, width: int, blocks: int, in_common: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For every choice of ``in_common`` blocks: where each key goes, and the key with these blocks on top.
+
+    The blocks part the lowest ``width`` bits; what stands above them stays. Places of
+    different choices differ.
+    """
+    edges = [width * i // blocks for i in range(blocks + 1)]
+    spans = list(zip(edges, edges[1:]))
+    above = keys >> np.uint64(width) << np.uint64(width) if width < 64 else np.zeros_like(keys)
+    choices = list(combinations(spans, in_common))
+    for number, chosen in enumerate(choices):
+        moved, shared = np.zeros_like(keys), sum(high - low for low, high in chosen)
+        for low, high in [*chosen, *(span for span in spans if span not in chosen)]:
+            moved = moved << np.uint64(high - low) | keys >> np.uint64(low) & np.uint64((1 << high - low) - 1)
+        yield (moved >> np.uint64(width - shared)) * np.uint64(len(choices)) + np.uint64(number), above | moved
+
+
+def _places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every fingerprint under the places where it meets those near to it."""
+    for batch in batches:
+        for place, key in covering_keys(batch.column("bits").to_numpy().view(np.uint64), 64, BLOCKS, IN_COMMON):
+            columns = [pa.array(place.view(np.int64)), pa.array(key.view(np.int64)), batch.column("doc_id")]
+            yield pa.RecordBatch.from_arrays(columns, ["place", "key", "doc_id"])
+
+
+def _narrower_places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Crowded places parted by one more block that two near fingerprints have in common."""
+    for batch in batches:
+        crowd = batch.column("place").to_numpy()
+        for place, key in covering_keys(batch.column("key").to_numpy().view(np.uint64), OPEN_BITS, MAX_BITS + 1, 1):
+            # Below 2**12 within a crowd; negative, unlike the places above.
+            columns = [pa.array(~(crowd << 12 | place.view(np.int64))), pa.array(key.view(np.int64)), batch.column("doc_id")]
+            yield pa.RecordBatch.from_arrays(columns, ["place", "key", "doc_id"])
+
+
 def linked_prints(prints: DataFrame) -> DataFrame:
     """Edges (high, low) between the doc_ids of near fingerprints, from distinct (bits, doc_id).
 
     Every pair within the budget ends up connected; pairs are not listed one by one, so a
-    large family of near copies gives no more edges than members.
+    large family of near copies gives no more edges than members. A fingerprint is copied
+    20 times, and 80 times at most where many crowd, whatever the size of the corpus.
     """
-    turned = [
-        F.struct(
-            F.lit(q).alias("quarter"),
-            F.shiftleft("bits", 16 * q).bitwiseOR(F.shiftrightunsigned("bits", 64 - 16 * q) if q else F.lit(0)).alias("key"),
-        )
-        for q in range(QUARTERS)
-    ]
-    placed = prints.select("doc_id", F.explode(F.array(*turned)).alias("at")).select(
-        "doc_id", "at.key", (F.shiftrightunsigned("at.key", 48) * QUARTERS + F.col("at.quarter")).alias("value")
-    )
-    crowded = placed.groupBy("value").agg(F.count("*").alias("n")).where(F.col("n") > GROUP_ROWS)
-    crowded = stored(crowded.select("value", F.ceil(2 * F.col("n") / GROUP_ROWS).cast("int").alias("parts")), "crowded-prints")
-    # In a crowded group each part meets each other part (and itself) in a place of its own.
-    part = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")
-    meetings = F.transform(
-        F.sequence(F.lit(0), F.col("parts") - 1),
-        lambda other: F.least(part, other) * F.col("parts") + F.greatest(part, other),
-    )
-    placed = placed.join(crowded, "value", "left").select(
-        "doc_id", "key", "value", F.explode(F.when(F.col("parts").isNull(), F.array(F.lit(0))).otherwise(meetings)).alias("meeting")
-    )
-    placed = placed.select(F.xxhash64("value", "meeting").alias("place"), "key", "doc_id")
+    kinds = "place long, key long, doc_id long"
+    placed = prints.select("bits", "doc_id").mapInArrow(_places, kinds)
+    crowded = placed.groupBy("place").agg(F.count("*").alias("n")).where(F.col("n") > GROUP_ROWS)
+    crowded = stored(crowded.select(F.col("place").alias("crowd")), "crowded-prints")
+    if not crowded.isEmpty():
+        crowds = placed.join(crowded, F.col("place") == F.col("crowd")).drop("crowd")
+        others = placed.join(crowded, F.col("place") == F.col("crowd"), "left_anti")
+        placed = others.unionByName(crowds.mapInArrow(_narrower_places, kinds))
     return placed.repartition("place").sortWithinPartitions("place", "key").mapInArrow(_links, "high long, low long")
 
 
@@ -215,9 +243,17 @@ def without_near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS) -> Dat
     last = F.lit((1 << 63) - 1) - F.col("print").bitwiseAND(F.lit((1 << 56) - 1))
     rows = rows.withColumn("doc_id", F.coalesce(F.col("row.doc_id").cast("long"), last))
     groups = near_duplicate_groups(rows.select("doc_id", "row.text"), length)
-    smallest = stored(groups.select(F.col("component_id").alias("kept")).distinct(), "kept-documents")
-    kept = rows.join(smallest, F.col("doc_id") == F.col("kept"), "left_semi")
-    return kept.dropDuplicates(["doc_id", "print"]).select("row.*")
+    # Ids and hashes decide; texts are moved only where very many documents go.
+    removed = stored(groups.where("component_id != doc_id").select(F.col("doc_id").alias("gone")).distinct(), "removed-documents")
+    few = removed.count() <= BROADCAST_ROWS
+    kept = rows.join(F.broadcast(removed) if few else removed, F.col("doc_id") == F.col("gone"), "left_anti")
+    repeated = rows.groupBy("doc_id", "print").count().where("count > 1")
+    repeated = stored(repeated.select(F.col("doc_id").alias("twice"), F.col("print").alias("same")), "repeated-documents")
+    if repeated.isEmpty():
+        return kept.select("row.*")
+    again = (F.col("doc_id") == F.col("twice")) & (F.col("print") == F.col("same"))
+    once = kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "print"])
+    return kept.join(repeated, again, "left_anti").unionByName(once).select("row.*")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

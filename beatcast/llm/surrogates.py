@@ -1,69 +1,88 @@
 """Keyed replacements for personal data that look like what they replace.
 
-Numbers, addresses and secrets are renamed by keyed permutations of all values of one
-format. A permutation gives different values different surrogates by construction, the
-same value always the same one, and none itself; so neither distinctness nor coreference
-needs a table of what the corpus holds. Names come from short lists, where two people can
-meet in one name; within a text each new name is checked against those already given.
+Every value is renamed by a keyed permutation of all values of its format: letters stay
+letters of their alphabet, digits digits. A permutation gives different values different
+surrogates by construction, the same value always the same one, and none itself. So one
+person keeps one new name in all documents, and two people never meet in one, without a
+table of what the corpus holds.
+
+Finding the data takes time in proportion to the text: every pattern begins at the start
+of a word or at a sign that hardly occurs elsewhere, and looks at a bounded stretch.
 """
 
 from __future__ import annotations
 
 import re
 import string
-import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 from ipaddress import IPv6Address
+from typing import NamedTuple
 
 from beatcast.llm.given_names import GENDER
 
-# Given names by script and gender, and family names by script (and gender, where they bend).
-GIVEN = {
-    ("latin", "f"): "Anna Clara Elena Emma Eva Ida Ines Julia Laura Lea Lucia Maria Nina Nora Olivia Paula Rosa Sara Sofia Vera".split(),
-    ("latin", "m"): "Adam Anton Bruno Daniel David Emil Felix Hugo Jonas Leo Lucas Martin Max Oscar Paul Simon Thomas Tim Victor Walter".split(),
-    ("cyrillic", "f"): "Анна Вера Дарья Елена Ирина Мария Нина Ольга Софья Юлия".split(),
-    ("cyrillic", "m"): "Антон Борис Виктор Денис Иван Максим Олег Павел Роман Сергей".split(),
-}
-FAMILY = {
-    ("latin", "f"): "Adler Bennett Berger Brandt Carter Costa Dubois Ellis Fischer Foster Garcia Keller Lambert Lopez Martin Moreau Novak Parker Romero Weber".split(),
-    ("cyrillic", "f"): "Белова Волкова Зайцева Козлова Лебедева Морозова Новикова Орлова Павлова Соколова".split(),
-    ("cyrillic", "m"): "Белов Волков Зайцев Козлов Лебедев Морозов Новиков Орлов Павлов Соколов".split(),
-}
-FAMILY["latin", "m"] = FAMILY["latin", "f"]
-# Forms of address that a name follows, by the gender they tell.
-TITLES = {
-    "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "госпожа"],
-    "m": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "господин"],
-}
-# Forms of address that do not tell the gender.
-NEUTRAL = ["Dr", "Prof", "Professor", "Professeur", "Profesor", "Доктор", "доктор", "Профессор", "профессор"]
+# Forms of address that a name follows.
+TITLES = """
+    Mr Mrs Ms Miss Sir Dr Prof Professor Herr Frau Monsieur Madame Mme Professeur Señor Señora Sr Sra Profesor
+    Господин господин Госпожа госпожа Доктор доктор Профессор профессор Κύριος Κυρία Κος Κα
+""".split()
+# Words that make what they end a place or an organization: Victoria Station, Martin Luther University.
+PLACES = set("""
+    Airport Avenue Bahnhof Bay Boulevard Bridge Building Castle Cathedral Center Centre Church City College Company Corporation County Court
+    Drive Falls Foundation Garden Gardens Gasse Gate GmbH Hall Hospital Hotel House Inc Institut Institute Island Kirche Lake Lane Library
+    Line Ltd Market Memorial Mountain Museum Palace Park Place Platz Port River Road School Square Stadium Station Straße Street Terminal
+    Theatre Tower Universität University Valley Village Weg
+""".split())
+# Words that do not stand before a person's name alone: in March, a Brown bear.
+NOT_BEFORE_NAMES = set("""
+    a an the in this that last next every each early late mid since until during any no some
+    ein eine einen einem einer der das im am un une le la les el los las una
+""".split())
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _LOWER = "".join(c for c in map(chr, range(0x530)) if c.islower())
 _UPPER = "".join(c for c in map(chr, range(0x530)) if c.isupper())
-_NAME = rf"(?:[DLO]['’]|Ma?c|D[ei]|L[ae])?[^\W\d_{_LOWER}][^\W\d_{_UPPER}]+"
+# Chinese, Japanese and Korean names have no capitals, and are short.
+_NAME = rf"(?:[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7a3]{{2,4}}|(?:[DLO]['’]|Ma?c|D[ei]|L[ae])?[{_UPPER}][^\W\d_{_UPPER}]+)"
 # What can stand before a part of a name, and stays: initials and particles.
 _BEFORE = rf"(?:(?:[{_UPPER}]\.|von|van|zu|de|del|della|di|da|dos|du|la|las|los|le|der|den|ter) ){{0,3}}"
-_MORE = rf"[ -]{_BEFORE}{_NAME}"
-_NEUTRAL = rf"(?:{'|'.join(NEUTRAL)})\b\.?"
+_TITLE = rf"(?:{'|'.join(TITLES)})\b\.?"
+NAME = re.compile(rf"\b{_NAME}\b")
+TITLED = re.compile(rf"\b{_TITLE}(?: {_TITLE}){{0,3}} (?P<name>(?!{_TITLE}){_BEFORE}{_NAME}(?:[ -]{_BEFORE}{_NAME}){{0,3}})")
+SEVERAL_NAMES = re.compile(rf"\b{_NAME}(?:[ -]{_BEFORE}{_NAME}){{1,5}}")
+
+# The two sides of an @ in an address.
+LOCAL_PART = re.compile(r"[\w.%+-]{1,64}\Z")
+DOMAIN = re.compile(r"(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}")
 PATTERNS = {
-    "email": r"[\w.%+-]+@(?:[\w-]+\.)+[A-Za-z]{2,}",
-    "secret": r"(?<=AKIA)[0-9A-Z]{16}\b|(?i:\b(?:password|passwd|pwd|token|secret|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?)(?P<value>[^\s\"',;]{6,})",
+    "secret": r"(?<=AKIA)[0-9A-Z]{16}\b|\b(?i:password|passwd|pwd|token|secret|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?(?P<value>[^\s\"',;]{6,})",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\w]|\.\d)",
-    "phone": r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\w.+-])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\w-])",
+    # With a country's number, three groups as in North America, or a national number that begins with 0.
+    "phone": r"(?:\+|(?<![\w.,+-])00)\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,8}){1,5}(?!\d)"
+    r"|(?<![\w.+-])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\w-])"
+    r"|(?<![\w.,+-])\(?0\d{1,4}\)?[ ./-]\d{2,8}(?:(?P<gap>[ .-])\d{2,5}(?:(?P=gap)\d{2,5}){0,3})?(?![\w-]|[.,]\d)",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "card": r"(?<![\w.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{3,4}(?![\w-])",
+    "card": r"(?<![\w.-])[2-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{3,4}(?![\w-])",
     "ipv6": r"(?<![\w:.])[23Ff][0-9A-Fa-f]{3}(?::[0-9A-Fa-f]{0,4}){2,8}(?![\w:]|\.\d)",
-    "person": rf"\b(?:(?:(?P<title>{'|'.join(TITLES['f'] + TITLES['m'])})\b\.?|{_NEUTRAL})(?: {_NEUTRAL})* (?P<name>(?!{_NEUTRAL}){_BEFORE}{_NAME}(?:{_MORE}){{0,3}})"
-    rf"|(?P<known>(?:{'|'.join(sorted(GENDER))})\b(?:{_MORE}){{1,3}}))",
 }
-ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+NUMBERS = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 # Holds for every text with an entity, and is quick to test.
 HINT = r"[0-9@]|:[A-Fa-f]{0,4}:|(?i:password|passwd|pwd|token|secret|api[_-]?key)|" + "|".join(
-    [*TITLES["f"], *TITLES["m"], *NEUTRAL, *(f"{name}[ -]" for name in sorted(GENDER))]
+    [*TITLES, *(f"{name}[ -]" for name in sorted(GENDER))]
+)
+
+# Letters that names are made of: vowels and consonants of three alphabets, and syllables.
+LETTERS = (
+    "aeiou", "bcdfghjklmnpqrstvwxyz",
+    "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ",
+    "αεηιουω", "βγδζθκλμνξπρστφχψ",
+    "".join(map(chr, range(0x4E00, 0x9FA6))), "".join(map(chr, range(0xAC00, 0xD7A4))),
+    "".join(map(chr, range(0x3041, 0x3094))), "".join(map(chr, range(0x30A1, 0x30F5))),
 )
+# Ends of names that tell the gender, and stay.
+GENDERED = re.compile(r"(?:(?:[оеё]в|ин|ск)(?:а|ий|ая|ой)?|[aeiouаяийαςη])\Z")
 
 # How many characters a country's account numbers (IBAN) have.
 IBAN_LENGTHS = {
@@ -109,6 +128,7 @@ class Permutation:
         return self._walk((self._walk(value, False) + 1) % self.size, True)
 
 
+@lru_cache(1 << 16)
 def renamed(text: str, key: bytes, alphabets: tuple[str, ...] = (string.digits, string.ascii_lowercase)) -> str:
     """Replace every character of an alphabet by one of the same; case and the rest stay."""
     radix = [next((a for a in alphabets if c.lower() in a), "") for c in text]
@@ -162,26 +182,69 @@ def is_ipv6(found: str) -> bool:
         return False
 
 
-def entities(text: str) -> Iterator[tuple[str, int, int, re.Match]]:
-    """(kind, start, end, match) of the personal data in a text, from left to right."""
+def luhn_right(digits: str) -> bool:
+    return _luhn(digits[:-1]) == int(digits[-1])
+
+
+class Entity(NamedTuple):
+    kind: str
+    start: int
+    end: int
+
+
+def emails(text: str) -> Iterator[Entity]:
+    at = text.find("@")
+    while at >= 0:
+        local, domain = LOCAL_PART.search(text, max(0, at - 64), at), DOMAIN.match(text, at + 1)
+        if local and domain:
+            yield Entity("email", local.start(), domain.end())
+        at = text.find("@", at + 1)
+
+
+def numbers(text: str) -> Iterator[Entity]:
+    """Numbers, internet addresses and secrets that hold to their format's rules."""
     at = 0
-    while m := ENTITY.search(text, at):
+    while m := NUMBERS.search(text, at):
         kind = next(k for k in PATTERNS if m[k] is not None)
-        start, end = m.span(("name" if m["name"] else "known") if kind == "person" else "value" if m["value"] else kind)
+        start, end = m.span("value" if m["value"] else kind)
         if kind == "iban":
             end = start + account_length(m[0])
         elif kind == "ipv6" and not is_ipv6(m[0]):  # a time, for example
             end = start
+        elif kind == "card" and not luhn_right(re.sub(r"\D", "", m[0])):
+            end = start
+        elif kind == "phone" and m[0].lstrip("(")[0] == "0" and not 9 <= sum(map(str.isdigit, m[0])) <= 15:  # a date, for example
+            end = start
         if end > start:
-            yield kind, start, end, m
+            yield Entity(kind, start, end)
         at = max(end, start + 1)
 
 
+def people(text: str) -> Iterator[Entity]:
+    """Names after a form of address, and those that begin with a known given name."""
+    yield from (Entity("person", *m.span("name")) for m in TITLED.finditer(text))
+    for m in SEVERAL_NAMES.finditer(text):
+        parts = list(NAME.finditer(text, *m.span()))
+        known = next((i for i, part in enumerate(parts[:-1]) if part[0] in GENDER), None)
+        if known is not None and not any(part[0] in PLACES for part in parts[known:]):
+            yield Entity("person", parts[known].start(), m.end())
+
+
+def entities(text: str) -> list[Entity]:
+    """The personal data in a text from left to right; of overlapping finds the first, then the longest."""
+    found, kept, end = sorted({*emails(text), *numbers(text), *people(text)}, key=lambda e: (e.start, -e.end)), [], 0
+    for entity in found:
+        if entity.start >= end:
+            kept.append(entity)
+            end = entity.end
+    return kept
+
+
 class Surrogates:
     """Replaces the entities of one text after another; the same key gives the same surrogates."""
 
     def __init__(self, key: bytes):
-        self.keys = {kind: blake2b(kind.encode(), key=key, digest_size=32).digest() for kind in [*PATTERNS, "family"]}
+        self.keys = {kind: blake2b(kind.encode(), key=key[:64], digest_size=32).digest() for kind in ["email", "person", *PATTERNS]}
 
     def email(self, found: str) -> str:
         rest, dot, top = found.rpartition(".")
@@ -214,65 +277,50 @@ class Surrogates:
         return new.upper() if found.isupper() else new
 
     def phone(self, found: str) -> str:
+        """Keeps the country's number, or the 0 that begins a national one."""
         digits = re.sub(r"\D", "", found)
-        country = max(len(digits) - 10, 1) if found[0] == "+" else 0
-        return _filled(found, digits[:country] + renamed(digits[country:], self.keys["phone"]))
+        abroad = digits.removeprefix("00") if found[0] != "+" else digits
+        if found[0] == "+" or digits.startswith("00"):
+            kept = len(digits) - len(abroad) + max(len(abroad) - 10, 1)
+        else:
+            kept = int(digits[0] == "0")
+        return _filled(found, digits[:kept] + renamed(digits[kept:], self.keys["phone"]))
 
     def social(self, found: str) -> str:
         return renamed(found, self.keys["social"])
 
     def card(self, found: str) -> str:
-        """Keeps the network's digit, and whether the check digit is right."""
+        """Keeps the network's digit and a right check digit."""
         digits = re.sub(r"\D", "", found)
         payload = digits[0] + renamed(digits[1:-1], self.keys["card"])
-        return _filled(found, f"{payload}{(_luhn(payload) + int(digits[-1]) - _luhn(digits[:-1])) % 10}")
-
-    def person(self, name: str, title: str | None, given: dict[tuple, str], present: set[str]) -> str:
-        """Another name of the same gender and script; the last part is the family name.
-
-        ``given`` maps the parts already replaced in this text, ``present`` holds its own.
-        """
-        parts = re.split(r"([ -])", name)
-        own = [i for i in range(0, len(parts), 2) if parts[i][0] not in _LOWER and parts[i][-1] != "."]
-        first = parts[own[0]]
-        if title:
-            gender = "f" if title in TITLES["f"] else "m"
-        else:  # as before in this text, or as the name tells
-            known = (who[2] for who in given if who[2] and who[3] == first)
-            gender = next(known, None) or GENDER.get(first) or ("f" if first[-1] in "aа" else "m")
-        script = "cyrillic" if "CYRILLIC" in unicodedata.name(first[0], "") else "latin"
-        for i in own:
-            kind, lists = ("family", FAMILY) if i == len(parts) - 1 else ("person", GIVEN)
-            who = (kind, script, gender if kind == "person" or script == "cyrillic" else "", parts[i])
-            if who not in given:
-                names, taken = lists[script, gender], {*given.values(), *present}
-                start = int.from_bytes(blake2b(parts[i].encode(), key=self.keys[kind]).digest()[:8], "big") % len(names)
-                step, new = 0, names[start]
-                while new in taken:  # after all single names, double ones
-                    step += 1
-                    at, double = (start + step) % len(names), step // len(names)
-                    new = "-".join([names[at]] + [names[(at + k) % len(names)] for k in range(1, double + 1)])
-                given[who] = new
-            parts[i] = given[who]
-        return "".join(parts)
+        return _filled(found, f"{payload}{_luhn(payload)}")
+
+    def name(self, part: str) -> str:
+        """Another name of the same script, length and capitals; an end that tells the gender stays."""
+        end = GENDERED.search(part, 1)
+        stem = part[: end.start()] if end else part
+        return renamed(stem, self.keys["person"], LETTERS) + part[len(stem) :]
+
+    def person(self, found: str) -> str:
+        return NAME.sub(lambda m: self.name(m[0]), found)
 
     def replace(self, text: str) -> tuple[str, int]:
         """The text with its entities replaced, and their number."""
-        given: dict[tuple, str] = {}
-        found = list(entities(text))
-        present = {part for kind, start, end, _ in found if kind == "person" for part in re.split("[ -]", text[start:end])}
-        pieces, at, count = [], 0, 0
-        for kind, start, end, m in found:
-            old = text[start:end]
-            if kind == "person":
-                made = self.person(old, m["title"], given, present)
-            else:
-                made = getattr(self, kind)(old)
-            count += made != old
-            pieces += [text[at:start], made]
+        found = entities(text)
+        known = {part for kind, start, end in found if kind == "person" for part in NAME.findall(text[start:end])}
+
+        def again(m: re.Match) -> str:
+            """The same people where the text names them without a form of address."""
+            before, after = m.string[max(0, m.start() - 12) : m.start()], m.string[m.end() : m.end() + 16]
+            alone = before.endswith(" ") and (before.split() or [""])[-1].lower() in NOT_BEFORE_NAMES
+            if m[0] not in known or alone or after.startswith(" ") and (re.findall(r"\w+", after) or [""])[0] in PLACES:
+                return m[0]
+            return self.name(m[0])
+
+        pieces, at = [], 0
+        for kind, start, end in [*found, Entity("", len(text), len(text))]:
+            between = text[at:start]
+            pieces.append(NAME.sub(again, between) if known else between)
+            pieces.append(getattr(self, kind)(text[start:end]) if kind else "")
             at = end
-        text = "".join([*pieces, text[at:]])
-        if given:  # the same people where the text names them without a form of address
-            again = {part: made for (*_, part), made in reversed(given.items())}
-            text = re.sub(rf"\b(?:{'|'.join(map(re.escape, again))})\b", lambda m: again[m[0]], text)
-        return text, count
+        return "".join(pieces), len(found)

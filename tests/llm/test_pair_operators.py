@@ -52,14 +52,32 @@ def test_fingerprints_and_groups(make_docs, odd_texts):
 
 def test_trie_join_finds_every_near_pair():
     rng = np.random.default_rng(0)
-    centres = rng.integers(0, 1 << 48, 40, dtype=np.uint64)
-    flips = np.uint64(1) << rng.integers(0, 48, (40, 30, 2), dtype=np.uint64)
+    centres = rng.integers(0, 1 << simhash.OPEN_BITS, 40, dtype=np.uint64)
+    flips = np.uint64(1) << rng.integers(0, simhash.OPEN_BITS, (40, 30, 2), dtype=np.uint64)
     keys = np.unique(centres[:, None] ^ flips[..., 0] ^ flips[..., 1])
     found = {(a, b) for i, j in simhash.trie_pairs(keys, np.zeros(len(keys))) for a, b in zip(i.tolist(), j.tolist())}
     near = np.bitwise_count(keys[:, None] ^ keys[None]) <= 3
     assert {(min(p), max(p)) for p in found} == {(a, b) for a, b in np.argwhere(near).tolist() if a < b}
 
 
+def test_near_fingerprints_share_a_place():
+    rng = np.random.default_rng(3)
+    for width, blocks, in_common, copies in ((64, 6, 3, 20), (33, 4, 1, 4)):
+        keys = rng.integers(0, 1 << 64, 3000, dtype=np.uint64)
+        near = keys.copy()
+        for _ in range(3):
+            near ^= np.uint64(1) << rng.integers(0, width, len(keys), dtype=np.uint64)
+        places = [list(simhash.covering_keys(x, width, blocks, in_common)) for x in (keys, near)]
+        assert len(places[0]) == copies
+        met = np.zeros(len(keys), bool)
+        for (place, key), (other_place, other_key) in zip(*places):
+            assert (np.bitwise_count(key ^ other_key) == np.bitwise_count(keys ^ near)).all()
+            same = place == other_place
+            assert (key[same] >> np.uint64(33) == other_key[same] >> np.uint64(33)).all()
+            met |= same
+        assert met.all()
+
+
 def test_crowded_fingerprints_are_split(spark, monkeypatch):
     monkeypatch.setattr(simhash, "GROUP_ROWS", 8)
     rng = random.Random(2)

@@ -5,6 +5,9 @@ from __future__ import annotations
 import collections
 import random
 import re
+import string
+import time
+import unicodedata
 from ipaddress import IPv6Address
 
 import numpy as np
@@ -171,15 +174,71 @@ def test_one_person_with_and_without_title():
 def test_one_address_in_all_its_forms():
     forms = ["2001:db8::1:2", "2001:DB8::1:2", "2001:0db8:0000:0000:0000:0000:0001:0002"]
     assert len({IPv6Address(Surrogates(b"key").replace(form)[0]) for form in forms}) == 1
-    for text in ("2024:10:12 12:30:45", "Foo::bar std::vector x[1::2] 3:4:5", "an anna keller; Anna left. Keller came"):
+    for text in ("2024:10:12 12:30:45", "7931824386410944", "01.02.2003 or 01-02-2003 12", "0.25 12 34 5678", "Foo::bar std::vector x[1::2] 3:4:5", "an anna keller; Anna left. Keller came"):
         assert Surrogates(b"key").replace(text) == (text, 0)
 
 
-def test_many_people_keep_their_own_names():
+def test_people_keep_their_own_names_in_all_texts():
     rng = random.Random(4)
-    names = list({sentence(rng, 1).capitalize() for _ in range(90)})
-    new, _ = Surrogates(b"key").replace(". ".join(f"Mr {name}" for name in names))
-    assert len(set(new.split("Mr ")[1:])) == len(names)
+    names = sorted({f"K{sentence(rng, 1, string.ascii_lowercase)}" for _ in range(3000)})
+    together, _ = Surrogates(b"key").replace(". ".join(f"Mr {name}" for name in names))
+    made = together.replace("Mr ", "").split(". ")
+    assert len(set(made)) == len(names) and not any(map(str.__eq__, made, names))
+    for name, new in zip(names[::100], made[::100]):
+        assert Surrogates(b"key").replace(f"So Dr. {name} left")[0] == f"So Dr. {new} left"
+
+
+# Made-up sentences in which words look like names.
+@pytest.mark.parametrize(("text", "kept"), [
+    ("Dr. March came in March", "came in March"),
+    ("Mr. Brown saw a Brown bear", "saw a Brown bear"),
+    ("Mr. Brown of Brown University", "of Brown University"),
+    ("At Victoria Station near Martin Luther University", "At Victoria Station near Martin Luther University"),
+])
+def test_words_that_also_are_names(text, kept):
+    new, count = Surrogates(b"key").replace(text)
+    assert new.endswith(kept) and count == (text != kept)
+    assert text == kept or text.split()[1] not in new.removesuffix(kept)
+
+
+# Made-up numbers.
+@pytest.mark.parametrize("number", [
+    "06 12 34 56 78", "020 7946 0958", "0049 30 12345678", "+49 30 12345678", "(030) 1234567", "030/1234567", "0176-123 456 78", "212-555-0142",
+])
+def test_phone_numbers_of_many_countries(number):
+    new, count = Surrogates(b"key").replace(f"Call {number}, or not.")
+    assert count == 1 and number not in new and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", f"Call {number}, or not.")
+    assert new[5:8] == f"Call {number}"[5:8] or number[0] != "+" and not number.startswith("00")
+    assert pc.match_substring_regex(pa.array([number]), HINT)[0].as_py()
+
+
+def test_one_number_written_with_plus_and_zeros():
+    new = [Surrogates(b"key").replace(number)[0] for number in ("+49 30 12345678", "0049 30 12345678")]
+    assert new[0].removeprefix("+") == new[1].removeprefix("00")
+
+
+@pytest.mark.parametrize(("text", "script"), [("Mr. 李雷 left", "CJK"), ("Κος Παπαδόπουλος", "GREEK"), ("Господин Смирнов", "CYRILLIC"), ("Frau Keller", "LATIN")])
+def test_names_keep_their_script(text, script):
+    new, count = Surrogates(b"key").replace(text)
+    old, made = text.split()[1], new.split()[1]
+    assert count == 1 and old != made and len(old) == len(made)
+    assert all(unicodedata.name(c).startswith(script) for c in made)
+
+
+@pytest.mark.parametrize("unit", ["a", "A", "7", "Ab", "aB1", "a.", "a@", "Mr ", "Anna ", "AKIA", "+1", "漢"])
+def test_long_texts_take_time_in_proportion(unit):
+    """A scan that is quadratic in the text would take hours for these."""
+    text = unit * (10_000_000 // len(unit)) if unit in ("a", "7") else unit * (500_000 // len(unit))
+    began = time.process_time()
+    Surrogates(b"key").replace(text)
+    assert time.process_time() - began < 60
+
+
+def test_runs_without_a_key_draw_their_own(spark):
+    assert pii.surrogate_key(spark) != pii.surrogate_key(spark)
+    spark.conf.set(pii.KEY_CONF, "mine")
+    assert pii.surrogate_key(spark) == "mine"
+    spark.conf.unset(pii.KEY_CONF)
 
 
 def test_only_personal_data_changes(make_docs, odd_texts):
