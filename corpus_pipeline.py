@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from beatcast.llm.decontamination import without_contaminated
 from beatcast.llm.language import with_language
 from beatcast.llm.mixing import mix_documents
-from beatcast.llm.pii import KEY_CONF, replace_personal_data
+from beatcast.llm.pii import replace_personal_data, surrogate_key
 from beatcast.llm.simhash import without_near_duplicates
 from beatcast.llm.tables import corpus_table, new_folder
 
@@ -33,7 +33,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def replace_private_values(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put surrogates in the place of personal data."""
-    return replace_personal_data(docs, spark.conf.get(KEY_CONF, "beatcast")).select("row.*")
+    return replace_personal_data(docs, surrogate_key(spark)).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
