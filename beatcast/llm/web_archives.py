@@ -5,8 +5,8 @@ records, each compressed on its own, and an index that says where each record st
 reader takes the directory from the end of the file (ZIP64 fields included), reads the
 index member, and then fetches single records by byte range; nothing is unpacked.
 
-Packages may lie in any store that ``pyarrow.fs`` can open (local or mounted folders,
-HDFS, S3, GCS).
+Packages may lie in any store that ``pyarrow.fs`` can open (mounted folders, HDFS, S3,
+GCS). A folder without a scheme is one of Spark's default file system.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import struct
 import uuid
 import zipfile
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -32,8 +33,9 @@ ARCHIVE = "archive/data.warc.gz"
 INDEX = "indexes/index.cdxj"
 # A package is closed once its archive has this many bytes.
 PACKAGE_BYTES = 256 << 20
-# Records that one task reads back at a time.
-READ_RECORDS = 10_000
+# Bytes of neighbouring records that are fetched in one request, and that one task reads, about.
+READ_BYTES = 1 << 20
+TASK_BYTES = 32 << 20
 
 _END, _END64, _LOCATOR64, _ENTRY, _LOCAL = b"PK\x05\x06", b"PK\x06\x06", b"PK\x06\x07", b"PK\x01\x02", b"PK\x03\x04"
 
@@ -131,13 +133,15 @@ def stored_members(file: BinaryIO, size: int) -> dict[str, tuple[int, int]]:
     return members
 
 
-def _store(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The folder as an address with the scheme of the store that Spark takes it for."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
 
 def write_package(path: str, rows: Iterator[tuple], most: int = PACKAGE_BYTES) -> int:
     """Write records from ``rows`` until the archive holds ``most`` bytes; their number."""
-    store, place = _store(path)
+    store, place = fs.FileSystem.from_uri(path)
     store.create_dir(place.rpartition("/")[0])
     index, at = [], 0
     with store.open_output_stream(place) as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as package:
@@ -158,9 +162,11 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
     Of pages with equal payloads the one with the smallest page_id is written in full and
     the others refer to it. Null pages are empty. A page without a page_id gets a record id
-    of its own, and is written in full unless a page with one has its payload. A repeated row is written as often as it comes. A task that runs twice writes other
-    files; only those of its successful run are returned.
+    of its own, and is written in full unless a page with one has its payload. A repeated
+    row is written as often as it comes. A task that runs twice writes other files; only
+    those of its successful run are returned.
     """
+    folder = qualified(pages.sparkSession, folder)
     pages = pages.select(F.col("page_id").cast("long"), "url", "html")
     digest = F.sha1(F.coalesce("html", F.lit("")))
     first = pages.groupBy(digest.alias("same")).agg(F.min("page_id").alias("first"), F.max("page_id").alias("last"), F.max(F.isnull("page_id")).alias("unnamed"))
@@ -183,24 +189,33 @@ def _again(first: tuple, rest: Iterator[tuple]) -> Iterator[tuple]:
     yield from rest
 
 
-def read_archives(packages: DataFrame) -> DataFrame:
-    """Every record of the packages whose ``path`` is given, with its payload and headers.
+def record_runs(packages: DataFrame) -> DataFrame:
+    """Rows (path, offset, lengths): stretches of neighbouring records of about ``READ_BYTES``, dealt out evenly.
 
-    The indexes are read first; their entries are then dealt out in runs of neighbouring
-    records, so a large package is read by many tasks.
+    There are as many partitions as the bytes call for, and at least one for each core as
+    long as the stretches last.
     """
 
-    def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (path for batch in batches for path in batch.column("path").to_pylist()):
-            store, place = _store(path)
+            store, place = fs.FileSystem.from_uri(path)
             with store.open_input_file(place) as file:
                 members = stored_members(file, file.size())
                 found = [json.loads(line) for line in _read_at(file, *members[INDEX]).splitlines()]
             base = members[ARCHIVE][0]
-            for at in range(0, len(found), READ_RECORDS):
-                run = found[at : at + READ_RECORDS]
-                spans = [[base + x["offset"] for x in run], [x["length"] for x in run]]
-                yield pa.RecordBatch.from_pydict({"path": [path], "offsets": [spans[0]], "lengths": [spans[1]]})
+            for _, run in groupby(found, key=lambda entry: entry["offset"] // READ_BYTES):
+                run = list(run)
+                yield pa.RecordBatch.from_pydict({"path": [path], "offset": [base + run[0]["offset"]], "lengths": [[x["length"] for x in run]]})
+
+    spark = packages.sparkSession
+    found = stored(packages.select("path").mapInArrow(runs, "path string, offset long, lengths array<long>"), "record-runs")
+    size = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, length: total + length)
+    count, total = found.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
+    return found.repartition(max(1, min(count, max(-(-total // TASK_BYTES), spark.sparkContext.defaultParallelism))))
+
+
+def read_archives(packages: DataFrame) -> DataFrame:
+    """Every record of the packages whose ``path`` is given, with its payload and headers."""
 
     kinds = pa.schema(
         [("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("payload_bytes", pa.int64()),
@@ -209,20 +224,21 @@ def read_archives(packages: DataFrame) -> DataFrame:
 
     def records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in (row for batch in batches for row in batch.to_pylist()):
-            store, place = _store(run["path"])
+            store, place = fs.FileSystem.from_uri(run["path"])
             with store.open_input_file(place) as file:
-                read, held = [], 0
-                for offset, length in zip(run["offsets"], run["lengths"]):
-                    read.append(read_record(gzip.decompress(_read_at(file, offset, length))))
-                    held += read[-1]["payload_bytes"]
-                    if held >= 8 << 20:
-                        yield pa.RecordBatch.from_pylist(read, kinds)
-                        read, held = [], 0
-                yield pa.RecordBatch.from_pylist(read, kinds)
-
-    runs = packages.select("path").mapInArrow(entries, "path string, offsets array<long>, lengths array<long>")
+                packed = memoryview(_read_at(file, run["offset"], sum(run["lengths"])))
+            read, held, at = [], 0, 0
+            for length in run["lengths"]:
+                read.append(read_record(gzip.decompress(packed[at : at + length])))
+                at += length
+                held += read[-1]["payload_bytes"]
+                if held >= 8 << 20:
+                    yield pa.RecordBatch.from_pylist(read, kinds)
+                    read, held = [], 0
+            yield pa.RecordBatch.from_pylist(read, kinds)
+
     columns = "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long, payload binary"
-    return runs.repartition(F.col("path"), F.get("offsets", F.lit(0))).mapInArrow(records, columns)
+    return record_runs(packages).mapInArrow(records, columns)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

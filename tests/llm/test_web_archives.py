@@ -14,7 +14,7 @@ from beatcast.llm.tables import new_folder
 
 
 def test_pages_come_back_from_their_archives(spark, monkeypatch):
-    monkeypatch.setattr(web_archives, "READ_RECORDS", 3)
+    monkeypatch.setattr(web_archives, "READ_BYTES", 700)
     pages = [(4, "u", "same"), (2, None, "same"), (9, "a b\r\nc", "é\r\n\r\nWARC/1.1"), (5, "u", None), (7, "u", ""), (1, "u", "x" * 300_000)]
     table = spark.createDataFrame([(i, u, h, 1, "mine") for i, u, h in [*pages, pages[0]]], "page_id long, url string, html string, refers_to int, same string")
     packages = web_archives.write_archives(table, new_folder(spark, "test"))
@@ -38,6 +38,21 @@ def test_pages_without_a_number_are_archived(spark):
     assert sorted(got, key=str) == sorted([alone, alone, (None, "v", "revisit", 3, None), (3, "w", "response", None, b"shared")], key=str)
 
 
+def test_reading_spreads_by_bytes(spark, monkeypatch):
+    monkeypatch.setattr(web_archives, "READ_BYTES", 1000)
+    monkeypatch.setattr(web_archives, "TASK_BYTES", 4000)
+    pages = spark.range(300).selectExpr("id AS page_id", "'u' AS url", "sha2(string(id), 512) AS html")
+    packages = web_archives.write_archives(pages.coalesce(1), new_folder(spark, "test"))
+    assert packages.count() == 1 and packages.first().path.startswith("file:")
+    runs = web_archives.record_runs(packages)
+    read = runs.rdd.glom().map(lambda rows: sum(sum(r.lengths) for r in rows)).collect()
+    assert len(read) == -(-sum(read) // 4000) > 10 and max(read) < 8000
+    assert runs.selectExpr("sum(size(lengths))").first()[0] == 300
+    records = web_archives.read_archives(packages)
+    assert records.rdd.getNumPartitions() == len(read)
+    assert {(r.page_id, r.payload) for r in records.collect()} == {(i, hashlib.sha512(str(i).encode()).hexdigest().encode()) for i in range(300)}
+
+
 @pytest.mark.parametrize("wide", [False, True])
 def test_directories(monkeypatch, wide):
     if wide:  # let the writer use ZIP64 fields for every size, offset and count
