@@ -1,48 +1,98 @@
-"""A compressed full-text index (FM-index) over sequences of numbers, in numpy."""
+"""A compressed full-text index (FM-index) over sequences of numbers, in numpy.
+
+The index keeps the last column of the sorted suffixes as a wavelet matrix, the places of
+a sample of suffixes, and how far neighbouring suffixes agree. It answers how far each
+position of a streamed text can be matched (matching statistics) and where.
+"""
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 
+# Of each sequence every so many-th place is kept; the others are found by walking back to one.
+SAMPLE = 8
+# Streamed texts are cut into stretches of so many positions, which are matched side by side.
+STRETCH = 64
+
+
+class BitPlane:
+    """Bits with a count of the ones before any place."""
+
+    def __init__(self, bits: np.ndarray):
+        self.packed = np.zeros(len(bits) // 64 + 1, np.uint64)
+        self.packed.view(np.uint8)[: -(-len(bits) // 8)] = np.packbits(bits, bitorder="little")
+        self.before = np.concatenate(([0], np.cumsum(np.bitwise_count(self.packed), dtype=np.int64)[:-1]))
+        self.zeros = len(bits) - int(bits.sum())
+
+    def ones(self, places: np.ndarray) -> np.ndarray:
+        block, inside = places >> 6, (places & 63).astype(np.uint64)
+        return self.before[block] + np.bitwise_count(self.packed[block] & ((np.uint64(1) << inside) - np.uint64(1)))
+
+    def __getitem__(self, places: np.ndarray) -> np.ndarray:
+        return (self.packed[places >> 6] >> (places & 63).astype(np.uint64)) & np.uint64(1) == 1
+
 
 class WaveletMatrix:
-    """Counts how often a symbol occurs before a position, from one bit plane per bit."""
+    """Counts how often a symbol occurs before a place, from one bit plane per bit."""
 
     def __init__(self, symbols: np.ndarray, size: int):
-        self.levels = max(int(size - 1).bit_length(), 1)
-        self.planes, self.ranks, self.zeros = [], [], []
-        for level in reversed(range(self.levels)):
+        self.levels = range(max(int(size - 1).bit_length(), 1))[::-1]
+        self.planes = []
+        for level in self.levels:
             bits = (symbols >> level & 1).astype(bool)
-            packed = np.zeros(len(bits) // 64 + 1, np.uint64)
-            packed.view(np.uint8)[: -(-len(bits) // 8)] = np.packbits(bits, bitorder="little")
-            self.planes.append(packed)
-            self.ranks.append(np.concatenate(([0], np.cumsum(np.bitwise_count(packed), dtype=np.int64)[:-1])))
-            self.zeros.append(len(bits) - int(bits.sum()))
+            self.planes.append(BitPlane(bits))
             symbols = np.concatenate((symbols[~bits], symbols[bits]))
-        self.first = self.moved(np.arange(size), np.zeros(size, np.int64))
+        self.first = self._moved(np.arange(size), np.zeros(size, np.int64))
 
-    def moved(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+    def _moved(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Where places end up when every plane sorts by its bit of the symbol."""
-        for level, packed, ranks, zeros in zip(reversed(range(self.levels)), self.planes, self.ranks, self.zeros):
-            block, inside = places >> 6, (places & 63).astype(np.uint64)
-            ones = ranks[block] + np.bitwise_count(packed[block] & ((np.uint64(1) << inside) - np.uint64(1)))
-            places = np.where(symbols >> level & 1, zeros + ones, places - ones)
+        for level, plane in zip(self.levels, self.planes):
+            ones = plane.ones(places)
+            places = np.where(symbols >> level & 1, plane.zeros + ones, places - ones)
         return places
 
     def count(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Occurrences of each symbol before its place."""
-        return self.moved(symbols, places) - self.first[symbols]
+        return self._moved(symbols, places) - self.first[symbols]
+
+    def read(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbol at each place, and how often it occurs before."""
+        symbols = np.zeros(len(places), np.int64)
+        for level, plane in zip(self.levels, self.planes):
+            bits, ones = plane[places], plane.ones(places)
+            symbols |= bits.astype(np.int64) << level
+            places = np.where(bits, plane.zeros + ones, places - ones)
+        return symbols, places - self.first[symbols]
 
 
 class FmIndex:
-    """Index of a collection of sequences of symbols from 1 on; each ends with a 0 in ``text``."""
+    """Index of a collection of sequences of symbols from 1 on; each ends with a 0 in ``text``.
+
+    Matches are followed up to ``most`` symbols.
+    """
 
-    def __init__(self, text: np.ndarray):
+    def __init__(self, text: np.ndarray, most: int):
         ends = np.flatnonzero(text == 0)
-        self.suffixes = self._sorted_suffixes(text, ends)
+        suffixes = self._sorted_suffixes(text, ends)
         size = int(text.max(initial=0)) + 1
+        self.size, self.most = len(text), most
         self.before = np.concatenate(([0], np.cumsum(np.bincount(text, minlength=size))))
-        self.last = WaveletMatrix(text[self.suffixes - 1], size)
+        self.last = WaveletMatrix(text[suffixes - 1], size)
+        # A walk back must not leave its sequence, so the first place of each is in the sample.
+        offset = np.arange(len(text)) - np.repeat(np.append(0, ends[:-1] + 1), np.diff(ends, prepend=-1))
+        chosen = offset[suffixes] % SAMPLE == 0
+        self.sampled, self.places = BitPlane(chosen), suffixes[chosen].astype(np.int32)
+        # How many symbols each sorted suffix has in common with the one before it.
+        self.common = np.zeros(len(text) + 1, np.int8)
+        alike = np.arange(1, len(text))
+        for step in range(most):
+            one, other = suffixes[alike] + step, suffixes[alike - 1] + step
+            alike = alike[(text[one] == text[other]) & (text[one] > 0)]
+            self.common[alike] += 1
+        self.common[0] = -1
+        self._groups: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
     @staticmethod
     def _sorted_suffixes(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -62,20 +112,75 @@ class FmIndex:
                 return order
             rank, step = new, min(step * 2, len(text) - 1)
 
-    def intervals(self, patterns: np.ndarray, least: int = 1) -> tuple[np.ndarray, np.ndarray]:
-        """For each row of ``patterns``, the range of sorted suffixes that begin with it.
+    def groups(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """For every sorted suffix, where those with the same first ``length`` symbols begin and end."""
+        if length not in self._groups:
+            edges = np.flatnonzero(self.common[:-1] < length)
+            sizes = np.diff(np.append(edges, self.size))
+            self._groups[length] = tuple(np.repeat(x, sizes).astype(np.int32) for x in (edges, edges + sizes))
+        return self._groups[length]
+
+    def _extended(self, symbol: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        both = self.last.count(np.concatenate((symbol, symbol)), np.concatenate((low, high)))
+        return self.before[symbol] + both[: len(symbol)], self.before[symbol] + both[len(symbol) :]
+
+    def matching_statistics(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each position of ``text``, how many symbols from there on occur in the index, and a suffix that begins with them.
 
-        The search runs backwards over all patterns at once, one symbol a step. A pattern
-        is given up, with an empty range, as soon as its end occurs fewer than ``least`` times.
+        ``text`` is a collection like the index's own, whose symbols the index may lack. It is
+        read backwards: the range of suffixes that match is extended by one symbol after the
+        other, and shortened at its far end where it could not go on.
         """
-        low = np.zeros(len(patterns), np.int64)
-        high = np.full(len(patterns), len(self.suffixes), np.int64)
-        alive = np.arange(len(patterns))
-        for column in reversed(range(patterns.shape[1])):
-            symbol = patterns[alive, column]
-            low[alive] = self.before[symbol] + self.last.count(symbol, low[alive])
-            high[alive] = self.before[symbol] + self.last.count(symbol, high[alive])
-            rare = high[alive] - low[alive] < least
-            high[alive[rare]] = low[alive[rare]]
-            alive = alive[~rare]
-        return low, high
+        depths, found = np.zeros(len(text), np.int8), np.zeros(len(text), np.int64)
+        ends = np.flatnonzero(text == 0)
+        starts = np.append(0, ends[:-1] + 1)
+        number = -(-(ends - starts) // STRETCH)
+        begin = np.repeat(starts, number) + STRETCH * (np.arange(number.sum()) - np.repeat(np.cumsum(number) - number, number))
+        stop = np.minimum(begin + STRETCH, np.repeat(ends, number))
+        # Each stretch starts a little after its end, with what its last positions match.
+        after = np.minimum(stop + self.most - 1, np.repeat(ends, number))
+        order = np.argsort(begin - after, kind="stable")
+        begin, stop, after = begin[order], stop[order], after[order]
+        low, high, depth = np.zeros(len(begin), np.int64), np.full(len(begin), self.size), np.zeros(len(begin), np.int64)
+        for step in range(int((after - begin).max(initial=0))):
+            going = int(np.searchsorted(begin - after, -step, "left"))
+            at = after[:going] - 1 - step
+            left = np.arange(going)
+            full = left[depth[:going] == self.most]
+            while len(left):
+                if len(full):
+                    depth[full] -= 1
+                    for length in np.unique(depth[full]).tolist():
+                        some = full[depth[full] == length]
+                        first, last = self.groups(length)
+                        low[some], high[some] = first[low[some]], last[high[some] - 1]
+                symbol = text[at[left]]
+                known = symbol < len(self.before) - 1
+                new_low, new_high = self._extended(np.where(known, symbol, 0), low[left], high[left])
+                longer = known & (new_high > new_low)
+                grown = left[longer]
+                low[grown], high[grown] = new_low[longer], new_high[longer]
+                depth[grown] += 1
+                left = full = left[~longer & (depth[left] > 0)]
+            inside = at < stop[:going]
+            depths[at[inside]], found[at[inside]] = depth[:going][inside], low[:going][inside]
+        return depths, found
+
+    def locate(self, suffixes: np.ndarray) -> np.ndarray:
+        """Where in the indexed text the given sorted suffixes start."""
+        places, rows, steps, left = np.zeros(len(suffixes), np.int64), suffixes.copy(), 0, np.arange(len(suffixes))
+        while len(left):
+            here = self.sampled[rows[left]]
+            known = left[here]
+            places[known] = self.places[self.sampled.ones(rows[known])] + steps
+            left = left[~here]
+            symbols, before = self.last.read(rows[left])
+            rows[left] = self.before[symbols] + before
+            steps += 1
+        return places
+
+    @cached_property
+    def repeated(self) -> np.ndarray:
+        """Sorted suffixes whose first ``most`` symbols occur more than once."""
+        alike = self.common >= self.most
+        return np.flatnonzero(alike[:-1] | alike[1:])

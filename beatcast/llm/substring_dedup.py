@@ -5,8 +5,9 @@ agree on the one with the smallest hash, their anchor. That splits the work:
 
 1. Every document is cut into segments, stretches of neighbouring windows with one anchor.
    Anchors that occur only once in the corpus are dropped here, and with them most text.
-2. The remaining segments are sent to shards by anchor. Each shard builds an FM-index of
-   its segments, and backward search finds where every window of theirs occurs.
+2. The remaining segments are sent to shards by anchor. Each shard builds a compressed
+   FM-index of its segments and streams them through it: the matching statistics tell
+   where 20 words and more occur elsewhere, and the sampled places which one is earliest.
 3. Windows that also start earlier are sent back to their documents, whose covered words go.
 """
 
@@ -105,8 +106,8 @@ def repeated_segments(docs: DataFrame) -> DataFrame:
 def _with_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Segments with the hashes of their words; the second of two equal ones comes without.
 
-    What a slice of documents holds twice is settled here, so a passage that very many
-    documents share reaches its shard once per slice.
+    What a slice of documents holds twice is merged here, so a passage that very many
+    documents share reaches its shard once per slice; its other places are dealt out evenly.
     """
     for batch in text_slices(batches):
         words, first = hashed_words(batch.column("text"))
@@ -131,6 +132,7 @@ def _with_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tied = same & (doc[text[earlier]] == doc[text[later]]) & (start[earlier] == start[later])
         run = np.maximum.accumulate(np.where(np.concatenate(([True], ~tied)), np.arange(len(order)), 0)) if len(order) else order
         again[order] = np.concatenate((np.zeros(min(len(order), 1), bool), same))[run] if len(order) else False
+        shard = np.where(again, mixed(shard + begin.astype(np.uint64)), shard)
         length = np.where(again, 0, windows + WINDOW - 1)
         ends = np.concatenate(([0], np.cumsum(length)))
         place = np.repeat(begin - ends[:-1], length) + np.arange(ends[-1])
@@ -146,23 +148,16 @@ def earlier_windows(text: np.ndarray, rank: np.ndarray) -> np.ndarray:
     ``text`` holds sequences of symbols from 1 on, each closed by a 0; ``rank`` says how
     early each position stands in the corpus.
     """
-    index = FmIndex(text)
-    gap = np.concatenate(([0], np.cumsum(text == 0)))
-    starts = np.flatnonzero(gap[WINDOW:] == gap[:-WINDOW]) if len(text) >= WINDOW else np.zeros(0, np.int64)
-    found = np.zeros(len(text), bool)
-    # Equal windows have one range of suffixes, so each is looked up once.
-    content = run_hashes(text.astype(np.uint64), starts, starts + WINDOW)
-    _, one, number = np.unique(content, return_index=True, return_inverse=True)
-    low, high = index.intervals(np.lib.stride_tricks.sliding_window_view(text, WINDOW)[starts[one]], least=2)
-    often = np.flatnonzero(high > low)
-    if len(often):
-        order = often[np.argsort(low[often])]
-        ranks = np.append(rank[index.suffixes], np.iinfo(np.int64).max)
-        least = np.full(len(one), np.iinfo(np.int64).max)
-        # Every second value is the smallest rank of an interval of suffixes.
-        least[order] = np.minimum.reduceat(ranks, np.stack((low[order], high[order]), 1).ravel())[::2]
-        found[starts] = least[number] < rank[starts]
-    return found
+    index = FmIndex(text, WINDOW)
+    length, suffix = index.matching_statistics(text)
+    # The earliest place of every window that occurs twice, at the first suffix of its range.
+    earliest = np.full(len(text), np.iinfo(np.int64).max)
+    rows = index.repeated
+    if len(rows):
+        first = index.groups(WINDOW)[0][rows]
+        new = np.flatnonzero(np.diff(first, prepend=-1))
+        earliest[first[new]] = np.minimum.reduceat(rank[index.locate(rows)], new)
+    return (length == WINDOW) & (earliest[suffix] < rank)
 
 
 def _search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,52 +165,36 @@ def _search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def solved(rows: pa.Table) -> pa.RecordBatch:
         rows = rows.combine_chunks()
-        packed = rows["words"].combine_chunks().cast(pa.large_binary())
-        data, ends = utf8(packed)
+        data, ends = utf8(rows["words"].combine_chunks().cast(pa.large_binary()))
         words, ends = data.view(np.uint64) if data.ctypes.data % 8 == 0 else data.copy().view(np.uint64), ends // 8
-        doc = pa.compute.struct_field(rows["owner"].combine_chunks(), "doc_id").to_numpy(zero_copy_only=False)
-        start, windows, shard = (rows[name].to_numpy() for name in ("start", "windows", "shard"))
-        again = np.diff(ends) == 0
-        # Equal segments: all but the earliest repeat it, and the index needs one of them.
-        content = run_hashes(words, ends[:-1], ends[1:])
-        order = np.lexsort((start, doc, content))
-        order = order[~again[order]]
-        head = np.ones(len(order), bool)
-        head[1:] = content[order[1:]] != content[order[:-1]]
-        leader = order[np.maximum.accumulate(np.where(head, np.arange(len(order)), 0))]
-        tied = (doc[order] == doc[leader]) & (start[order] == start[leader])
-        again[order[~tied]] = True
-        # A shard's only segment can still repeat itself.
-        kept = np.sort(order[head])
-        result = [(rows["owner"].combine_chunks().take(pa.array(np.flatnonzero(again))), start[again], windows[again])]
-        if len(kept):
-            length = np.diff(ends)[kept]
-            closed = np.cumsum(length + 1)
-            into = np.repeat(closed - length - 1, length) + np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-            taken = np.repeat(ends[kept], length) + np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-            text = np.zeros(closed[-1], np.int64)
-            text[into] = np.unique(words[taken], return_inverse=True)[1] + 1
-            member = np.repeat(kept, length + 1)
-            offset = np.arange(len(text)) - np.repeat(closed - length - 1, length + 1)
-            place = start[member] + offset
-            sequence = np.lexsort((place, doc[member]))
-            changed = (np.diff(doc[member][sequence]) != 0) | (np.diff(place[sequence]) != 0)
-            rank = np.zeros(len(text), np.int64)
-            rank[sequence] = np.concatenate(([0], np.cumsum(changed)))
-            hit = np.flatnonzero(earlier_windows(text, rank))
-            run = np.flatnonzero(np.diff(hit, prepend=-2) != 1)
-            hit, length = hit[run], np.diff(np.append(run, len(hit)))
-            # Rows tied with a leader share its windows.
-            result.append((rows["owner"].combine_chunks().take(pa.array(member[hit])), place[hit], length))
-            twins = order[tied & ~head]
-            for twin, lead in zip(twins.tolist(), leader[tied & ~head].tolist()):
-                own = member[hit] == lead
-                result.append((rows["owner"].combine_chunks().take(pa.array([twin] * own.sum(), pa.int64())), place[hit][own], length[own]))
-        owners = pa.concat_arrays([x for x, _, _ in result])
-        return pa.RecordBatch.from_arrays(
-            [owners, pa.array(np.concatenate([x for _, x, _ in result])), pa.array(np.concatenate([x for _, _, x in result]))],
-            ["owner", "start", "windows"],
-        )
+        owners = rows["owner"].combine_chunks()
+        doc = pa.compute.struct_field(owners, "doc_id").to_numpy(zero_copy_only=False)
+        start, windows = (rows[name].to_numpy() for name in ("start", "windows"))
+        length = np.diff(ends)
+        # Segments without words are known to stand earlier in their slice of documents.
+        again, kept = np.flatnonzero(length == 0), np.flatnonzero(length)
+        length = length[kept]
+        closed = np.cumsum(length + 1)
+        text = np.zeros(int(length.sum()) + len(kept), np.int64)
+        inside = np.ones(len(text), bool)
+        inside[closed - 1] = False
+        text[inside] = np.unique(words, return_inverse=True)[1] + 1
+        member = np.repeat(kept, length + 1)
+        place = start[member] + np.arange(len(text)) - np.repeat(closed - length - 1, length + 1)
+        # Repeated rows tie, so they are not earlier than each other.
+        sequence = np.lexsort((place, doc[member]))
+        changed = (np.diff(doc[member][sequence]) != 0) | (np.diff(place[sequence]) != 0)
+        rank = np.zeros(len(text), np.int64)
+        rank[sequence[1:]] = np.cumsum(changed)
+        hit = np.flatnonzero(earlier_windows(text, rank)) if len(text) else np.zeros(0, np.int64)
+        run = np.flatnonzero(np.diff(hit, prepend=-2) != 1)
+        hit, length = hit[run], np.diff(np.append(run, len(hit)))
+        columns = [
+            owners.take(pa.array(np.concatenate((again, member[hit])))),
+            pa.array(np.concatenate((start[again], place[hit]))),
+            pa.array(np.concatenate((windows[again], length))),
+        ]
+        return pa.RecordBatch.from_arrays(columns, ["owner", "start", "windows"])
 
     held, size = [], 0
     for batch in batches:
@@ -235,7 +214,8 @@ def _search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Rows (owner, start, windows): runs of windows that also start earlier in the corpus."""
     segments = stored(repeated_segments(docs), "repeated-segments")
-    grouped = segments.groupBy("owner").agg(F.collect_list(F.struct("start", "windows", "anchor", "shards")).alias("segments"))
+    # Sets, since rows that repeat a document have the same segments.
+    grouped = segments.groupBy("owner").agg(F.collect_set(F.struct("start", "windows", "anchor", "shards")).alias("segments"))
     texts = docs.select(owner().alias("of"), "text").join(grouped, F.col("of") == F.col("owner")).select("text", "owner", "segments")
     spread = texts.mapInArrow(_with_words, f"shard long, owner {OWNER}, start long, windows long, words binary")
     shards = spread.repartition("shard").sortWithinPartitions("shard")
@@ -271,7 +251,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc_id"), "text")
     found = stored(repeated_passages(docs), "repeated-passages")
-    runs = found.groupBy("owner").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+    runs = found.groupBy("owner").agg(F.collect_set(F.struct("start", "windows")).alias("runs"))
     joined = docs.select("doc_id", "text", owner().alias("of")).join(runs, F.col("of") == F.col("owner"), "left")
     cut = joined.select("doc_id", "text", "runs").mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string")
     return cut.withColumn("doc_id", F.nullif("doc_id", F.lit(-(1 << 63))))

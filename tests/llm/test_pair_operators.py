@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 import xxhash
 from made_texts import sentence
 
@@ -144,15 +145,19 @@ def test_contamination_matches_brute_force(spark, make_docs, odd_texts, monkeypa
     assert {r.doc_id for r in clean.collect()} == {k for k, v in expected.items() if not v[1]}
 
 
-def test_index_finds_every_occurrence():
+@pytest.mark.parametrize("most", [3, 20])
+def test_matching_statistics_of_streamed_texts(most):
     rng = np.random.default_rng(1)
-    text = np.concatenate([np.append(rng.integers(1, 6, n), 0) for n in rng.integers(0, 30, 50)])
-    index = FmIndex(text)
-    patterns = rng.integers(1, 6, (200, 3)) % (text.max() + 1)
-    patterns[patterns == 0] = 1
-    for pattern, low, high in zip(patterns, *index.intervals(patterns)):
-        there = [i for i in range(len(text) - 2) if (text[i : i + 3] == pattern).all()]
-        assert sorted(index.suffixes[low:high].tolist()) == there
+    collection = lambda symbols, texts: np.concatenate([np.append(rng.integers(1, symbols, n), 0) for n in rng.integers(0, 90, texts)])
+    text, streamed = collection(4, 40), collection(5, 30)  # the index lacks one of the symbols
+    index = FmIndex(text, most)
+    known = {tuple(text[i : i + n]): i for n in range(1, most + 1) for i in range(len(text) - n + 1) if (text[i : i + n] > 0).all()}
+    for other in (text, streamed):
+        lengths, suffixes = index.matching_statistics(other)
+        for i, (length, place) in enumerate(zip(lengths.tolist(), index.locate(suffixes).tolist())):
+            longest = next((n for n in range(min(most, len(other) - i), 0, -1) if tuple(other[i : i + n]) in known), 0)
+            assert length == longest and (text[place : place + length] == other[i : i + length]).all()
+    assert sorted(index.locate(np.arange(len(text))).tolist()) == list(range(len(text)))
 
 
 def without_passages(rows):
@@ -194,6 +199,14 @@ def test_repeated_rows_keep_what_they_share(make_docs):
     assert sorted((r.doc_id, r.n_removed) for r in got) == [(1, 0), (1, 0), (2, 50)]
 
 
+def test_many_equal_rows_take_time_in_proportion(make_docs):
+    text = sentence(random.Random(7), 200)
+    found = substring_dedup.repeated_passages(make_docs([(1, text)] * 300 + [(2, text)] * 300).select("doc_id", "text"))
+    assert found.count() <= 300 * 181  # every copy is told once at most
+    got = substring_dedup.remove_repeated_passages(make_docs([(1, text)] * 300 + [(2, text)] * 300)).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in got) == [(1, 0)] * 300 + [(2, 200)] * 300
+
+
 def test_empty_tables(spark, make_docs):
     none, items = make_docs([]), spark.createDataFrame([], "item_id long, text string")
     assert simhash.near_duplicate_groups(none).count() == 0
