@@ -110,15 +110,20 @@ def hit_words(spans: Column) -> Column:
     )
 
 
-def contamination_marks(docs: DataFrame, items: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
-    """Rows (marked, n_hit, item_ids) for the documents that hold a window of an item.
+def benchmark_hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """Rows (marked, start, window): every place where a window occurs.
 
-    ``marked`` has their doc_id and the print of their text.
+    ``marked`` has the document's doc_id and the print of its text.
     """
-    windows = stored(item_windows(items, length), "benchmark-windows")
     prefixes = stored(window_prefixes(docs, windows), "benchmark-prefixes")
     places = window_occurrences(docs, prefixes).distinct()
-    found = stored(places.select(F.struct("doc_id", "print").alias("marked"), "start", "window"), "benchmark-hits")
+    return places.select(F.struct("doc_id", "print").alias("marked"), "start", "window")
+
+
+def contamination_marks(docs: DataFrame, items: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
+    """Rows (marked, n_hit, item_ids) for the documents that hold a window of an item."""
+    windows = stored(item_windows(items, length), "benchmark-windows")
+    found = stored(benchmark_hits(docs, windows), "benchmark-hits")
     spans = found.select("marked", F.struct("start", (F.col("start") + F.size("window")).alias("stop")).alias("span")).distinct()
     hits = spans.groupBy("marked").agg(hit_words(F.collect_list("span")).alias("n_hit"))
     named = found.select("marked", "window").distinct().join(windows, "window").select("marked", F.col("item_id").cast("string")).distinct()
@@ -151,7 +156,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, length: int = WINDOW_W
 
 def without_contaminated(docs: DataFrame, items: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     """The documents in which no window of an item occurs, with their columns unchanged."""
-    marks = contamination_marks(docs, items, length)
+    windows = stored(item_windows(items, length), "benchmark-windows")
+    marks = stored(benchmark_hits(docs, windows).select("marked").distinct(), "contaminated-documents")
     rows = docs.select(F.struct("*").alias("row"))
     return rows.join(marks, is_marked(F.col("row.doc_id"), F.col("row.text")), "left_anti").select("row.*")
 

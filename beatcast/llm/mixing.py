@@ -9,9 +9,11 @@ what is missing.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from beatcast.llm.quality_model import quality_weights, with_quality
 from beatcast.llm.tables import corpus_table, stored
 from beatcast.llm.words import word_count
 
@@ -22,34 +24,33 @@ MAX_EPOCHS = 3
 # Key bands per factor e. The logarithm of an exponential key has a density below 0.37
 # whatever the document's weight, so a band holds under 1/10,000 of a source.
 BANDS = 4096
+# Weight of the worst documents; the best have 1.
+LEAST_QUALITY = 0.05
 
 
-def letter_share(text: Column) -> Column:
-    """Quality weight of a text: letters among its characters other than spaces, 0.05 to 1."""
-    letters = F.length(F.regexp_replace(text, r"[^\p{L}]+", ""))
-    visible = F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", ""))
-    return F.greatest(F.lit(0.05), F.coalesce(letters / F.nullif(visible, F.lit(0)), F.lit(0.05)))
-
-
-def with_draws(docs: DataFrame, quality: Column | None = None, seed: int = 7) -> DataFrame:
+def with_draws(docs: DataFrame, quality: Column | None = None, seed: int = 7, model: np.ndarray | None = None) -> DataFrame:
     """Each document as ``row`` with its source, size in words, key and key band.
 
-    Keys depend on the document and the seed alone, so that reruns agree.
+    Better documents get smaller keys. Their weight is ``quality``, or their score by the
+    weights of a quality ``model``; without either all weigh the same. Keys depend on the
+    document, its weight and the seed alone, so that reruns agree.
     """
-    docs = docs.select(F.struct("*").alias("row"))
+    if model is None:
+        docs = docs.select(F.struct("*").alias("row"))
+        weight = F.lit(1.0) if quality is None else quality
+    else:
+        docs = with_quality(docs, model)
+        weight = F.greatest(F.col("quality"), F.lit(LEAST_QUALITY))
     text = F.col("row.text")
     ticket = F.xxhash64(F.lit(seed), F.col("row.doc_id"), text)
     uniform = (F.shiftrightunsigned(ticket, 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    return (
-        docs.select(
-            "row",
-            F.col("row.source").alias("source"),
-            word_count(text).alias("size"),
-            ticket.alias("ticket"),
-            (-F.log(uniform) / (letter_share(text) if quality is None else quality)).alias("key"),
-        )
-        .withColumn("band", F.floor(F.log("key") * BANDS))
-    )
+    return docs.select(
+        "row",
+        F.col("row.source").alias("source"),
+        word_count(text).alias("size"),
+        ticket.alias("ticket"),
+        (-F.log(uniform) / weight).alias("key"),
+    ).withColumn("band", F.floor(F.log("key") * BANDS))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
@@ -137,9 +138,12 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the mix takes each document, with the sizes and targets behind it."""
+    """How often the mix takes each document, with the sizes and targets behind it.
+
+    Documents of high quality, as learned from the labels, are taken first.
+    """
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    draws = with_draws(docs).withColumn("doc_id", F.col("row.doc_id")).drop("row")
+    draws = with_draws(docs, model=quality_weights(docs, corpus_table(spark, data_dir, "labels"))).withColumn("doc_id", F.col("row.doc_id")).drop("row")
     draws = stored(draws, "mixing-draws")
     return with_copies(draws, mixing_plan(draws)).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")

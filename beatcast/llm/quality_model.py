@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatcast.llm.tables import corpus_table
-from beatcast.llm.words import mixed, span_hashes, text_slices, utf8, word_spans
+from beatcast.llm.words import mixed, span_hashes, text_column, text_slices, utf8, word_spans
 
 # Weights are kept for 2**BITS hashed n-grams.
 BITS = 20
@@ -114,27 +114,46 @@ def quality_weights(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOC
     return train(sample.sort_by([("doc_id", "ascending"), ("text", "ascending")]))
 
 
+def text_scores(texts: pa.Array, table: np.ndarray) -> np.ndarray:
+    """Probability of label 1 for each text, as a sparse dot product with the weights."""
+    n = len(texts)
+    rows, buckets = hashed_ngrams(texts)
+    pairs, counts = np.unique(rows << BITS | buckets, return_counts=True)
+    rows, buckets, values = pairs >> BITS, pairs & (1 << BITS) - 1, np.sqrt(counts)
+    length = np.sqrt(np.bincount(rows, values**2, n))
+    logit = np.bincount(rows, values * table[buckets], n) / np.maximum(length, 1) + table[-1]
+    return 1 / (1 + np.exp(-logit))
+
+
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """Rows (doc_id, score) for every document; ``score`` is the probability of label 1.
 
-    Null and empty texts get the score of a text without words.
+    Null and empty texts get the score of a text without words. Weights learned without
+    any label give every text 0.5.
     """
     table = weights.astype(np.float32)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            n = batch.num_rows
-            rows, buckets = hashed_ngrams(batch.column("text"))
-            pairs, counts = np.unique(rows << BITS | buckets, return_counts=True)
-            rows, buckets, values = pairs >> BITS, pairs & (1 << BITS) - 1, np.sqrt(counts)
-            length = np.sqrt(np.bincount(rows, values**2, n))
-            logit = np.bincount(rows, values * table[buckets], n) / np.maximum(length, 1) + table[-1]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(1 / (1 + np.exp(-logit)))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(text_scores(batch.column("text"), table))], ["doc_id", "score"])
 
     given = docs.select("doc_id", "text")
     return given.mapInArrow(score, given.select("doc_id").schema.add("score", "double"))
 
 
+def with_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Rows (row, quality): every document as it is, and its score."""
+    table = weights.astype(np.float32)
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "row.text"):
+            scores = text_scores(text_column(batch, "row.text"), table)
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(scores)], ["row", "quality"])
+
+    given = docs.select(F.struct("*").alias("row"))
+    return given.mapInArrow(score, given.select("row").schema.add("quality", "double"))
+
+
 def held_out(doc_id: Column) -> Column:
     """The third of the documents whose labels are not learned from."""
     return F.crc32(doc_id.cast("string")) % 3 == 1

@@ -360,6 +360,17 @@ def test_better_documents_are_taken_first(make_docs):
     assert taken[0] > 1.1 * taken[1]
 
 
+def test_learned_quality_decides_what_is_taken(spark, make_docs):
+    rng = random.Random(13)
+    rows = [(i, text, None, "a" if i < 500 else "b") for i, text, _ in labelled(rng, 600, ["zapp", "wurx"])]
+    docs = make_docs(rows)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(600)], "doc_id long, quality int")
+    mix = mixing.mix_documents(docs, model=quality_model.quality_weights(docs, labels))
+    assert mix.columns == docs.columns
+    taken = collections.Counter(r.doc_id % 2 for r in mix.where("source = 'a'").collect())
+    assert taken[1] > 2 * taken[0] > 0
+
+
 def test_held_out_documents(spark, mid_dir):
     """On the sample corpus, predictions for documents that were held out of training are good."""
     labels = corpus_table(spark, mid_dir, "labels")
