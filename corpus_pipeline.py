@@ -12,6 +12,7 @@ from beatcast.llm.decontamination import without_contaminated
 from beatcast.llm.language import with_language
 from beatcast.llm.mixing import mix_documents
 from beatcast.llm.pii import replace_personal_data, surrogate_key
+from beatcast.llm.quality_model import quality_weights
 from beatcast.llm.simhash import without_near_duplicates
 from beatcast.llm.tables import corpus_table, new_folder
 
@@ -37,8 +38,8 @@ def replace_private_values(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or thin out each source's documents until it has its share of the words."""
-    return mix_documents(docs)
+    """Repeat or thin out each source's documents, the best first, until it has its share of the words."""
+    return mix_documents(docs, model=quality_weights(docs, corpus_table(spark, data_dir, "labels")))
 
 
 STAGES = [
@@ -51,7 +52,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training mix of the ``documents`` table of a data folder."""
+    """The training mix of the ``documents`` table of a data folder.
+
+    Also reads ``benchmark``, and ``labels`` for the quality of documents. Null and empty
+    texts go in the first stage, other null values are handled as each stage states, and an
+    empty table gives an empty mix.
+    """
     docs = corpus_table(spark, data_dir, "documents")
     for name, stage in STAGES:
         path = new_folder(spark, name.replace(" ", "-"))
