@@ -12,7 +12,7 @@ from functools import cached_property
 import numpy as np
 
 # Of each sequence every so many-th place is kept; the others are found by walking back to one.
-SAMPLE = 8
+SAMPLE = 4
 # Streamed texts are cut into stretches of so many positions, which are matched side by side.
 STRETCH = 64
 
@@ -105,7 +105,7 @@ class FmIndex:
             following[:-step] = rank[step:] + 1
             following[ends] = 0
             key = rank * (max(len(text), int(rank.max(initial=0)) + 1) + 2) + following
-            order = np.argsort(key, kind="stable")
+            order = np.argsort(key)
             new = np.zeros(len(text), np.int64)
             new[order] = np.concatenate(([0], np.cumsum(np.diff(key[order]) != 0)))
             if len(text) < 2 or new[order[-1]] == len(text) - 1:

@@ -175,17 +175,14 @@ def _search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         again, kept = np.flatnonzero(length == 0), np.flatnonzero(length)
         length = length[kept]
         closed = np.cumsum(length + 1)
-        text = np.zeros(int(length.sum()) + len(kept), np.int64)
+        text = np.zeros(int(length.sum()) + len(kept), np.int32)
         inside = np.ones(len(text), bool)
         inside[closed - 1] = False
         text[inside] = np.unique(words, return_inverse=True)[1] + 1
         member = np.repeat(kept, length + 1)
         place = start[member] + np.arange(len(text)) - np.repeat(closed - length - 1, length + 1)
         # Repeated rows tie, so they are not earlier than each other.
-        sequence = np.lexsort((place, doc[member]))
-        changed = (np.diff(doc[member][sequence]) != 0) | (np.diff(place[sequence]) != 0)
-        rank = np.zeros(len(text), np.int64)
-        rank[sequence[1:]] = np.cumsum(changed)
+        rank = np.unique(doc, return_inverse=True)[1][member] << 32 | place
         hit = np.flatnonzero(earlier_windows(text, rank)) if len(text) else np.zeros(0, np.int64)
         run = np.flatnonzero(np.diff(hit, prepend=-2) != 1)
         hit, length = hit[run], np.diff(np.append(run, len(hit)))
