@@ -11,7 +11,7 @@ data happens to be partitioned: the same seed gives the same split on any cluste
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
@@ -119,10 +119,24 @@ def saved_model(spark: SparkSession, path: str) -> PipelineModel | None:
     return PipelineModel.load(path) if store.exists(folder) else None
 
 
-def saved_or_fitted(name: str, path: str, examples: Callable[[], DataFrame]) -> PipelineModel:
-    """The model saved at ``path``; if there is none, a new one is fitted and saved there."""
-    model = saved_model(SparkSession.active(), path)
-    if model is None:
-        fit(name, examples()).write().overwrite().save(path)
-        model = PipelineModel.load(path)
-    return model
+def examples_version(examples: DataFrame) -> str:
+    """Names a set of examples: changes when one is added, removed or altered, not with their order."""
+    row = F.xxhash64(*[F.col(c) for c in examples.columns]).cast("decimal(38,0)")
+    count, total = examples.agg(F.count(F.lit(1)), F.sum(row)).first()
+    return f"{count}-{int(total or 0) % (1 << 64):016x}"
+
+
+def save_for(model: PipelineModel, path: str, examples: DataFrame) -> str:
+    """Save a model under ``path``, in a folder named for its examples; that folder."""
+    place = f"{path}/{examples_version(examples)}"
+    model.write().overwrite().save(place)
+    return place
+
+
+def saved_or_fitted(name: str, path: str, examples: DataFrame) -> PipelineModel:
+    """The model saved under ``path`` for these examples.
+
+    If there is none, or only models of other examples, a new one is fitted and saved.
+    """
+    model = saved_model(SparkSession.active(), f"{path}/{examples_version(examples)}")
+    return model or PipelineModel.load(save_for(fit(name, examples), path, examples))

@@ -49,8 +49,17 @@ def release_recency(releases: DataFrame) -> DataFrame:
     )
 
 
+def periodless_releases(releases: DataFrame) -> DataFrame:
+    """Releases whose fiscal quarter is not 1 to 4, with the reason for which they are set aside."""
+    odd = ~F.coalesce(F.col("fiscal_quarter").between(1, 4), F.lit(False))
+    return releases.where(odd).withColumn("reason", F.lit("fiscal_quarter"))
+
+
 def release_gaps(releases: DataFrame) -> DataFrame:
-    """Fiscal quarters missing strictly between a ticker's first and last release."""
+    """Fiscal quarters missing strictly between a ticker's first and last release.
+
+    Releases outside quarters 1 to 4 have no place in the order of periods; see ``periodless_releases``.
+    """
     period = F.col("fiscal_year") * 4 + (F.col("fiscal_quarter") - 1)
     w = Window.partitionBy("ticker").orderBy("__p")
     staged = releases.where(F.col("fiscal_quarter").between(1, 4)).withColumn("__p", period).select(

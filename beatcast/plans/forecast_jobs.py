@@ -78,7 +78,7 @@ def upcoming_features(bars: DataFrame, releases: DataFrame) -> DataFrame:
 def upcoming_beat_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each ticker's next release will beat the estimate, by the archive's forest."""
     path = model_path(spark, data_dir, "beat_prediction", "rf")
-    forest = models.saved_or_fitted("rf", path, lambda: stages.examples(spark, data_dir))
+    forest = models.saved_or_fitted("rf", path, stages.examples(spark, data_dir))
     rows = upcoming_features(stages.bars(spark, data_dir), stages.releases(spark, data_dir))
     return save_job_table(models.predict(forest, rows), data_dir, "upcoming_beat_forecast", "forecast")
 

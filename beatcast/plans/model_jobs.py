@@ -136,8 +136,7 @@ def train_named_model(spark: SparkSession, data_dir: str, name: str = "rf", path
     examples = stages.examples(spark, data_dir)
     fitted = models.fit(name, examples)
     if path is None:
-        path = model_path(spark, data_dir, "model_train_by_name", name)
-        fitted.write().overwrite().save(path)
+        path = models.save_for(fitted, model_path(spark, data_dir, "model_train_by_name", name), examples)
     else:
         fitted.write().save(path)
     reloaded = PipelineModel.load(path)
@@ -153,15 +152,16 @@ def model_train_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every scorable line with the three saved models and report each accuracy.
 
-    The models are those that ``train_named_model`` saved; one that was never trained is
-    trained on all examples and saved first. The loaded models are applied one after another
+    The models are those that ``train_named_model`` saved; one that was never trained on the
+    archive's present examples is trained on all of them and saved first. The loaded models are applied one after another
     to the same rows, so scoring is a single pass; the result is unpivoted to one row per
     line and model.
     """
     rows = scoring_lines(read_table(spark, data_dir, TRAINING_LINES))
+    examples = stages.examples(spark, data_dir)
     for name in models.MODEL_NAMES:
         path = model_path(spark, data_dir, "model_train_by_name", name)
-        model = models.saved_or_fitted(name, path, lambda: stages.examples(spark, data_dir))
+        model = models.saved_or_fitted(name, path, examples)
         rows = models.predict(model, rows).withColumnRenamed("prediction", f"prediction_{name}")
     long = rows.select(
         "file_name", "line_no", "target",
@@ -254,8 +254,9 @@ def walk_forward_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def beat_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest trained on the archived examples applied to every quarterly feature row."""
-    model = models.fit("rf", stages.examples(spark, data_dir))
-    model.write().overwrite().save(model_path(spark, data_dir, "beat_prediction", "rf"))
+    examples = stages.examples(spark, data_dir)
+    model = models.fit("rf", examples)
+    models.save_for(model, model_path(spark, data_dir, "beat_prediction", "rf"), examples)
     features = stages.features(spark, data_dir)
     scored = models.predict(model, features).select("ticker", "yr", "qtr", "target", "prediction")
     return save_job_table(scored, data_dir, "beat_prediction", "predictions")

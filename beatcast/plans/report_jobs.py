@@ -32,8 +32,13 @@ def release_recency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fiscal quarters missing between each ticker's first and last release."""
-    return reports.release_gaps(stages.releases(spark, data_dir))
+    """Fiscal quarters missing between each ticker's first and last release.
+
+    Releases that belong to no fiscal quarter are written aside with the reason.
+    """
+    releases = stages.releases(spark, data_dir)
+    save_job_table(reports.periodless_releases(releases), data_dir, "release_gap_report", "set_aside")
+    return reports.release_gaps(releases)
 
 
 def release_date_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +93,18 @@ def download_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def bar_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw price row accounted for: kept, or set aside with its reason.
 
-    The set-aside rows are written with their reason; the result counts rows per reason.
+    The set-aside rows are written with their reason and counted from there; the rest of
+    all rows was kept.
     """
-    classified = classify_price_rows(read_table(spark, data_dir, PRICE_ROWS))
-    save_job_table(classified.where(F.col("reason") != "kept"), data_dir, "bar_quarantine_report", "set_aside", ["reason"])
-    return classified.groupBy("reason").agg(F.count(F.lit(1)).alias("row_count"))
+    rows = read_table(spark, data_dir, PRICE_ROWS)
+    set_aside = classify_price_rows(rows).where(F.col("reason") != "kept")
+    written = save_job_table(set_aside, data_dir, "bar_quarantine_report", "set_aside", ["reason"])
+    reasons = written.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
+    kept = reasons.select(F.lit("kept").alias("reason"), (-F.col("n")).alias("n")).unionByName(
+        rows.agg(F.lit("kept").alias("reason"), F.count(F.lit(1)).alias("n"))
+    )
+    counts = reasons.unionByName(kept).groupBy("reason").agg(F.sum("n").alias("row_count"))
+    return counts.where(F.col("row_count") > 0)
 
 
 def flag_rates_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,6 @@ def streaming_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables, checkpoint = _paths(spark, data_dir, "streaming_scoring")
     model_path = f"{tables}/model_rf"
-    model = models.saved_or_fitted("rf", model_path, lambda: stages.examples(spark, data_dir))
+    model = models.saved_or_fitted("rf", model_path, stages.examples(spark, data_dir))
     state = run_feature_stream(spark, data_dir, tables, checkpoint, model=model)
     return state.latest(state.prediction_versions, PREDICTION_SCHEMA)

@@ -88,3 +88,20 @@ def test_quote_files_stay_in_date_order_at_larger_sizes(spark, data_root):
         assert group.line.iloc[0].startswith("ticker,date,")
         dates = [line.split(",")[1] for line in group.line.iloc[1:]]
         assert dates == sorted(dates), ticker
+
+
+def test_releases_without_a_fiscal_quarter_are_set_aside(spark, scratch):
+    from beatcast.plans import report_jobs
+    from beatcast.plans.workspace import table_location
+
+    # A made-up download with a fifth quarter.
+    quarters = [(2010, 1), (2010, 3), (2010, 5)]
+    objects = ",".join(
+        f'{{"fiscal_year": {y}, "fiscal_quarter": {q}, "release_date": "{y}-0{q}-20T00:00:00Z", "eps": 1.0}}' for y, q in quarters
+    )
+    rows = spark.createDataFrame([("landing/releases/f/ABC.json", 200, f"[{objects}]")], "file_path string, http_status int, payload string")
+    rows.withColumn("fetched_at", F.current_timestamp()).write.parquet(f"{scratch}/release_files.parquet")
+    gaps = report_jobs.release_gap_report(spark, scratch).collect()
+    assert [(r.ticker, r.fiscal_year, r.fiscal_quarter) for r in gaps] == [("ABC", 2010, 2)]
+    aside = spark.read.parquet(table_location(spark, scratch, "release_gap_report", "set_aside")).collect()
+    assert [(r.ticker, r.fiscal_quarter, r.reason) for r in aside] == [("ABC", 5, "fiscal_quarter")]

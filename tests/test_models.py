@@ -97,6 +97,17 @@ def test_batch_scoring_rows_and_consistency(spark, mid_dir):
     assert out.where(~F.col("prediction").isin(0.0, 1.0)).count() == 0
 
 
+def test_saved_models_follow_their_examples(spark, small_dir, scratch, monkeypatch):
+    fitted, fit = [], models.fit
+    monkeypatch.setattr(models, "fit", lambda name, data: fitted.append(data.count()) or fit(name, data))
+    examples = stages.examples(spark, small_dir)
+    changed = examples.withColumn("target", F.when(F.col("line_no") == 2, 1 - F.col("target")).otherwise(F.col("target")))
+    fewer = examples.where("line_no != 2")
+    for data, fits in ((examples, 1), (examples.repartition(3), 1), (changed, 2), (fewer, 3), (examples, 3)):
+        models.saved_or_fitted("tree", f"{scratch}/model", data)
+        assert len(fitted) == fits
+
+
 def test_walk_forward_never_trains_on_the_test_year(spark, mid_dir):
     rows = model_jobs.walk_forward_evaluation(spark, mid_dir).collect()
     ex = stages.examples(spark, mid_dir)
