@@ -165,3 +165,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     languages, prototypes = language_prototypes(docs.where(~held))
     found = identify_language(docs.select("doc_id", "text"), languages, prototypes)
     return found.select("row.doc_id", "lang_pred", "score").select("doc_id", held.alias("held_out"), "lang_pred", "score")
+
+
+def language_mix(found: DataFrame) -> DataFrame:
+    """Documents, words and mean score per source and predicted language, from rows (source, text, lang_pred, score).
+
+    Words are what white space of any kind separates. Texts without a letter have no language.
+    """
+    language = F.nullif("lang_pred", F.lit(UNDETERMINED)).alias("language")
+    words = F.coalesce(F.regexp_count("text", F.lit(r"(?U)\S+")), F.lit(0)).cast("long")
+    score = F.when(F.col("lang_pred") != UNDETERMINED, F.col("score"))
+    return found.groupBy("source", language).agg(F.count("*").alias("documents"), F.sum(words).alias("words"), F.avg(score).alias("mean_score"))
+
+
+def language_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each source holds in each language, by the texts themselves."""
+    docs = corpus_table(spark, data_dir, "documents").select("source", "text", "lang")
+    found = identify_language(docs.select("source", "text"), *language_prototypes(docs))
+    return language_mix(found.select("row.*", "lang_pred", "score"))

@@ -60,6 +60,17 @@ def test_unlabelled_documents_stay_and_get_a_language(make_docs):
     assert sorted((r.doc_id, r.lang) for r in language.with_language(some).collect()) == list(enumerate(["xx", "yy"] * 4))
 
 
+def test_language_mix(spark, mid_dir):
+    found = spark.createDataFrame(
+        [("a", "one two\u3000three", "en", 0.5), ("a", "four", "en", 0.7), ("a", None, "und", 0.0), (None, "12", "und", 0.0)],
+        "source string, text string, lang_pred string, score double",
+    )
+    got = {(r.source, r.language): tuple(r)[2:] for r in language.language_mix(found).collect()}
+    assert got == {("a", "en"): (2, 4, pytest.approx(0.6)), ("a", None): (1, 0, None), (None, None): (1, 1, None)}
+    docs = corpus_table(spark, mid_dir, "documents")
+    assert language.language_mix_report(spark, mid_dir).agg(F.sum("documents")).first()[0] == docs.count()
+
+
 def test_text_counts_match_brute_force(make_docs, odd_texts):
     rng = random.Random(2)
     texts = [*odd_texts, "la " * 90, "a b c a b c a b", "a b c x a b c", "#1 | *two*\nsame\nsame\n \n \nsame", sentence(rng, 80, "ab")]
