@@ -90,6 +90,30 @@ def ingest_releases(release_files: DataFrame, keep_download: bool = False) -> Da
     return latest.select(*RELEASE_COLUMNS, *extra)
 
 
+def release_versions(release_files: DataFrame) -> DataFrame:
+    """Every version of each release and the time it was valid, from all downloads.
+
+    Downloads are taken in order; one that repeats the values before it starts no version,
+    and values that return to an earlier state do. ``valid_to`` is null for the newest.
+    """
+    period = ("ticker", "fiscal_year", "fiscal_quarter")
+    values = F.struct("date", *ESTIMATE_COLUMNS)
+    # Of files fetched at the same time the last by name counts, and in it the first mention.
+    states = release_elements(release_files).groupBy(*period, "fetched_at").agg(
+        F.max(F.struct("file_path", (-F.col("pos")).alias("order"), values.alias("state")))["state"].alias("state")
+    )
+    in_order = Window.partitionBy(*period).orderBy("fetched_at")
+    first = F.row_number().over(in_order) == 1
+    changed = states.withColumn("changed", first | ~F.col("state").eqNullSafe(F.lag("state").over(in_order)))
+    return changed.where("changed").select(
+        *period,
+        F.row_number().over(in_order).alias("version"),
+        F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(in_order).alias("valid_to"),
+        "state.*",
+    )
+
+
 def label_releases(
     releases: DataFrame,
     excluded_years: Iterable[int] = settings.EXCLUDED_FISCAL_YEARS,

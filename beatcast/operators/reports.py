@@ -79,6 +79,26 @@ def release_gaps(releases: DataFrame) -> DataFrame:
     )
 
 
+def estimate_comparison(releases: DataFrame) -> DataFrame:
+    """Per fiscal year, how close both estimates came to the reported earnings.
+
+    Only releases with all three values count; errors that differ by less than 1e-10 are equal.
+    """
+    wallstreet, crowd = (F.abs(F.col("eps") - F.col(c)) for c in ("wallstreet_estimates", "estimize_estimates"))
+    equal = F.abs(wallstreet - crowd) < 1e-10
+    count = lambda condition, name: F.count_if(condition).cast("bigint").alias(name)
+    return releases.dropna(subset=["eps", "wallstreet_estimates", "estimize_estimates"]).groupBy("fiscal_year").agg(
+        F.count(F.lit(1)).alias("releases"),
+        count(~equal & (wallstreet < crowd), "wallstreet_closer"),
+        count(~equal & (crowd < wallstreet), "crowd_closer"),
+        count(equal, "equally_close"),
+        F.avg(wallstreet).alias("wallstreet_error"),
+        F.avg(crowd).alias("crowd_error"),
+        count(F.col("eps") > F.col("wallstreet_estimates"), "wallstreet_beats"),
+        count(F.col("eps") > F.col("estimize_estimates"), "crowd_beats"),
+    )
+
+
 def release_date_quality(releases: DataFrame, bars: DataFrame) -> DataFrame:
     spans = bars.groupBy("ticker").agg(F.min("date").alias("__first"), F.max("date").alias("__last"))
     bar_days = bars.select("ticker", "date", F.lit(True).alias("__has_bar"))

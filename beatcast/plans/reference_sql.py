@@ -409,6 +409,19 @@ SELECT ticker, fiscal_year, fiscal_quarter, date,
 FROM releases
 """
 
+# How close both estimates came to the reported earnings, per fiscal year.
+ESTIMATE_COMPARISON_SQL = f"""
+WITH errors AS (
+    SELECT *, abs(eps - wallstreet_estimates) AS w, abs(eps - estimize_estimates) AS c FROM ({RELEASES_SQL})
+    WHERE eps IS NOT NULL AND wallstreet_estimates IS NOT NULL AND estimize_estimates IS NOT NULL
+)
+SELECT fiscal_year, count(*) AS releases,
+       count(*) FILTER (w - c <= -1e-10) AS wallstreet_closer, count(*) FILTER (c - w <= -1e-10) AS crowd_closer,
+       count(*) FILTER (abs(w - c) < 1e-10) AS equally_close, avg(w) AS wallstreet_error, avg(c) AS crowd_error,
+       count(*) FILTER (eps > wallstreet_estimates) AS wallstreet_beats, count(*) FILTER (eps > estimize_estimates) AS crowd_beats
+FROM errors GROUP BY fiscal_year
+"""
+
 # Missing fiscal quarters between a ticker's first and last release.
 RELEASE_GAPS_SQL = f"""
 WITH releases AS ({RELEASES_SQL}),

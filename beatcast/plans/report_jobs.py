@@ -9,10 +9,11 @@ from beatcast import settings
 from beatcast.operators import extra_features, reports
 from beatcast.operators.features import quarterly_features
 from beatcast.operators.prices import classify_price_rows, with_bar_keys
+from beatcast.operators.releases import rejected_release_files, release_versions
 from beatcast.plans import stages
 from beatcast.plans.workspace import save_job_table
 from beatcast.sources.legacy import import_legacy_releases
-from beatcast.sources.tables import LEGACY_RELEASE_FILES, PRICE_ROWS, WATCHLIST, read_table
+from beatcast.sources.tables import LEGACY_RELEASE_FILES, PRICE_ROWS, RELEASE_FILES, WATCHLIST, read_table
 from beatcast.sources.watchlist import watchlist_symbols
 
 
@@ -41,6 +42,18 @@ def release_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.release_gaps(releases)
 
 
+def release_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each release with the time it was valid; rejected files are written aside."""
+    files = read_table(spark, data_dir, RELEASE_FILES)
+    save_job_table(rejected_release_files(files), data_dir, "release_revision_history", "quarantine")
+    return save_job_table(release_versions(files), data_dir, "release_revision_history", "versions")
+
+
+def estimate_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fiscal year, whether Wall Street or the crowd came closer to the reported earnings."""
+    return reports.estimate_comparison(stages.releases(spark, data_dir))
+
+
 def release_date_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placeholder-looking release dates and release dates without trading, per ticker."""
     return reports.release_date_quality(stages.releases(spark, data_dir), stages.bars(spark, data_dir))

@@ -105,3 +105,21 @@ def test_releases_without_a_fiscal_quarter_are_set_aside(spark, scratch):
     assert [(r.ticker, r.fiscal_year, r.fiscal_quarter) for r in gaps] == [("ABC", 2010, 2)]
     aside = spark.read.parquet(table_location(spark, scratch, "release_gap_report", "set_aside")).collect()
     assert [(r.ticker, r.fiscal_quarter, r.reason) for r in aside] == [("ABC", 5, "fiscal_quarter")]
+
+
+def test_release_versions(spark, scratch, mid_dir):
+    from beatcast.plans import report_jobs
+
+    # Made-up downloads of one quarter: first values, the same again, a revision, and back.
+    downloads = [(1, "a", 1.0), (2, "b", 1.0), (3, "d", 1.5), (3, "c", 9.9), (4, "e", None), (5, "f", 1.0)]
+    body = '[{"fiscal_year": 2010, "fiscal_quarter": 2, "release_date": "2010-05-01T00:00:00Z", "eps": %s}]'
+    rows = [(f"landing/{name}/ABC.json", day, 200, body % ("null" if eps is None else eps)) for day, name, eps in downloads]
+    rows += [("landing/g/ABC.json", 6, 429, "{}"), ("landing/h/ABC.json", 7, 200, "[]")]
+    files = spark.createDataFrame(rows, "file_path string, day int, http_status int, payload string")
+    files.selectExpr("file_path", "timestamp_seconds(day * 86400) AS fetched_at", "http_status", "payload").write.parquet(f"{scratch}/release_files.parquet")
+    got = report_jobs.release_revision_history(spark, scratch).orderBy("version").selectExpr("version", "day(valid_from)", "day(valid_to)", "eps")
+    assert [tuple(r) for r in got.collect()] == [(1, 2, 4, 1.0), (2, 4, 5, 1.5), (3, 5, 6, None), (4, 6, None, 1.0)]
+    history = report_jobs.release_revision_history(spark, mid_dir)
+    current = stages.releases(spark, mid_dir)
+    newest = history.where("valid_to IS NULL").select(*current.columns)
+    assert newest.exceptAll(current).isEmpty() and current.exceptAll(newest).isEmpty()

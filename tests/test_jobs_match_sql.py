@@ -34,6 +34,7 @@ CASES = [
     (report_jobs.beat_rate_by_period, sql.BEAT_RATE_BY_PERIOD_SQL, ["fiscal_year", "fiscal_quarter"]),
     (report_jobs.release_recency_rank, sql.RELEASE_RECENCY_SQL, ["ticker", "fiscal_year", "fiscal_quarter"]),
     (report_jobs.release_gap_report, sql.RELEASE_GAPS_SQL, ["ticker", "fiscal_year", "fiscal_quarter"]),
+    (report_jobs.estimate_source_comparison, sql.ESTIMATE_COMPARISON_SQL, ["fiscal_year"]),
     (report_jobs.release_date_quality, sql.RELEASE_DATE_QUALITY_SQL, ["ticker"]),
     (report_jobs.asof_coverage, sql.ASOF_COVERAGE_SQL, ["ticker", "fiscal_year", "fiscal_quarter"]),
     (report_jobs.excluded_release_impact, sql.EXCLUDED_IMPACT_SQL, ["ticker"]),
