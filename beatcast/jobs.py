@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from beatcast.plans import export_jobs, forecast_jobs, ingest_jobs, model_jobs, refresh, report_jobs, upsert_jobs
+from beatcast.plans import export_jobs, forecast_jobs, history_jobs, ingest_jobs, model_jobs, refresh, report_jobs, upsert_jobs
 from beatcast.streaming import jobs as streaming_jobs
 
-_MODULES = (ingest_jobs, report_jobs, model_jobs, forecast_jobs, export_jobs, upsert_jobs, streaming_jobs)
+_MODULES = (ingest_jobs, report_jobs, model_jobs, forecast_jobs, history_jobs, export_jobs, upsert_jobs, streaming_jobs)
 
 
 def available() -> dict:
