@@ -2,14 +2,14 @@
 
 ``refresh_features`` runs price ingest, release ingest and labelling, the as-of join
 and the feature aggregation for the tickers on the watch list, writing every stage as a
-table partitioned by ticker under a state folder:
+table under a state folder, split into a fixed number of buckets of tickers:
 
     <state>/bars, <state>/labelled_releases, <state>/labelled_bars, <state>/features,
     <state>/quarantine/prices, <state>/quarantine/payloads
 
 Landed rows are kept in two merge tables (``<state>/price_store``, ``<state>/release_store``)
 with their download keys, so an incremental run reads only the newly landed files, merges
-them (the newest download of a key wins) and resolves just the touched tickers.
+them (the newest download of a key wins) and resolves just the buckets of touched tickers.
 
 Progress is recorded with small marker tables, all written through Spark so any shared
 file system works:
@@ -20,27 +20,25 @@ file system works:
   before it and its own input files, so inputs that return to an earlier state start a
   new run, while a restart after a stop continues the old one.
 
-A run first lists the input files. If they equal the manifest, nothing is done (an
-idempotent re-run). Otherwise it merges the new files, works out which tickers they
-touch, rebuilds every stage for just those tickers and replaces only their ticker
-partitions (dynamic partition overwrite), so rows of untouched tickers stay as they were.
-A touched ticker that is left without rows gets an empty marker row, which readers skip. A stage whose
-marker exists for the current run is skipped, so a run stopped at any point
-resumes where it stopped. When files were removed or rewritten rather than added, or
-there is no manifest yet, all tickers are rebuilt.
+A run first compares the listing of the input files with the manifest. If they are equal,
+nothing is done (an idempotent re-run). Otherwise it merges the new files, works out which
+buckets of tickers they touch, rebuilds every stage for just those and replaces only their
+partitions (dynamic partition overwrite), so all other rows stay as they were. A touched
+bucket also gets one row without values, which readers skip, so that its old rows go even
+where it has no new ones. A stage whose marker exists for the current run is skipped, so a run
+stopped at any point resumes where it stopped. When files were removed or rewritten rather
+than added, or there is no manifest yet, all tickers are rebuilt.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from beatcast.operators.asof import attach_next_release
 from beatcast.operators.features import quarterly_features
-from beatcast.operators.merge_tables import BATCH
+from beatcast.operators.merge_tables import BATCH, BUCKET, bucket_of, buckets_of, by_bucket
 from beatcast.operators.prices import BAR_COLUMNS, date_rejects, with_bar_keys
 from beatcast.operators.releases import (
     RELEASE_COLUMNS,
@@ -54,6 +52,7 @@ from beatcast.sources.tables import PRICE_ROWS, RELEASE_FILES, SCHEMAS, WATCHLIS
 from beatcast.sources.watchlist import watched_tickers
 
 INPUTS = (WATCHLIST, PRICE_ROWS, RELEASE_FILES)
+FILE_COLUMNS = ("path", "length", "modificationTime")
 FILE_SCHEMA = "path string, length bigint, modificationTime timestamp, run string"
 
 
@@ -66,7 +65,7 @@ def list_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
             .option("recursiveFileLookup", True)
             .option("pathGlobFilter", "*.parquet")
             .load(table_path(data_dir, name))
-            .select("path", "length", "modificationTime")
+            .select(*FILE_COLUMNS)
         )
         parts.append(listing)
     out = parts[0]
@@ -82,9 +81,10 @@ def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | No
         return None
 
 
-def _run_name(previous_run: str, files: list[tuple]) -> str:
-    text = "\n".join([previous_run, *(f"{p}|{n}|{m}" for p, n, m in sorted(files))])
-    return hashlib.sha1(text.encode()).hexdigest()[:16]
+def _run_name(previous_run: str, files: DataFrame) -> str:
+    """Names a run after the one before it and its input files, in any order."""
+    file = F.xxhash64(F.lit(previous_run), *FILE_COLUMNS)
+    return files.agg(F.lower(F.hex(F.bit_xor(file)))).first()[0]
 
 
 def _marker_exists(spark: SparkSession, path: str) -> bool:
@@ -95,16 +95,14 @@ def _write_marker(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([("done",)], "done string").write.mode("overwrite").parquet(path)
 
 
-def _write_partitions(df: DataFrame, scope: DataFrame, path: str, full: bool) -> None:
-    """Replace the partitions of the tickers in ``scope`` (all partitions on a full run).
-
-    Every ticker in scope gets a row without values, so that its old rows go even where
-    it has no new ones.
-    """
-    if not full:
-        df = df.unionByName(scope.select("ticker"), allowMissingColumns=True)
-    writer = df.repartition("ticker").write.mode("overwrite").partitionBy("ticker")
-    writer.option("partitionOverwriteMode", "static" if full else "dynamic").parquet(path)
+def _write_buckets(df: DataFrame, path: str, buckets: list[int] | None) -> None:
+    """Replace the rows of the given buckets of tickers, or the whole table if None are given."""
+    rows = by_bucket(df, "ticker")
+    if buckets is not None:
+        emptied = df.sparkSession.createDataFrame([(b,) for b in buckets], f"{BUCKET} int")
+        rows = rows.unionByName(emptied, allowMissingColumns=True)
+    writer = rows.write.mode("overwrite").partitionBy(BUCKET)
+    writer.option("partitionOverwriteMode", "static" if buckets is None else "dynamic").parquet(path)
 
 
 def _write_run(df: DataFrame, path: str, run: str, full: bool) -> None:
@@ -137,45 +135,39 @@ FEATURE_COLUMNS = (
 )
 
 
-def _read_stage(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
-    rows = spark.read.schema(STAGE_SCHEMAS[name]).parquet(f"{state_dir}/{name}")
-    return rows.where(F.col("yr" if name == "features" else "date").isNotNull())
+def _read_stage(spark: SparkSession, state_dir: str, name: str, buckets: list[int] | None = None) -> DataFrame:
+    rows = spark.read.schema(f"{STAGE_SCHEMAS[name]}, {BUCKET} int").parquet(f"{state_dir}/{name}")
+    if buckets is not None:
+        rows = rows.where(F.col(BUCKET).isin(buckets))
+    return rows.where(F.col("ticker").isNotNull()).drop(BUCKET)
 
 
-def _plan_scope(previous: list[tuple] | None, files: list[tuple]) -> tuple[bool, list[str]]:
-    """(full rebuild?, paths of newly added files) from the old and new file listings."""
-    if previous is None:
-        return True, []
-    old = {p: (n, m) for p, n, m in previous}
-    new = {p: (n, m) for p, n, m in files}
-    changed = any(p not in new or new[p] != v for p, v in old.items())
-    added = [p for p in new if p not in old]
-    watch_added = any(f"/{WATCHLIST}.parquet" in p for p in added)
-    return changed or watch_added, added
+def _added_files(files: DataFrame, manifest: DataFrame | None) -> list[str] | None:
+    """Paths of the files that landed since the manifest; None if everything must be rebuilt."""
+    if manifest is None or not manifest.join(files, list(FILE_COLUMNS), "left_anti").isEmpty():
+        return None
+    added = [r[0] for r in files.join(manifest, "path", "left_anti").select("path").collect()]
+    return None if any(f"/{WATCHLIST}.parquet" in p for p in added) else added
 
 
 def refresh_features(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
     """Bring the feature tables under ``state_dir`` up to date with ``data_dir``."""
-    files_df = list_input_files(spark, data_dir)
-    files = [tuple(r) for r in files_df.collect()]
+    files = list_input_files(spark, data_dir)
     manifest_path = f"{state_dir}/manifest"
-    previous_df = _read_or_none(spark, manifest_path, FILE_SCHEMA)
-    manifest = previous_df.collect() if previous_df is not None else []
-    previous = [tuple(r)[:3] for r in manifest] if previous_df is not None else None
+    manifest = _read_or_none(spark, manifest_path, FILE_SCHEMA)
     features_done = _read_or_none(spark, f"{state_dir}/features", STAGE_SCHEMAS["features"]) is not None
-    if previous is not None and set(previous) == set(files) and features_done:
+    added = _added_files(files, manifest) if features_done else None
+    if added == []:
         return _read_stage(spark, state_dir, "features").select(*FEATURE_COLUMNS)
 
-    full, added = _plan_scope(previous, files)
-    full = full or not features_done
-    run = _run_name(manifest[0]["run"] if manifest else "", files)
+    full = added is None
+    last_run = manifest.first() if manifest is not None else None
+    run = _run_name(last_run["run"] if last_run else "", files)
     run_dir = f"{state_dir}/runs/{run}"
-    price_paths = [table_path(data_dir, PRICE_ROWS)] if full else [p for p in added if f"/{PRICE_ROWS}.parquet" in p]
-    release_paths = (
-        [table_path(data_dir, RELEASE_FILES)] if full else [p for p in added if f"/{RELEASE_FILES}.parquet" in p]
+    new_prices, new_files = (
+        _read_paths(spark, name, [table_path(data_dir, name)] if full else [p for p in added if f"/{name}.parquet" in p])
+        for name in (PRICE_ROWS, RELEASE_FILES)
     )
-    new_prices = _read_paths(spark, PRICE_ROWS, price_paths)
-    new_files = _read_paths(spark, RELEASE_FILES, release_paths)
     watched = watched_tickers(spark.read.schema(SCHEMAS[WATCHLIST]).parquet(table_path(data_dir, WATCHLIST)))
     price_store = bar_table(spark, f"{state_dir}/price_store")
     release_store = release_table(spark, f"{state_dir}/release_store")
@@ -195,33 +187,34 @@ def refresh_features(spark: SparkSession, data_dir: str, state_dir: str) -> Data
         _write_run(keyed.join(watched, "ticker", "left_semi"), f"{state_dir}/quarantine/prices", run, full)
         rejected = rejected_release_files(new_files)
         _write_run(rejected.join(watched, "ticker", "left_semi"), f"{state_dir}/quarantine/payloads", run, full)
-        touched = watched if full else watched.join(_touched_tickers(new_prices, new_files), "ticker", "left_semi")
-        touched.write.mode("overwrite").parquet(scope_path)
-
-    def scope_filter():
-        """Rows of tickers in this run's scope: a semi-join on a full run, else a literal list."""
+        scope = watched
+        if not full:
+            touched = watched.join(_touched_tickers(new_prices, new_files), "ticker", "left_semi")
+            scope = watched.where(bucket_of("ticker").isin(buckets_of(touched, "ticker")))
+        scope.write.mode("overwrite").parquet(scope_path)
+
+    def in_scope() -> tuple[DataFrame, list[int] | None]:
+        """The tickers to rebuild and their buckets (None: all)."""
         scope = spark.read.schema("ticker string").parquet(scope_path)
-        if full:
-            return None, scope
-        return F.col("ticker").isin([r[0] for r in scope.collect()]), scope
+        return scope, None if full else buckets_of(scope, "ticker")
 
     def build_bars() -> None:
-        where, scope = scope_filter()
-        bars = price_store.current(where).select(*BAR_COLUMNS).join(scope, "ticker", "left_semi")
-        _write_partitions(bars, scope, f"{state_dir}/bars", full)
-        releases = release_store.current(where).select(*RELEASE_COLUMNS).join(scope, "ticker", "left_semi")
-        _write_partitions(label_releases(releases), scope, f"{state_dir}/labelled_releases", full)
+        scope, buckets = in_scope()
+        bars = price_store.current(scope).select(*BAR_COLUMNS)
+        _write_buckets(bars, f"{state_dir}/bars", buckets)
+        releases = release_store.current(scope).select(*RELEASE_COLUMNS)
+        _write_buckets(label_releases(releases), f"{state_dir}/labelled_releases", buckets)
 
     def build_labelled_bars() -> None:
-        _, scope = scope_filter()
-        bars = _read_stage(spark, state_dir, "bars").join(scope, "ticker", "left_semi")
-        labelled = _read_stage(spark, state_dir, "labelled_releases").join(scope, "ticker", "left_semi")
-        _write_partitions(attach_next_release(bars, labelled), scope, f"{state_dir}/labelled_bars", full)
+        _, buckets = in_scope()
+        bars = _read_stage(spark, state_dir, "bars", buckets)
+        labelled = _read_stage(spark, state_dir, "labelled_releases", buckets)
+        _write_buckets(attach_next_release(bars, labelled), f"{state_dir}/labelled_bars", buckets)
 
     def build_features() -> None:
-        _, scope = scope_filter()
-        labelled_bars = _read_stage(spark, state_dir, "labelled_bars").join(scope, "ticker", "left_semi")
-        _write_partitions(quarterly_features(labelled_bars), scope, f"{state_dir}/features", full)
+        _, buckets = in_scope()
+        labelled_bars = _read_stage(spark, state_dir, "labelled_bars", buckets)
+        _write_buckets(quarterly_features(labelled_bars), f"{state_dir}/features", buckets)
 
     for name, build in (
         ("merge", merge_new),
@@ -233,7 +226,7 @@ def refresh_features(spark: SparkSession, data_dir: str, state_dir: str) -> Data
         if not _marker_exists(spark, marker):
             build()
             _write_marker(spark, marker)
-    files_df.withColumn("run", F.lit(run)).write.mode("overwrite").parquet(manifest_path)
+    files.withColumn("run", F.lit(run)).write.mode("overwrite").parquet(manifest_path)
     return _read_stage(spark, state_dir, "features").select(*FEATURE_COLUMNS)
 
 

@@ -27,7 +27,7 @@ WORK_DIR_CONF = "spark.beatcast.workDir"
 
 # Version of the stored table layout; a new layout gets new folders instead of reading
 # state written in an older one.
-LAYOUT_VERSION = "v3"
+LAYOUT_VERSION = "v4"
 
 
 def _is_local(spark: SparkSession) -> bool:

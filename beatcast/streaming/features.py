@@ -5,15 +5,13 @@ streams), so each micro-batch is handled on its own and refreshes never race. Pe
 micro-batch:
 
 1. the price rows and payloads are merged into the bar and release merge tables;
-2. the tickers they touch are recorded;
-3. for just those tickers, the current bars and releases are resolved, labelled, joined
-   as-of and aggregated into feature rows, written as that batch's version of the
-   tickers' features (optionally scored by a model loaded once, before the query).
+2. for just the tickers they touch, the current bars and releases are resolved, labelled,
+   joined as-of and aggregated into feature rows, which replace the tickers' earlier ones
+   (and are optionally scored by a model loaded once, before the query).
 
 A late bar or release changes its own quarter and, through the moving windows, later
-quarters of the same ticker; recomputing the whole ticker covers both. The feature
-table is read as, per ticker, the rows of the latest batch that refreshed it, so rows
-that no longer exist disappear even when a ticker ends up with none.
+quarters of the same ticker; recomputing the whole ticker covers both. Quarters that no
+longer exist disappear, even when a ticker ends up with none.
 """
 
 from __future__ import annotations
@@ -21,23 +19,21 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from beatcast.operators.asof import attach_next_release
 from beatcast.operators.features import quarterly_features
-from beatcast.operators.merge_tables import BATCH
+from beatcast.operators.merge_tables import MergeTable
 from beatcast.operators.models import predict
 from beatcast.operators.prices import BAR_COLUMNS, normalize_symbol
 from beatcast.operators.releases import RELEASE_COLUMNS, label_releases, release_file_status
 from beatcast.plans.upsert_jobs import bar_table, merge_price_rows, merge_release_files, release_table
 from beatcast.sources.tables import PRICE_ROWS, RELEASE_FILES
-from beatcast.streaming.ingest import landed_stream, run_available, with_batch_id
+from beatcast.streaming.ingest import landed_stream, run_available
 
-FEATURE_SCHEMA = (
-    "ticker string, yr int, qtr int, up_day int, p_over_20 int, p_over_10_ema int, "
-    "p_mom_1 int, v_mom_1 int, target int"
+FEATURE_QUARTER = (
+    "yr: int, qtr: int, up_day: int, p_over_20: int, p_over_10_ema: int, p_mom_1: int, v_mom_1: int, target: int"
 )
-PREDICTION_SCHEMA = "ticker string, yr int, qtr int, target int, prediction double"
+PREDICTION_QUARTER = "yr: int, qtr: int, target: int, prediction: double"
 
 
 def landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,41 +55,41 @@ def landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class FeatureState:
-    """Folders of the streaming feature tables under ``root``."""
+    """The tables of a feature stream under ``root``.
+
+    Features and predictions are kept as one row per ticker that holds all its quarters, so
+    the newest refresh of a ticker replaces them together.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.bars = bar_table(spark, f"{self.root}/bars")
         self.releases = release_table(spark, f"{self.root}/releases")
+        self.features = quarters_table(spark, f"{self.root}/features", FEATURE_QUARTER)
+        self.predictions = quarters_table(spark, f"{self.root}/predictions", PREDICTION_QUARTER)
+
 
-    @property
-    def feature_versions(self) -> str:
-        return f"{self.root}/feature_versions"
+def quarters_table(spark: SparkSession, path: str, quarter: str) -> MergeTable:
+    """One row per ticker: its quarters as of the newest micro-batch that touched it."""
+    schema = f"ticker string, epoch bigint, quarters array<struct<{quarter}>>"
+    return MergeTable(spark, path, ["ticker"], [F.col("epoch").desc()], schema)
 
-    @property
-    def refreshed(self) -> str:
-        return f"{self.root}/refreshed"
 
-    @property
-    def prediction_versions(self) -> str:
-        return f"{self.root}/prediction_versions"
+def quarter_rows(table: MergeTable, among: DataFrame | None = None) -> DataFrame:
+    """One row per ticker and quarter of the current table, or of the tickers in ``among``."""
+    return table.current(among).select("ticker", F.inline("quarters"))
 
-    def write_version(self, df: DataFrame, path: str, batch_id: str) -> None:
-        (
-            df.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path)
-        )
 
-    def latest(self, path: str, schema: str) -> DataFrame:
-        """Rows of each ticker's latest refresh."""
-        try:
-            versions = self.spark.read.schema(f"{schema}, {BATCH} string").parquet(path)
-            refreshed = self.spark.read.schema(f"ticker string, {BATCH} string").parquet(self.refreshed)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-        newest = refreshed.groupBy("ticker").agg(F.max(BATCH).alias(BATCH))
-        return versions.join(newest, ["ticker", BATCH], "left_semi").drop(BATCH)
+def merge_quarters(table: MergeTable, rows: DataFrame, touched: DataFrame, epoch_id: int) -> None:
+    """Replace the quarters of all touched tickers, also of those left without any."""
+    quarters = rows.groupBy("ticker").agg(
+        F.collect_list(F.struct(*[c for c in rows.columns if c != "ticker"])).alias("quarters")
+    )
+    table.merge(touched.join(quarters, "ticker", "left").select(
+        "ticker", F.lit(epoch_id).cast("bigint").alias("epoch"), F.coalesce("quarters", F.array()).alias("quarters")
+    ))
+    table.compact_if_needed()
 
 
 def refresh_batch(state: FeatureState, batch: DataFrame, epoch_id: int,
@@ -109,23 +105,15 @@ def refresh_batch(state: FeatureState, batch: DataFrame, epoch_id: int,
         prices.select(normalize_symbol("ticker").alias("ticker"))
         .unionByName(release_file_status(files).select("ticker"))
         .distinct()
-    )
-    batch_id = with_batch_id(spark.range(1), epoch_id).first()[BATCH]
-    state.write_version(touched, state.refreshed, batch_id)
-    # The touched tickers are bounded by the ticker universe, not by the data volume;
-    # as a literal list they become a filter that reaches the Parquet scans.
-    names = [r[0] for r in spark.read.schema(f"ticker string, {BATCH} string").parquet(state.refreshed)
-             .where(F.col(BATCH) == batch_id).select("ticker").collect()]
-    in_scope = F.col("ticker").isin(names)
-    bars = state.bars.current(in_scope).select(*BAR_COLUMNS)
-    releases = state.releases.current(in_scope).select(*RELEASE_COLUMNS)
+    ).persist()
+    bars = state.bars.current(touched).select(*BAR_COLUMNS)
+    releases = state.releases.current(touched).select(*RELEASE_COLUMNS)
     features = quarterly_features(attach_next_release(bars, label_releases(releases)))
-    state.write_version(features, state.feature_versions, batch_id)
+    merge_quarters(state.features, features, touched, epoch_id)
     if model is not None:
-        stored = spark.read.schema(f"{FEATURE_SCHEMA}, {BATCH} string").parquet(state.feature_versions)
-        fresh = stored.where(F.col(BATCH) == batch_id).drop(BATCH)
-        scored = predict(model, fresh).select("ticker", "yr", "qtr", "target", "prediction")
-        state.write_version(scored, state.prediction_versions, batch_id)
+        scored = predict(model, quarter_rows(state.features, touched))
+        merge_quarters(state.predictions, scored.select("ticker", "yr", "qtr", "target", "prediction"), touched, epoch_id)
+    touched.unpersist()
     batch.unpersist()
 
 

@@ -14,7 +14,7 @@ from beatcast.operators.releases import RELEASE_COLUMNS
 from beatcast.plans import stages
 from beatcast.plans.upsert_jobs import bar_table, release_table
 from beatcast.plans.workspace import table_location
-from beatcast.streaming.features import FEATURE_SCHEMA, PREDICTION_SCHEMA, run_feature_stream
+from beatcast.streaming.features import quarter_rows, run_feature_stream
 from beatcast.streaming.ingest import (
     quarantine_counts,
     stored_raw_prices,
@@ -61,7 +61,7 @@ def streaming_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly features kept current from the price and release streams."""
     tables, checkpoint = _paths(spark, data_dir, "streaming_feature_refresh")
     state = run_feature_stream(spark, data_dir, tables, checkpoint)
-    return state.latest(state.feature_versions, FEATURE_SCHEMA)
+    return quarter_rows(state.features)
 
 
 def streaming_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,4 +74,4 @@ def streaming_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path = f"{tables}/model_rf"
     model = models.saved_or_fitted("rf", model_path, stages.examples(spark, data_dir))
     state = run_feature_stream(spark, data_dir, tables, checkpoint, model=model)
-    return state.latest(state.prediction_versions, PREDICTION_SCHEMA)
+    return quarter_rows(state.predictions)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -135,6 +136,70 @@ def test_deliveries_of_one_month_all_survive(spark, scratch, compact):
     assert sorted((r.ticker, float(r.close)) for r in table.current().collect()) == [("AAA", 10.0), ("BBB", 20.0)]
 
 
+def made_up_versions(spark, rows):
+    """Bars of made-up downloads: (ticker, close, fetch_id), all of one trading day."""
+    day = dt.date(2014, 1, 2)
+    full = [(t, day, Decimal(c), Decimal(c), Decimal(c), Decimal(c), 100, dt.datetime(2016, 1, 1), f) for t, c, f in rows]
+    return spark.createDataFrame(full, upsert_jobs.STORED_BAR_SCHEMA)
+
+
+def closes(table, among=None):
+    return {r.ticker: int(r.close) for r in table.current(among).select("ticker", "close").collect()}
+
+
+def test_many_deliveries_are_read_from_few_folders(spark, scratch):
+    table = upsert_jobs.bar_table(spark, os.path.join(scratch, "bars"))
+    expected = {}
+    for number in range(20):
+        ticker = f"T{number % 7}"
+        table.merge(made_up_versions(spark, [(ticker, number, number)]).coalesce(1))
+        table.compact_if_needed(max_uncovered=6)
+        expected[ticker] = number
+    assert closes(table) == expected
+    assert table.uncovered_batches() < 6 and table.generations() == (3, 3)
+    read = {f.split("bars/")[1].rsplit("/", 2)[0] for f in table.current().inputFiles()}
+    assert read and read <= {"snapshots/3", "deliveries/3"}
+    assert f"{table.path}/deliveries/2" in table.superseded_folders()
+
+
+def test_a_delivery_that_a_compaction_missed_is_added_again(spark, scratch, monkeypatch):
+    table = upsert_jobs.bar_table(spark, os.path.join(scratch, "bars"))
+    table.merge(made_up_versions(spark, [("AAA", 1, 1)]))
+    add = table._add
+
+    def slow_add(rows, delivery, generation):
+        if generation == 0:
+            table.compact()  # ends before this delivery is written
+        add(rows, delivery, generation)
+
+    monkeypatch.setattr(table, "_add", slow_add)
+    table.merge(made_up_versions(spark, [("BBB", 2, 2)]))
+    assert closes(table) == {"AAA": 1, "BBB": 2}
+
+
+def test_a_compaction_that_stops_half_way_loses_nothing(spark, scratch, monkeypatch):
+    table = upsert_jobs.bar_table(spark, os.path.join(scratch, "bars"))
+    table.merge(made_up_versions(spark, [("AAA", 1, 1)]))
+    with monkeypatch.context() as broken:
+        broken.setattr(table, "_write_snapshot", lambda rows, generation: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            table.compact()
+    table.merge(made_up_versions(spark, [("AAA", 3, 3), ("BBB", 2, 2)]))
+    assert closes(table) == {"AAA": 3, "BBB": 2}
+    assert table.compact() == 2
+    assert closes(table) == {"AAA": 3, "BBB": 2}
+
+
+def test_a_few_tickers_are_read_from_their_buckets_alone(spark, scratch):
+    table = upsert_jobs.bar_table(spark, os.path.join(scratch, "bars"))
+    table.merge(made_up_versions(spark, [(f"T{n}", n, n) for n in range(200)]))
+    table.compact()
+    wanted = spark.createDataFrame([("T5",), ("T6",), ("T6",), ("none",)], "ticker string")
+    assert closes(table, wanted) == {"T5": 5, "T6": 6}
+    plan = table.current(wanted)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "bucket" in plan.split("PartitionFilters")[1].split("]")[0]
+
+
 def test_dates_out_of_range_are_set_aside(spark, scratch):
     path = os.path.join(scratch, "bars")
     bad = delivery(spark, "AAA", "soon", 1.0, "2016-03-02", 1).unionByName(delivery(spark, "AAA", "1999-12-31", 1.0, "2016-03-02", 1))

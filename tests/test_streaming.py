@@ -10,7 +10,7 @@ from beatcast.operators.prices import BAR_COLUMNS
 from beatcast.plans import stages
 from beatcast.plans.upsert_jobs import bar_table
 from beatcast.sources.tables import read_table
-from beatcast.streaming.features import FEATURE_SCHEMA, run_feature_stream
+from beatcast.streaming.features import quarter_rows, run_feature_stream
 from beatcast.streaming.ingest import stream_latest_bars, stream_prices
 from compare import mismatches
 
@@ -35,7 +35,7 @@ def test_feature_stream_resumes_and_reaches_batch_result(spark, mid_dir, scratch
     run_feature_stream(spark, data, root, checkpoint)
     land(spark, mid_dir, data, late=True)
     state = run_feature_stream(spark, data, root, checkpoint)
-    got = state.latest(state.feature_versions, FEATURE_SCHEMA)
+    got = quarter_rows(state.features)
     assert mismatches(got, stages.features(spark, mid_dir).toPandas(), ["ticker", "yr", "qtr"]) == []
 
 
