@@ -76,7 +76,8 @@ def _decayed_group(df, members, b, partition, index, tag):
     w_block = Window.partitionBy(*(partition + [blk])).orderBy(index).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    before = Window.partitionBy(*partition).orderBy(index).rowsBetween(Window.unboundedPreceding, -1)
+    # The block goes first although the index alone gives this order: one sort then serves both windows.
+    before = Window.partitionBy(*partition).orderBy(blk, index).rowsBetween(Window.unboundedPreceding, -1)
     off = F.col(off_name)
     is_end = off == b - 1
     staged = df.withColumn(blk, F.floor((n - 1) / b)).withColumn(off_name, ((n - 1) % b).cast("double"))

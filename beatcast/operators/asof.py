@@ -10,7 +10,8 @@ release of its ticker. Instead, releases and bars are unioned and scanned once p
 in descending date order: ``last(release, ignorenulls)`` over the rows seen so far is the
 nearest release on or after the bar. That is a single hash exchange on the ticker and a
 linear scan; one window partition holds one ticker's bars and releases, which is bounded
-by the trading days in the data span.
+by the trading days in the data span. The exchange gets partitions in proportion to the
+input, so the sorts of this scan and of the indicators after it stay small.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatcast.functions.partitions import spread
 from beatcast.operators.prices import BAR_COLUMNS, usable_bars
 
 LABEL_COLUMNS = ("fiscal_year", "fiscal_quarter", "beat")
@@ -52,7 +54,7 @@ def attach_next_release(
         F.col("date").desc(), bar_rank,
         F.col("__rel.fiscal_year").desc(), F.col("__rel.fiscal_quarter").desc(),
     ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scanned = bar_side.unionByName(rel_side).withColumn(
+    scanned = spread(bar_side.unionByName(rel_side), "ticker", source=bars).withColumn(
         "__next", F.last("__rel", ignorenulls=True).over(w)
     )
     return scanned.where((F.col("__is_bar") == 1) & F.col("__next").isNotNull()).select(

@@ -13,9 +13,10 @@ A raw price row becomes a bar keyed by ``(ticker, date)``:
 
 The de-duplication is one aggregation on ``(ticker, date)``, never on ticker alone, so
 a symbol that is downloaded over and over does not funnel into one task: each column of
-the winner is ``max_by(column, struct(fetched_at, fetch_id))``, combined partially before
-the exchange. One aggregate per column lets Spark drop the columns a query does not use
-from the scan. (Rows of one download and trading day are copies, so the download key
+the winner is ``max_by(column, struct(fetched_at, fetch_id))``. Few rows repeat a
+ticker-day, so the rows are exchanged first, into partitions in proportion to the input,
+and sorted and combined only there. One aggregate per column lets Spark drop the columns a
+query does not use from the scan. (Rows of one download and trading day are copies, so the download key
 identifies one row.)
 """
 
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from beatcast import settings
 from beatcast.functions.columns import nan_to_null, normalize_symbol, parse_ymd, to_cents
+from beatcast.functions.partitions import spread
 
 PRICE_COLUMNS = ("open", "high", "low", "close")
 BAR_COLUMNS = ("ticker", "date") + PRICE_COLUMNS + ("volume",)
@@ -82,7 +84,7 @@ def ingest_prices(
     keyed = with_bar_keys(price_rows).where(F.col("bar_date").isNotNull() & in_span(F.col("bar_date"), start, end))
     carried = ["open", "high", "low", "close", "volume", "adj_close"]
     latest = (
-        keyed.groupBy("bar_ticker", "bar_date")
+        spread(keyed, "bar_ticker", "bar_date").groupBy("bar_ticker", "bar_date")
         .agg(*[F.max_by(c, download_key()).alias(c) for c in carried], F.max(download_key()).alias("__w"))
         .select("bar_ticker", "bar_date", *carried, "__w.*")
     )
