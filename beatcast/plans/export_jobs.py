@@ -10,10 +10,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatcast.functions.partitions import spread
 from beatcast.operators.features import quarterly_features
 from beatcast.plans import stages
 from beatcast.plans.workspace import save_table, table_location
 from beatcast.sources import csv_files
+from beatcast.sources.tables import PRICE_ROWS, read_table
 
 
 def _export(spark: SparkSession, data_dir: str, job: str, lines: DataFrame, header: str) -> DataFrame:
@@ -54,7 +56,8 @@ def features_from_labelled_files(spark: SparkSession, data_dir: str) -> DataFram
     path = table_location(spark, data_dir, "features_from_labelled_files", "files")
     lines = csv_files.labelled_bar_lines(stages.labelled_bars(spark, data_dir))
     csv_files.write_ticker_files(lines, csv_files.LABELLED_BAR_HEADER, path)
-    return quarterly_features(csv_files.read_labelled_bar_files(spark, path))
+    labelled_bars = csv_files.read_labelled_bar_files(spark, path)
+    return quarterly_features(spread(labelled_bars, "ticker", source=read_table(spark, data_dir, PRICE_ROWS)))
 
 
 def feature_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
