@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from beatcast.operators.asof import attach_next_release
+from beatcast.functions.partitions import spread
 from beatcast.operators.features import quarterly_features
 from beatcast.operators.merge_tables import BATCH, BUCKET, bucket_of, buckets_of, by_bucket
 from beatcast.operators.prices import BAR_COLUMNS, date_rejects, with_bar_keys
@@ -214,7 +215,7 @@ def refresh_features(spark: SparkSession, data_dir: str, state_dir: str) -> Data
     def build_features() -> None:
         _, buckets = in_scope()
         labelled_bars = _read_stage(spark, state_dir, "labelled_bars", buckets)
-        _write_buckets(quarterly_features(labelled_bars), f"{state_dir}/features", buckets)
+        _write_buckets(quarterly_features(spread(labelled_bars, "ticker")), f"{state_dir}/features", buckets)
 
     for name, build in (
         ("merge", merge_new),
