@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from beatcast import settings
 from beatcast.functions.columns import majority, safe_ratio
+from beatcast.functions.partitions import spread
 from beatcast.operators import models
 from beatcast.operators.asof import attach_next_release
 from beatcast.operators.features import BUILT_IN_FLAGS, with_daily_signals
@@ -36,6 +37,7 @@ def price_reaction(releases: DataFrame, bars: DataFrame) -> DataFrame:
     both = releases.select("ticker", "date", F.struct("fiscal_year", "fiscal_quarter", "beat").alias("release")).unionByName(
         given.select("ticker", "date", bar.alias("bar")), allowMissingColumns=True
     )
+    both = spread(both, "ticker", source=bars)
     is_bar = F.col("release").isNull()
 
     def nearest(direction):

@@ -11,6 +11,7 @@ from beatcast.functions import partitions
 from beatcast.operators.asof import attach_next_release
 from beatcast.operators.features import with_daily_signals
 from beatcast.operators.prices import ingest_prices
+from beatcast.plans.forecast_jobs import price_reaction
 from beatcast.sources.tables import SCHEMAS
 
 TICKERS, DAYS = 64, 30
@@ -47,3 +48,4 @@ def test_tasks_hold_a_small_part_of_a_table(spark, price_rows):
     signals = with_daily_signals(attach_next_release(bars, releases))
     assert signals.count() == TICKERS * 20
     assert most_rows_in_a_task(signals) < TICKERS * 20 / 4
+    assert most_rows_in_a_task(price_reaction(releases, bars)) < TICKERS / 4
