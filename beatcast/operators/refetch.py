@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatcast.functions.partitions import spread
 from beatcast.operators.prices import PRICE_COLUMNS
 
 
@@ -34,7 +35,7 @@ def refetch_stretches(bars: DataFrame, tickers: DataFrame, days: DataFrame, last
     earlier = Window.partitionBy("ticker").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     sound = F.when(F.col("fault").isNull(), F.col("day"))
     gaps = (
-        watched.unionByName(ends)
+        spread(watched.unionByName(ends), "ticker", source=bars)
         .withColumn("after", F.coalesce(F.max(sound).over(earlier), F.lit(0)))
         .groupBy("ticker", "after")
         .agg(F.max(sound).alias("before"), *[F.count_if(F.col("fault") == f).alias(f) for f in ("null_bar", "inconsistent_bar")])
