@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from beatcast import settings
 from beatcast.functions.columns import nan_to_null, safe_ratio
+from beatcast.functions.partitions import spread
 from beatcast.operators.prices import download_key, in_span, usable_bars, with_bar_keys
 
 
@@ -179,16 +180,28 @@ def stage_counts(
 
 
 def download_overlap(price_rows: DataFrame) -> DataFrame:
-    """Ticker-days delivered by two or more downloads, and whether they disagree."""
+    """Ticker-days delivered by two or more downloads, and whether they disagree.
+
+    One exchange on the ticker-day serves everything. Most ticker-days have one download and
+    leave first; a distinct value of the others is then counted at one of its rows, so no
+    buffer holds a key's downloads.
+    """
     keyed = with_bar_keys(price_rows).where(F.col("bar_date").isNotNull() & in_span(F.col("bar_date")))
-    # Distinct counts group by the counted value first, so no buffer holds a key's downloads.
-    grouped = keyed.groupBy("bar_ticker", "bar_date").agg(
-        F.count_distinct("fetch_id").alias("downloads"),
-        F.count_distinct(nan_to_null("close")).alias("close_values"),
-        F.count_distinct(nan_to_null("adj_close")).alias("adj_close_values"),
+    day = ["bar_ticker", "bar_date"]
+    of_day = Window.partitionBy(*day)
+    contested = spread(keyed, *day).select(
+        *day, "fetch_id", "fetched_at", nan_to_null("close").alias("close"), nan_to_null("adj_close").alias("adj_close"),
+        (F.min("fetch_id").over(of_day) < F.max("fetch_id").over(of_day)).alias("__contested"),
+    ).where("__contested")
+    counted = {"fetch_id": "downloads", "close": "close_values", "adj_close": "adj_close_values"}
+    for value, name in counted.items():
+        first = F.row_number().over(Window.partitionBy(*day, value).orderBy("fetched_at")) == 1
+        contested = contested.withColumn(name, first & F.col(value).isNotNull())
+    grouped = contested.groupBy(*day).agg(
+        *[F.count_if(name).alias(name) for name in counted.values()],
         F.max(download_key()).getField("fetch_id").alias("latest_fetch_id"),
     )
-    return grouped.where(F.col("downloads") >= 2).select(
+    return grouped.select(
         F.col("bar_ticker").alias("ticker"), F.col("bar_date").alias("date"),
         "downloads", "close_values", "adj_close_values", "latest_fetch_id",
     )

@@ -11,6 +11,7 @@ from beatcast.functions import partitions
 from beatcast.operators.asof import attach_next_release
 from beatcast.operators.features import with_daily_signals
 from beatcast.operators.prices import ingest_prices
+from beatcast.operators.reports import download_overlap
 from beatcast.plans.forecast_jobs import price_reaction
 from beatcast.sources.tables import SCHEMAS
 
@@ -49,3 +50,11 @@ def test_tasks_hold_a_small_part_of_a_table(spark, price_rows):
     assert signals.count() == TICKERS * 20
     assert most_rows_in_a_task(signals) < TICKERS * 20 / 4
     assert most_rows_in_a_task(price_reaction(releases, bars)) < TICKERS / 4
+
+
+def test_overlapping_downloads_are_counted_in_small_tasks(price_rows):
+    found = download_overlap(price_rows)
+    assert most_rows_in_a_task(found) < TICKERS * DAYS / 8
+    counts = found.select("downloads", "close_values", "adj_close_values", "latest_fetch_id").distinct().collect()
+    assert [tuple(r) for r in counts] == [(2, 1, 2, 1)]
+    assert found.count() == TICKERS * DAYS
