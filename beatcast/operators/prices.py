@@ -13,7 +13,8 @@ A raw price row becomes a bar keyed by ``(ticker, date)``:
 
 The de-duplication is one aggregation on ``(ticker, date)``, never on ticker alone, so
 a symbol that is downloaded over and over does not funnel into one task: each column of
-the winner is ``max_by(column, struct(fetched_at, fetch_id))``. Few rows repeat a
+the winner is ``max_by(column, struct(fetched_at, fetch_id))``, or a field of the greatest
+row where the download is kept as well. Few rows repeat a
 ticker-day, so the rows are exchanged first, into partitions in proportion to the input,
 and sorted and combined only there. One aggregate per column lets Spark drop the columns a
 query does not use from the scan. (Rows of one download and trading day are copies, so the download key
@@ -83,11 +84,12 @@ def ingest_prices(
     """
     keyed = with_bar_keys(price_rows).where(F.col("bar_date").isNotNull() & in_span(F.col("bar_date"), start, end))
     carried = ["open", "high", "low", "close", "volume", "adj_close"]
-    latest = (
-        spread(keyed, "bar_ticker", "bar_date").groupBy("bar_ticker", "bar_date")
-        .agg(*[F.max_by(c, download_key()).alias(c) for c in carried], F.max(download_key()).alias("__w"))
-        .select("bar_ticker", "bar_date", *carried, "__w.*")
-    )
+    days = spread(keyed, "bar_ticker", "bar_date").groupBy("bar_ticker", "bar_date")
+    if keep_download:  # for tables that store every column: comparing whole rows once is faster
+        newest = days.agg(F.max(F.struct("fetched_at", "fetch_id", *carried)).alias("__w"))
+        latest = newest.select("bar_ticker", "bar_date", "__w.*")
+    else:
+        latest = days.agg(*[F.max_by(c, download_key()).alias(c) for c in carried])
     bars = adjusted_prices(latest).select(
         F.col("bar_ticker").alias("ticker"),
         F.col("bar_date").alias("date"),

@@ -102,7 +102,7 @@ def refresh_batch(state: FeatureState, batch: DataFrame, epoch_id: int,
     merge_price_rows(spark, state.bars.path, prices).compact_if_needed()
     merge_release_files(spark, state.releases.path, files).compact_if_needed()
     touched = (
-        prices.select(normalize_symbol("ticker").alias("ticker"))
+        prices.select("ticker").distinct().select(normalize_symbol("ticker").alias("ticker"))
         .unionByName(release_file_status(files).select("ticker"))
         .distinct()
     ).persist()

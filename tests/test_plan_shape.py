@@ -6,6 +6,8 @@ import re
 
 from beatcast.operators.features import quarterly_features
 from beatcast.plans import stages
+from beatcast.plans.upsert_jobs import price_versions
+from beatcast.sources.tables import PRICE_ROWS, read_table
 
 
 def physical_plan(df) -> str:
@@ -34,3 +36,8 @@ def test_price_scan_reads_only_needed_columns(spark, small_dir):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "fetched_at" in scan and "adj_close" in scan
     assert "open" not in scan.split("ReadSchema")[1]
+
+
+def test_stored_versions_compare_each_row_once(spark, small_dir):
+    plan = physical_plan(price_versions(read_table(spark, small_dir, PRICE_ROWS)))
+    assert "max_by(" not in plan and "max(struct(" in plan
